@@ -27,6 +27,16 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def local_date(ts: str | Column, tz: str | Column) -> Column:
+    """Calendar date of instant ``ts`` in zone ``tz``, whatever the session zone.
+
+    ``from_utc_timestamp`` shifts the instant so its UTC wall time is the
+    local wall time; whole days of its epoch microseconds give the date.
+    """
+    shifted = F.from_utc_timestamp(col_(ts), col_(tz))
+    return F.date_from_unix_date(F.floor(F.unix_micros(shifted) / F.lit(86_400_000_000)).cast("int"))
+
+
 def safe_div(num: str | Column, den: str | Column) -> Column:
     """num / den, NULL when den is 0 or either side is NULL."""
     return F.try_divide(col_(num), col_(den))

@@ -11,19 +11,18 @@ Pipeline (``clean_bars``)::
     drop thin      tickers with fewer than 252 valid rows go
 
 Scale notes: the newest-delivery step is a hash aggregate on (ticker, date)
-with map-side partial aggregation, so many re-deliveries of one hot ticker
-are spread over all of its dates and collapse before the exchange. After it,
-a ticker holds at most one row per calendar day, so the per-ticker windows
-that follow work on calendar-bounded groups and share one exchange and one
-sort.
+with map-side partial aggregation, so the many re-deliveries of a hot ticker
+are spread over all of its dates and collapse before the exchange. After it a
+ticker holds at most one row per calendar day, so the per-ticker windows that
+follow work on calendar-bounded groups and share one exchange and one sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.columns import forward_filled, nan_to_null, series_window
+from marketspark.functions.columns import forward_filled, local_date, nan_to_null, series_window
 
 BAR_VALUES = ["open", "high", "low", "close", "volume", "dividend", "split_ratio"]
 CLEAN_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume",
@@ -31,16 +30,16 @@ CLEAN_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume",
 MIN_ROWS = 252
 
 
-def normalize_ticker(c) -> F.Column:
+def normalize_ticker(c: Column) -> Column:
     """Symbols as typed or delivered -> canonical upper-case, trimmed."""
     return F.upper(F.trim(c))
 
 
 def normalize(raw: DataFrame) -> DataFrame:
-    """Canonical ticker, local trading date and NULL for NaN prices."""
+    """Canonical ticker, local trading date and NULL for NaN values."""
     return raw.select(
         normalize_ticker(F.col("ticker")).alias("ticker"),
-        F.to_date(F.from_utc_timestamp(F.col("ts"), F.col("tz"))).alias("date"),
+        local_date("ts", "tz").alias("date"),
         *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
         F.col("volume"),
         nan_to_null("dividend").alias("dividend"),
@@ -49,25 +48,21 @@ def normalize(raw: DataFrame) -> DataFrame:
     )
 
 
-def newest_bars(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def newest_bars(raw: DataFrame) -> DataFrame:
     """One row per (ticker, date): the values of the newest delivery.
 
-    ``max_by`` on the (received_at, delivery_id) struct is a partial
+    ``max_by`` over the (received_at, delivery_id) struct is a partial
     aggregate, so exact duplicates and superseded copies are dropped map-side.
     """
-    extra = extra or []
-    vals = BAR_VALUES + ["delivery_id", "received_at"] + extra
-    norm = normalize(raw) if "ts" in raw.columns else raw
-    if extra:
-        norm = norm.join(raw.select(*extra), how="left") if False else norm
-    best = (norm.groupBy("ticker", "date")
+    vals = BAR_VALUES + ["delivery_id", "received_at"]
+    best = (normalize(raw).groupBy("ticker", "date")
             .agg(F.max_by(F.struct(*[F.col(c) for c in vals]),
                           F.struct("received_at", "delivery_id")).alias("b")))
     return best.select("ticker", "date", *[F.col("b")[c].alias(c) for c in vals])
 
 
-def is_valid_close() -> F.Column:
-    return F.col("close").isNotNull() & (F.col("close") > 0)
+def is_valid_close() -> Column:
+    return F.coalesce(F.col("close") > 0, F.lit(False))
 
 
 def valid_close(newest: DataFrame) -> DataFrame:
@@ -109,11 +104,44 @@ def clean_bars(raw: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     return clean_from_newest(newest_bars(raw), min_rows)
 
 
+def tag_rejections(raw: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Every landed row with a ``reason``: NULL if it is the kept clean bar.
+
+    Reasons: ``duplicate`` (an exact second copy of the winning row),
+    ``superseded`` (a newer delivery exists for its ticker and day),
+    ``invalid_close`` (winning row with NULL, NaN, zero or negative close),
+    ``thin_series`` (its ticker has fewer than ``min_rows`` valid days).
+    The ranking window is keyed by (ticker, date), so a hot ticker's
+    re-deliveries spread over all of its days.
+    """
+    base = raw.select(
+        normalize_ticker(F.col("ticker")).alias("ticker"),
+        local_date("ts", "tz").alias("date"),
+        *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
+        "volume", "dividend", "split_ratio", "delivery_id", "received_at", "source_file")
+    by_day = Window.partitionBy("ticker", "date").orderBy(
+        F.col("received_at").desc(), F.col("delivery_id").desc())
+    ranked = base.withColumn("_rk", F.row_number().over(by_day)) \
+        .withColumn("_top", F.first(F.struct("received_at", "delivery_id")).over(by_day))
+    winner = F.col("_rk") == 1
+    same_delivery = (F.col("_top.received_at") == F.col("received_at")) & \
+        (F.col("_top.delivery_id") == F.col("delivery_id"))
+    valid = winner & is_valid_close()
+    n_valid = F.sum(valid.cast("int")).over(Window.partitionBy("ticker"))
+    return ranked.select(
+        *base.columns,
+        F.when(~winner & same_delivery, F.lit("duplicate"))
+         .when(~winner, F.lit("superseded"))
+         .when(~is_valid_close(), F.lit("invalid_close"))
+         .when(n_valid < min_rows, F.lit("thin_series"))
+         .alias("reason"))
+
+
 def cleaning_audit(newest: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """One row of counts before and after cleaning.
 
     Built from one per-ticker aggregate, then a global aggregate over the
-    (small) per-ticker rows, so no bar is moved twice.
+    per-ticker rows, so no bar is moved twice.
     """
     per = (newest.groupBy("ticker")
            .agg(F.count(F.lit(1)).alias("rows"),
@@ -156,3 +184,99 @@ def slice_panel(panel: DataFrame, ticker: str, start, end) -> DataFrame:
                         & F.col("date").between(F.lit(start).cast("date"),
                                                 F.lit(end).cast("date")))
             .orderBy("date"))
+
+
+# Reference SQL (DuckDB) for the cleaning steps, over the landed ``price_bars``.
+NEWEST_BARS_SQL = """
+WITH norm AS (
+  SELECT upper(trim(ticker)) AS ticker,
+         CAST(timezone(tz, ts) AS DATE) AS date,
+         nullif(open, 'NaN'::DOUBLE) AS open,
+         nullif(high, 'NaN'::DOUBLE) AS high,
+         nullif(low, 'NaN'::DOUBLE) AS low,
+         nullif(close, 'NaN'::DOUBLE) AS close,
+         volume, dividend, split_ratio, delivery_id, received_at
+  FROM price_bars
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date
+                               ORDER BY received_at DESC, delivery_id DESC) AS rk
+  FROM norm
+)
+SELECT ticker, date, open, high, low, close, volume, dividend, split_ratio
+FROM ranked WHERE rk = 1
+"""
+
+CLEAN_BARS_SQL = f"""
+WITH newest AS ({NEWEST_BARS_SQL}),
+valid AS (SELECT * FROM newest WHERE close > 0),
+filled AS (
+  SELECT ticker, date,
+    last_value(open IGNORE NULLS) OVER w AS open,
+    last_value(high IGNORE NULLS) OVER w AS high,
+    last_value(low IGNORE NULLS) OVER w AS low,
+    close,
+    last_value(volume IGNORE NULLS) OVER w AS volume,
+    dividend, split_ratio,
+    count(*) OVER (PARTITION BY ticker) AS n
+  FROM valid
+  WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT ticker, date, open, high, low, close, volume, dividend, split_ratio
+FROM filled WHERE n >= 252
+"""
+
+VALID_CLOSE_SQL = f"""
+SELECT ticker, date, close FROM ({NEWEST_BARS_SQL}) WHERE close > 0
+"""
+
+FORWARD_FILL_SQL = f"""
+SELECT ticker, date,
+  last_value(open IGNORE NULLS) OVER w AS open,
+  last_value(high IGNORE NULLS) OVER w AS high,
+  last_value(low IGNORE NULLS) OVER w AS low,
+  last_value(volume IGNORE NULLS) OVER w AS volume
+FROM ({NEWEST_BARS_SQL}) WHERE close > 0
+WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+DROP_THIN_SERIES_SQL = f"""
+SELECT ticker, count(*) AS n FROM ({NEWEST_BARS_SQL}) WHERE close > 0
+GROUP BY ticker HAVING count(*) >= 252
+"""
+
+CLEANING_AUDIT_SQL = f"""
+WITH per AS (
+  SELECT ticker, count(*) AS rows, count(*) FILTER (WHERE close > 0) AS valid
+  FROM ({NEWEST_BARS_SQL}) GROUP BY ticker
+)
+SELECT CAST(sum(rows) AS BIGINT) AS rows_before,
+       CAST(coalesce(sum(valid) FILTER (WHERE valid >= 252), 0) AS BIGINT) AS rows_after,
+       CAST(sum(rows - valid) AS BIGINT) AS rows_invalid_close,
+       CAST(count(*) FILTER (WHERE valid > 0 AND valid < 252) AS BIGINT) AS tickers_dropped,
+       CAST(count(*) FILTER (WHERE valid >= 252) AS BIGINT) AS tickers_remaining
+FROM per
+"""
+
+COVERAGE_REPORT_SQL = f"""
+SELECT ticker, count(*) AS n, min(date) AS start, max(date) AS "end",
+       100.0 * count(*) FILTER (WHERE close IS NULL) / count(*) AS null_pct,
+       count(*) >= 252 AND 100.0 * count(*) FILTER (WHERE close IS NULL) / count(*) < 5 AS ok
+FROM ({NEWEST_BARS_SQL}) GROUP BY ticker
+"""
+
+DATASET_SUMMARY_SQL = f"""
+SELECT count(DISTINCT ticker) AS tickers, count(*) AS rows,
+       min(date) AS first_date, max(date) AS last_date
+FROM ({CLEAN_BARS_SQL})
+"""
+
+SCAN_PANEL_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume FROM ({CLEAN_BARS_SQL})
+ORDER BY ticker, date
+"""
+
+SLICE_PANEL_SQL = f"""
+SELECT ticker, date, open, high, low, close, volume FROM ({CLEAN_BARS_SQL})
+WHERE ticker = 'QZXV' AND date BETWEEN DATE '2022-01-01' AND DATE '2022-12-31'
+ORDER BY date
+"""
