@@ -191,10 +191,10 @@ NEWEST_BARS_SQL = """
 WITH norm AS (
   SELECT upper(trim(ticker)) AS ticker,
          CAST(timezone(tz, ts) AS DATE) AS date,
-         nullif(open, 'NaN'::DOUBLE) AS open,
-         nullif(high, 'NaN'::DOUBLE) AS high,
-         nullif(low, 'NaN'::DOUBLE) AS low,
-         nullif(close, 'NaN'::DOUBLE) AS close,
+         CASE WHEN lower(CAST(open AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE open END AS open,
+         CASE WHEN lower(CAST(high AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE high END AS high,
+         CASE WHEN lower(CAST(low AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE low END AS low,
+         CASE WHEN lower(CAST(close AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE close END AS close,
          volume, dividend, split_ratio, delivery_id, received_at
   FROM price_bars
 ), ranked AS (

@@ -33,17 +33,17 @@ def return_histogram(returns: DataFrame, bins: int = 100, key: str = "ticker") -
     small row per ticker crosses the exchange besides the returns.
     """
     r = returns.where(F.col("log_return").isNotNull()).select(key, "log_return")
-    rng = r.groupBy(key).agg(F.min("log_return").alias("m"), F.max("log_return").alias("M"))
-    width = (F.col("M") - F.col("m")) / bins
-    b = F.when(F.col("M") == F.col("m"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("log_return") - F.col("m")) / width).cast("int") + 1, F.lit(bins)))
-    return (r.join(rng, key).select(key, b.alias("bin"), "m", "M")
-            .groupBy(key, "bin").agg(F.count(F.lit(1)).alias("count"),
-                                     F.first("m").alias("m"), F.first("M").alias("M"))
-            .select(key, "bin",
-                    (F.col("m") + (F.col("bin") - 1) * (F.col("M") - F.col("m")) / bins).alias("lower"),
-                    (F.col("m") + F.col("bin") * (F.col("M") - F.col("m")) / bins).alias("upper"),
-                    "count"))
+    rng = r.groupBy(key).agg(F.min("log_return").alias("lo"), F.max("log_return").alias("hi"))
+    lo, hi = F.col("lo"), F.col("hi")
+    width = (hi - lo) / bins
+    b = F.when(hi == lo, F.lit(1)).otherwise(
+        F.least(F.floor((F.col("log_return") - lo) / width).cast("int") + 1, F.lit(bins)))
+    counts = (r.join(rng, key).select(key, b.alias("bin"), "lo", "hi")
+              .groupBy(key, "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("count")))
+    return counts.select(key, "bin",
+                         (lo + (F.col("bin") - 1) * (hi - lo) / bins).alias("lower"),
+                         (lo + F.col("bin") * (hi - lo) / bins).alias("upper"),
+                         "count")
 
 
 def basket_members(watchlists: DataFrame, clean: DataFrame, kind: str = "basket") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketspark.functions.columns import full_rolling, safe_div, series_window
 from marketspark.operators.cleaning import CLEAN_BARS_SQL
@@ -144,8 +145,8 @@ def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
     One grouped pass per ticker; put it after the windows on the same key so
     the plan keeps one exchange.
     """
-    out_schema = df.schema.add("macd", "double").add("macd_signal", "double") \
-        .add("macd_hist", "double")
+    out_schema = T.StructType(list(df.schema.fields) + [
+        T.StructField(c, T.DoubleType()) for c in ("macd", "macd_signal", "macd_hist")])
     cols = df.columns
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
