@@ -67,12 +67,16 @@ def isolation_scores(features: DataFrame, n_trees: int = 100, sample: int = 256,
 
 
 def contamination_flags(scores: DataFrame, contamination: float = 0.02,
-                        key: str = "ticker") -> DataFrame:
-    """Rows strictly below the ticker's exact score quantile (linear interpolation)."""
-    q = scores.groupBy(key).agg(F.percentile("score", contamination).alias("threshold"))
-    return (scores.join(q, key)
-            .select(key, "date", "score", "threshold",
-                    (F.col("score") < F.col("threshold")).alias("is_anomaly")))
+                        key: str = "ticker", keep=()) -> DataFrame:
+    """Rows strictly below the ticker's exact score quantile (linear interpolation).
+
+    The quantile is a window aggregate over the ticker, so the scores cross
+    one exchange and are never joined back to themselves.
+    """
+    q = F.percentile("score", contamination).over(Window.partitionBy(key))
+    return (scores.select(key, "date", "score", *keep, q.alias("threshold"))
+            .withColumn("is_anomaly", F.col("score") < F.col("threshold"))
+            .select(key, "date", "score", "threshold", "is_anomaly", *keep))
 
 
 def anomaly_log(z_flags: DataFrame, forest_flags: DataFrame | None) -> DataFrame:

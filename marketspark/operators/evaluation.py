@@ -132,11 +132,12 @@ def best_model(comparison: DataFrame) -> DataFrame:
 def model_head_to_head(comparison: DataFrame, baseline: str = "baseline",
                        challenger: str = "tuned") -> DataFrame:
     per = comparison.groupBy("model").agg(F.avg("sharpe").alias("mean_sharpe"))
-    both = per.agg(F.max(F.when(F.col("model") == baseline, F.col("mean_sharpe"))).alias("b"),
-                   F.max(F.when(F.col("model") == challenger, F.col("mean_sharpe"))).alias("c"))
-    winner = F.when(F.coalesce(F.col("c") > F.col("b"), F.lit(False)), F.lit(challenger)) \
-        .otherwise(F.lit(baseline))
-    return per.crossJoin(both).select("model", "mean_sharpe", winner.alias("winner"))
+    # one row per model, so a window over the whole table is small
+    everything = Window.partitionBy()
+    b = F.max(F.when(F.col("model") == baseline, F.col("mean_sharpe"))).over(everything)
+    c = F.max(F.when(F.col("model") == challenger, F.col("mean_sharpe"))).over(everything)
+    winner = F.when(F.coalesce(c > b, F.lit(False)), F.lit(challenger)).otherwise(F.lit(baseline))
+    return per.select("model", "mean_sharpe", winner.alias("winner"))
 
 
 def signal_screen(comparison: DataFrame, ic_min: float = 0.05) -> DataFrame:

@@ -56,8 +56,8 @@ def business_day_fill_long(long: DataFrame, indicators=CORE_INDICATORS,
     """
     core = long.where(F.col("indicator").isin(list(indicators)))
     union_dates = core.select("date").distinct()
-    names = core.sparkSession.createDataFrame([(i,) for i in indicators], "indicator string")
-    grid = names.crossJoin(union_dates)  # indicators x union dates: both bounded
+    names = F.explode(F.array(*[F.lit(i) for i in indicators])).alias("indicator")
+    grid = union_dates.select(names, "date")
     w = series_window("indicator")
     step1 = (grid.join(core, ["indicator", "date"], "left")
              .select("indicator", "date",
@@ -70,7 +70,7 @@ def business_day_fill_long(long: DataFrame, indicators=CORE_INDICATORS,
     end = F.element_at(ahead, extra_weekdays) if extra_weekdays > 0 else F.col("hi")
     calendar = (span.select(F.explode(F.sequence("lo", end)).alias("date"))
                 .where(F.weekday("date") < 5))
-    cal = names.crossJoin(calendar)
+    cal = calendar.select(names, "date")
     step2 = cal.join(step1, ["indicator", "date"], "left")
     return step2.select("indicator", "date",
                         F.last("value", ignorenulls=True).over(
@@ -132,11 +132,10 @@ def macro_snapshot(long: DataFrame, vix: str = "VIX") -> DataFrame:
     last = (long.where(F.col("value").isNotNull()).groupBy("indicator")
             .agg(F.max_by(F.struct("date", "value"), "date").alias("s"))
             .select("indicator", F.col("s.date").alias("date"), F.col("s.value").alias("raw")))
-    vix_now = last.agg(F.max(F.when(F.col("indicator") == vix, F.col("raw"))).alias("v"))
-    v = F.col("v")
+    # one row per indicator, so a window over the whole table is small
+    v = F.max(F.when(F.col("indicator") == vix, F.col("raw"))).over(Window.partitionBy())
     fear = (F.when(v > 25, "high fear").when(v < 15, "low fear")
             .when(v.isNotNull(), "neutral"))
-    last = last.crossJoin(vix_now)  # one-row right side
     return last.select("indicator", "date", F.bround("raw", 2).alias("value"), fear.alias("fear"))
 
 
