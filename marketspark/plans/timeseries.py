@@ -100,3 +100,132 @@ def var_impulse_response(spark: SparkSession, folder: str) -> DataFrame:
 def var_fevd(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast-error variance shares per basket, horizons 1..k."""
     return ec.var_fevd(_matrix(spark, folder))
+
+
+# --- volatility and ARIMA -------------------------------------------------------
+
+def _garch_fits(spark: SparkSession, folder: str) -> DataFrame:
+    from marketspark.operators import forecasting as fo
+    return fo.garch_fits(panel.returns(spark, folder))
+
+
+def _realized(spark: SparkSession, folder: str) -> DataFrame:
+    from marketspark.operators import indicators
+    return indicators.volatility_clustering(panel.returns(spark, folder))
+
+
+def garch_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """GARCH(1,1) per ticker: per-date volatility table, summary and failed fits written."""
+    from marketspark.operators import forecasting as fo
+    base = store.job_dir(spark, "garch", out_dir)
+    store.write_stage(_garch_fits(spark, folder), f"{base}/fits")
+    fits = spark.read.parquet(f"{base}/fits")
+    store.write_stage(fo.garch_volatility(fits, _realized(spark, folder)), f"{base}/volatility")
+    store.write_stage(fo.garch_summary(fits), f"{base}/summary")
+    store.write_stage(fits.where(F.col("status") != "ok").select("ticker").distinct(),
+                      f"{base}/failed")
+    return spark.read.parquet(f"{base}/volatility").select(
+        "ticker", "date", "cond_vol", "realized_vol")
+
+
+def garch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """GARCH(1,1) parameters, criteria, persistence and mean conditional volatility."""
+    from marketspark.operators import forecasting as fo
+    return fo.garch_summary(_garch_fits(spark, folder))
+
+
+def arima_order(spark: SparkSession, folder: str) -> DataFrame:
+    """AIC-best ARIMA(p,1,q) order per ticker return series."""
+    from marketspark.operators import forecasting as fo
+    return fo.arima_order(panel.returns(spark, folder))
+
+
+def arima_backtest_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Walk-forward ARIMA per ticker over sliding folds; predictions, scores and failures written."""
+    from marketspark.operators import forecasting as fo
+    from marketspark.operators import validation
+    base = store.job_dir(spark, "arima_backtest", out_dir)
+    series = store.cut_lineage(panel.returns(spark, folder)
+                               .where(F.col("log_return").isNotNull())
+                               .select("ticker", "date", "log_return"))
+    orders = fo.arima_order(series)
+    store.write_stage(orders, f"{base}/orders")
+    folds = validation.rolling_origin_folds(series)
+    bt = fo.arima_backtest(folds, spark.read.parquet(f"{base}/orders"))
+    store.write_stage(bt, f"{base}/backtest_raw")
+    raw = spark.read.parquet(f"{base}/backtest_raw")
+    store.write_stage(fo.forecast_scores(raw), f"{base}/scores")
+    store.write_stage(raw.where(F.col("status") != "ok").select("ticker", "fold"),
+                      f"{base}/failed_folds")
+    return raw.where(F.col("status") == "ok").select(
+        "ticker", "fold", "date", "actual", "predicted",
+        (F.col("actual") - F.col("predicted")).alias("error"))
+
+
+# --- decomposition and macro forecasts ---------------------------------------------
+
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from marketspark.operators import macro
+    return macro.resample_monthly(panel.macro_long(spark, folder))
+
+
+def stl_decompose(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust STL of every indicator's monthly series."""
+    from marketspark.operators import forecasting as fo
+    return fo.stl_decompose(_monthly(spark, folder))
+
+
+def stl_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, trend range and seasonal and residual spread per decomposition."""
+    from marketspark.operators import forecasting as fo
+    return fo.stl_summary(stl_decompose(spark, folder))
+
+
+def trend_table(spark: SparkSession, folder: str) -> DataFrame:
+    """All STL trends aligned on the union of dates, long form."""
+    from marketspark.operators import forecasting as fo
+    return fo.trend_table(stl_decompose(spark, folder))
+
+
+def decomposition_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Decompose every indicator; components, summaries and aligned trends written."""
+    from marketspark.operators import forecasting as fo
+    base = store.job_dir(spark, "decomposition", out_dir)
+    monthly = store.cut_lineage(_monthly(spark, folder))
+    store.write_stage(fo.stl_decompose(monthly), f"{base}/components")
+    comps = spark.read.parquet(f"{base}/components")
+    store.write_stage(fo.stl_summary(comps), f"{base}/summary")
+    store.write_stage(fo.trend_table(comps), f"{base}/trends")
+    return fo.decomposition_status(monthly, spark.read.parquet(f"{base}/summary"))
+
+
+def _forecast(spark: SparkSession, folder: str) -> DataFrame:
+    from marketspark.operators import forecasting as fo
+    return fo.macro_forecast(_monthly(spark, folder))
+
+
+def macro_forecast_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Three-month trend and seasonality forecasts; components and directions written."""
+    from marketspark.operators import forecasting as fo
+    base = store.job_dir(spark, "macro_forecast", out_dir)
+    store.write_stage(_forecast(spark, folder), f"{base}/fits")
+    fits = spark.read.parquet(f"{base}/fits")
+    store.write_stage(_components(fits), f"{base}/components")
+    store.write_stage(fo.forecast_direction(fits), f"{base}/direction")
+    return fits.select("indicator", "ds", "yhat", "yhat_lower", "yhat_upper", "is_future")
+
+
+def _components(fits: DataFrame) -> DataFrame:
+    period = F.when(F.col("is_future"), "future").otherwise("history")
+    return fits.select("indicator", "ds", "yhat", "trend", "yearly", period.alias("period"))
+
+
+def forecast_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted value, trend and yearly part per indicator date, history or future."""
+    return _components(_forecast(spark, folder))
+
+
+def forecast_direction(spark: SparkSession, folder: str) -> DataFrame:
+    """Last actual, last forecast and direction per indicator."""
+    from marketspark.operators import forecasting as fo
+    return fo.forecast_direction(_forecast(spark, folder))
