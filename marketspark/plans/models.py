@@ -40,3 +40,125 @@ def rolling_origin_folds(spark: SparkSession, folder: str) -> DataFrame:
     series = panel.returns(spark, folder).where(F.col("log_return").isNotNull()) \
         .select("ticker", "date")
     return validation.rolling_origin_folds(series).select("ticker", "fold", "date", "role")
+
+
+# --- boosted trees, stored models and explanations -------------------------------
+
+def _scaled(spark: SparkSession, folder: str, train: DataFrame | None = None) -> DataFrame:
+    train = training_set(spark, folder) if train is None else train
+    return validation.scale_folds(validation.assign_folds(train))
+
+
+def baseline_model_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Depth-wise booster per ticker under walk-forward validation.
+
+    Writes the predictions by model and ticker, their comparison metrics, and
+    the final refit on all labelled rows into the model store.
+    """
+    from marketspark.functions import trees
+    from marketspark.operators import learning
+    from marketspark.plans import jobs
+    from marketspark.sources import store
+    base = store.job_dir(spark, "baseline_model", out_dir)
+    train = store.cut_lineage(training_set(spark, folder))
+    jobs.write_predictions(learning.baseline_predictions(_scaled(spark, folder, train)),
+                           f"{base}/predictions")
+    preds = jobs.read_predictions(spark, f"{base}/predictions", model="baseline")
+    store.write_stage(learning.comparison_of(preds), f"{base}/comparison")
+    store.write_stage(learning.final_models(train, "baseline",
+                                            default_params=trees.BASELINE_PARAMS),
+                      f"{base}/models")
+    return preds.select("model", "ticker", "fold", "date", "actual", "predicted")
+
+
+def tune_booster(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 30-trial search per ticker for the leaf-wise booster."""
+    from marketspark.operators import learning
+    return learning.tune_booster(training_set(spark, folder))
+
+
+def tuned_model_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Tune per ticker, predict walk-forward at the best trial, refit and store."""
+    from marketspark.operators import learning
+    from marketspark.plans import jobs
+    from marketspark.sources import store
+    base = store.job_dir(spark, "tuned_model", out_dir)
+    train = store.cut_lineage(training_set(spark, folder))
+    store.write_stage(learning.tune_booster(train), f"{base}/tuning")
+    tuning = spark.read.parquet(f"{base}/tuning")
+    jobs.write_predictions(learning.tuned_predictions(_scaled(spark, folder, train), tuning),
+                           f"{base}/predictions")
+    preds = jobs.read_predictions(spark, f"{base}/predictions", model="tuned")
+    store.write_stage(learning.comparison_of(preds), f"{base}/comparison")
+    best = tuning.where("is_best").select("ticker", "params")
+    store.write_stage(learning.final_models(train, "tuned", best, policy="leafwise"),
+                      f"{base}/models")
+    return preds.select("model", "ticker", "fold", "date", "actual", "predicted")
+
+
+def fit_model_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
+    """Refit both boosters on every labelled row per ticker and write the model table."""
+    from marketspark.functions import trees
+    from marketspark.operators import learning
+    from marketspark.sources import store
+    base = store.job_dir(spark, "model_store", out_dir)
+    train = store.cut_lineage(training_set(spark, folder))
+    store.write_stage(learning.tune_booster(train), f"{base}/tuning")
+    best = spark.read.parquet(f"{base}/tuning").where("is_best").select("ticker", "params")
+    baseline = learning.final_models(train, "baseline", default_params=trees.BASELINE_PARAMS)
+    tuned = learning.final_models(train, "tuned", best, policy="leafwise")
+    store.write_stage(baseline.unionByName(tuned), f"{base}/models", ["model"])
+    return base
+
+
+def load_models(spark: SparkSession, base: str, model: str | None = None,
+                ticker: str | None = None) -> DataFrame:
+    """Stored model rows; filters on model prune partitions."""
+    df = spark.read.parquet(f"{base}/models")
+    if model is not None:
+        df = df.where(F.col("model") == model)
+    if ticker is not None:
+        df = df.where(F.col("ticker") == ticker)
+    return df
+
+
+def model_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One stored model row per (model, ticker): features, scaler, size and parameters."""
+    base = fit_model_store(spark, folder, out_dir)
+    return load_models(spark, base).select(
+        "model", "ticker", "features", "means", "scales", "n_rows", "params")
+
+
+def _shap(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    from marketspark.operators import learning
+    from marketspark.sources import store
+    base = fit_model_store(spark, folder)
+    train = store.cut_lineage(training_set(spark, folder))
+    shap = learning.shap_values(load_models(spark, base), train)
+    store.write_stage(shap, f"{base}/shap_values")
+    return spark.read.parquet(f"{base}/shap_values"), train
+
+
+def shap_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per row and feature, its contribution to each stored model's prediction."""
+    return _shap(spark, folder)[0]
+
+
+def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 15 features by mean absolute contribution per stored model."""
+    from marketspark.operators import learning
+    return learning.shap_importance(_shap(spark, folder)[0])
+
+
+def shap_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated contributions of each stored model's three most important features."""
+    from marketspark.operators import learning
+    shap = _shap(spark, folder)[0]
+    return learning.shap_timeline(shap, learning.shap_importance(shap))
+
+
+def shap_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """Unscaled feature values beside their contributions."""
+    from marketspark.operators import learning
+    shap, train = _shap(spark, folder)
+    return learning.shap_dependence(shap, train)
