@@ -217,3 +217,31 @@ UNION ALL
 SELECT e.ticker, e.date, e.close, e.volume, 'appended' AS loaded FROM everything e
 ANTI JOIN first_load f ON e.ticker = f.ticker AND e.date = f.date
 """
+
+
+# --- digest -------------------------------------------------------------------
+
+def insight_digest_job(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       as_of: str = "2024-12-31", days: int = 30) -> DataFrame:
+    """Long digest per report watch list: macro, signals, graded performance, anomalies.
+
+    ``as_of`` fixes the reporting date, so a rerun gives the same digest
+    whatever the wall clock says.
+    """
+    from marketspark.operators import signals
+    base = store.job_dir(spark, "insight_digest", out_dir)
+    clean = store.cut_lineage(panel.clean_bars(spark, folder))
+    long = panel.macro_long(spark, folder)
+    features = panel.build_feature_matrix(clean, long)
+    current = panel.current_predictions(spark, folder)
+    comparison = evaluation.model_comparison(current)
+    d = F.lit(as_of).cast("date")
+    flags = anomaly.zscore_anomalies(indicators.with_log_return(clean))
+    recent = flags.where(F.col("is_anomaly") & F.col("date").between(F.date_sub(d, days), d))
+    digest = signals.insight_digest(
+        tables.watchlists(spark, folder), clean, macro.macro_snapshot(long),
+        signals.current_signals(features, current), evaluation.performance_grades(comparison),
+        comparison, recent)
+    store.write_stage(digest, _rel(base, "digest"))
+    return spark.read.parquet(_rel(base, "digest")).select(
+        "list_id", "section", "subject", "metric", "value")

@@ -39,6 +39,12 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
+
+
 def read_stage(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a stage table; with a schema, an absent table reads as empty."""
     if schema is not None:
