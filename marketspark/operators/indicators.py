@@ -165,23 +165,64 @@ def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
 def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
     """All 21 technical columns for every bar; no rows are dropped.
 
-    Stage one computes log returns and every lag/lead/rolling column on one
-    window specification; stage two computes the return volatilities over
-    the same specification; stage three is the grouped EMA pass.
+    Every rolling statistic (count and mean or deviation per frame) is
+    computed once as a column and the features are derived from those
+    columns, so the window operator evaluates each sliding frame once. All
+    windows share one specification, hence one exchange and one sort, and the
+    grouped EMA pass that follows is planned on the same partitioning.
     """
-    base = bars.select(
+    w = _w(key)
+    close = F.col("close")
+    prev = F.lag("close").over(w)
+    step1 = bars.select(
         *bars.columns,
-        log_return_col(key).alias("log_return"),
-        *momentum_cols(key=key),
-        rsi_col(key=key).alias("rsi_14"),
-        atr_col(key=key).alias("atr_14"),
-        zscore_col("close", 63, key).alias("zscore_63"),
-        *bollinger_cols(key=key),
-        *volume_cols(key=key),
-        forward_return_col(key=key).alias("fwd_5d_return"),
+        F.log(safe_div(close, prev)).alias("log_return"),
+        *[(safe_div(close, F.lag("close", p).over(w)) - 1).alias(f"mom_{p}d")
+          for p in MOMENTUM_PERIODS],
+        (safe_div(F.lead("close", 5).over(w), close) - 1).alias("fwd_5d_return"),
+        (close - prev).alias("_d"),
+        F.greatest(F.col("high") - F.col("low"), F.abs(F.col("high") - prev),
+                   F.abs(F.col("low") - prev)).alias("_tr"),
+    )
+    d = F.col("_d")
+    step1 = step1.withColumn("_gain", F.when(d.isNotNull(), F.greatest(d, F.lit(0.0)))) \
+        .withColumn("_loss", F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0))))
+
+    def roll(x: str, n: int, agg, name: str) -> list[Column]:
+        frame = w.rowsBetween(1 - n, 0)
+        return [F.count(x).over(frame).alias(f"_n_{name}"), agg(x).over(frame).alias(f"_{name}")]
+
+    stats = step1.select(
+        *step1.columns,
+        *roll("close", 20, F.avg, "m20"), F.stddev_samp("close").over(w.rowsBetween(-19, 0)).alias("_s20"),
+        *roll("close", 63, F.avg, "m63"), F.stddev_samp("close").over(w.rowsBetween(-62, 0)).alias("_s63"),
+        *roll("_gain", 14, F.avg, "g14"), F.avg("_loss").over(w.rowsBetween(-13, 0)).alias("_l14"),
+        *roll("_tr", 14, F.avg, "tr14"),
+        *roll("volume", 20, F.avg, "v20"),
+        *[c for n in VOL_WINDOWS for c in roll("log_return", n, F.stddev_samp, f"r{n}")],
+    )
+
+    def full(name: str, n: int, col: str | None = None) -> Column:
+        return F.when(F.col(f"_n_{name}") == n, F.col(col or f"_{name}"))
+
+    mid, s20 = full("m20", 20), full("m20", 20, "_s20")
+    m63, s63 = full("m63", 63), full("m63", 63, "_s63")
+    g, lo = full("g14", 14), full("g14", 14, "_l14")
+    upper, lower = mid + 2.0 * s20, mid - 2.0 * s20
+    mean_vol = full("v20", 20)
+    feats = stats.select(
+        *bars.columns, "log_return", *[f"mom_{p}d" for p in MOMENTUM_PERIODS],
+        (100 - 100 / (1 + safe_div(g, F.when(lo != 0, lo)))).alias("rsi_14"),
+        full("tr14", 14).alias("atr_14"),
+        safe_div(close - m63, F.when(s63 != 0, s63)).alias("zscore_63"),
+        upper.alias("bb_upper"), mid.alias("bb_mid"), lower.alias("bb_lower"),
+        F.when(s20 != 0, safe_div(close - lower, upper - lower)).alias("bb_pct"),
+        (close * F.col("volume")).alias("dollar_vol"),
+        safe_div(F.col("volume"), F.when(mean_vol != 0, mean_vol)).alias("vol_ratio"),
+        "fwd_5d_return",
+        *[full(f"r{n}", n).alias(f"vol_{n}d") for n in VOL_WINDOWS],
     )
-    with_vol = base.select(*base.columns, *rolling_volatility_cols(key=key))
-    return with_macd(with_vol, key=key)
+    return with_macd(feats, key=key)
 
 
 def technical_table(bars: DataFrame, key: str = "ticker") -> DataFrame:

@@ -123,3 +123,17 @@ def test_stored_models_reload_and_shap_adds_up(spark):
         _, b = tr.shap_values(model, np.zeros((1, 24)), 24)
         g = got[got["ticker"] == m["ticker"]]
         assert np.allclose(g["s"] + b, g["predicted"], atol=1e-9)
+
+
+def test_technical_features_equal_the_single_feature_queries(spark, small_dir):
+    full = queries.technical_features(spark, small_dir).toPandas().set_index(["ticker", "date"])
+    parts = [queries.log_return, queries.momentum, queries.rsi, queries.atr, queries.bollinger,
+             queries.rolling_zscore, queries.rolling_volatility, queries.volume_features,
+             queries.forward_return, queries.macd]
+    for q in parts:
+        one = q(spark, small_dir).toPandas().set_index(["ticker", "date"])
+        cols = [c for c in one.columns if c in full.columns and c != "close"]
+        joined = full[cols].join(one[cols], rsuffix="_one", how="outer")
+        for c in cols:
+            a, b = joined[c].astype(float), joined[f"{c}_one"].astype(float)
+            assert ((a - b).abs() <= 1e-9 * (1 + b.abs())).where(b.notna(), a.isna()).all(), c
