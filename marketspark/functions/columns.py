@@ -72,3 +72,15 @@ def full_rolling(agg, x: str | Column, w: WindowSpec, n: int) -> Column:
 def forward_filled(c: str, w: WindowSpec) -> Column:
     """Last non-null value of ``c`` up to the current row (leading NULLs stay)."""
     return F.last(F.col(c), ignorenulls=True).over(cumulative(w))
+
+
+def spread_groups(df, *keys: str):
+    """Hash-partition rows by ``keys`` into enough partitions for CPU-bound group work.
+
+    Grouped Python fits are small in bytes but heavy in CPU, so size-based
+    partition coalescing would pack many groups into one task. An explicit
+    partition count (twice the cluster's default parallelism) keeps the
+    groups spread; the grouping that follows reuses this partitioning.
+    """
+    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    return df.repartition(n, *keys)

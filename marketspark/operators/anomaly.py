@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.columns import full_rolling, safe_div, series_window
+from marketspark.functions.columns import full_rolling, safe_div, series_window, spread_groups
 from marketspark.functions.kernels import isolation_forest_scores, stable_seed
 
 FOREST_FEATURES = ["log_return", "vol_21d", "vol_ratio", "rsi_14"]
@@ -62,7 +62,7 @@ def isolation_scores(features: DataFrame, n_trees: int = 100, sample: int = 256,
         return pd.DataFrame({key: pdf[key], "date": pdf["date"],
                              "log_return": pdf["log_return"], "score": score})
 
-    return rows.groupBy(key).applyInPandas(
+    return spread_groups(rows, key).groupBy(key).applyInPandas(
         kernel, f"{key} string, date date, log_return double, score double")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions import econometrics as ec
+from marketspark.functions.columns import spread_groups
 
 MIN_SERIES = 50
 GRANGER_LAGS = 5
@@ -42,7 +43,7 @@ def unit_root_tests(series: DataFrame, keys: list[str], value: str,
         return pd.DataFrame(out)
 
     schema = ", ".join(f"{k} string" for k in keys) + ", " + UNIT_ROOT_COLUMNS
-    return rows.drop("_n").groupBy(*keys).applyInPandas(kernel, schema)
+    return spread_groups(rows.drop("_n"), *keys).groupBy(*keys).applyInPandas(kernel, schema)
 
 
 def verdict_col() -> F.Column:

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.columns import spread_groups
 from marketspark.functions.kernels import stable_seed
 
 # Model inputs, in the order the learners and the stored scalers use.
@@ -123,8 +124,8 @@ def walk_forward_predict(scaled: DataFrame, learner: Learner = linear_learner,
                              "actual": test["label"].to_numpy("float64"),
                              "predicted": np.asarray(pred, dtype="float64")})
 
-    return (scaled.select(key, "fold", "date", "role", "scaled", "label")
-            .groupBy(key, "fold").applyInPandas(kernel, PREDICTION_SCHEMA.replace("ticker", key)))
+    rows = spread_groups(scaled.select(key, "fold", "date", "role", "scaled", "label"), key, "fold")
+    return rows.groupBy(key, "fold").applyInPandas(kernel, PREDICTION_SCHEMA.replace("ticker", key))
 
 
 def rolling_origin_folds(series: DataFrame, train: int = ARIMA_TRAIN, test: int = ARIMA_TEST,
