@@ -2,15 +2,18 @@
 
 Per-ticker statistics are plain grouped aggregates (partial aggregation
 before the exchange). Basket statistics work on the long (list, date,
-ticker) form: a basket's members are joined on date, so the pairwise work
-is quadratic only in basket size, never in the number of dates.
+ticker) form; the pairwise correlation is one grouped pass per basket, so
+its work is linear in dates and quadratic only in basket size.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketspark.functions.columns import spread_groups
 from marketspark.operators.cleaning import normalize_ticker
 
 
@@ -67,17 +70,35 @@ def returns_matrix(watchlists: DataFrame, returns: DataFrame, clean: DataFrame)
 
 
 def correlation_matrix(matrix: DataFrame) -> DataFrame:
-    """Pearson correlation for every ordered member pair of each basket."""
-    a = matrix.select("list_id", "date", F.col("ticker").alias("ticker_a"),
-                      F.col("log_return").alias("x"))
-    b = matrix.select("list_id", "date", F.col("ticker").alias("ticker_b"),
-                      F.col("log_return").alias("y"))
-    pairs = a.join(b, ["list_id", "date"])
-    n = F.count(F.lit(1))
-    cov = F.covar_samp("x", "y")
-    vx, vy = F.var_samp("x"), F.var_samp("y")
-    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    return pairs.groupBy("list_id", "ticker_a", "ticker_b").agg(corr.alias("corr"))
+    """Pearson correlation for every ordered member pair of each basket.
+
+    One grouped NumPy pass per basket over its (date x member) matrix: the
+    output has one row per member pair, and no per-date pair rows are ever
+    built. NULL where a member is constant or there are fewer than 2 dates.
+    """
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot(index="date", columns="ticker", values="log_return").sort_index()
+        names = sorted(wide.columns)
+        X = wide[names].to_numpy("float64")
+        n = X.shape[0]
+        lid = int(pdf["list_id"].iloc[0])
+        if n >= 2:
+            Xc = X - X.mean(axis=0)
+            cov = Xc.T @ Xc / (n - 1)
+            sd = np.sqrt(np.diag(cov))
+            with np.errstate(divide="ignore", invalid="ignore"):
+                corr = cov / np.outer(sd, sd)
+            corr[(sd == 0)[:, None] | (sd == 0)[None, :]] = np.nan
+        else:
+            corr = np.full((len(names), len(names)), np.nan)
+        rows = [(lid, a, b, float(corr[i, j])) for i, a in enumerate(names)
+                for j, b in enumerate(names)]
+        return pd.DataFrame(rows, columns=["list_id", "ticker_a", "ticker_b", "corr"])
+
+    rows = spread_groups(matrix.select("list_id", "date", "ticker", "log_return"), "list_id")
+    return rows.groupBy("list_id").applyInPandas(
+        kernel, "list_id bigint, ticker_a string, ticker_b string, corr double")
 
 
 def period_summary(features: DataFrame, start, end, key: str = "ticker") -> DataFrame:
@@ -159,3 +180,32 @@ def null_profile(features: DataFrame, keys=("ticker", "date"),
     macro = F.avg(F.when(F.col("column").isin(list(macro_cols)), rate)).over(Window.partitionBy())
     return long.select("column", F.col("nulls").cast("bigint").alias("nulls"),
                        rate.alias("null_rate"), macro.alias("macro_mean_rate"))
+
+
+def _basket_sql() -> tuple[str, str]:
+    from marketspark.operators.indicators import LOG_RETURN_SQL
+    matrix = f"""
+WITH lr AS ({LOG_RETURN_SQL}),
+members AS (SELECT DISTINCT list_id, upper(trim(ticker)) AS ticker FROM watchlists
+            WHERE kind = 'basket'),
+m AS (SELECT * FROM members WHERE ticker IN (SELECT DISTINCT ticker FROM lr)),
+k AS (SELECT list_id, count(*) AS k FROM m GROUP BY list_id),
+j AS (SELECT m.list_id, r.date, r.ticker, r.log_return FROM m JOIN lr r ON r.ticker = m.ticker
+      WHERE r.log_return IS NOT NULL),
+c AS (SELECT j.*, count(*) OVER (PARTITION BY list_id, date) AS c FROM j)
+SELECT c.list_id, c.date, c.ticker, c.log_return FROM c JOIN k USING (list_id) WHERE c.c = k.k
+"""
+    corr = f"""
+WITH rm AS ({matrix})
+SELECT a.list_id, a.ticker AS ticker_a, b.ticker AS ticker_b,
+       CASE WHEN count(*) >= 2 AND var_samp(a.log_return) > 0 AND var_samp(b.log_return) > 0
+            THEN covar_samp(a.log_return, b.log_return)
+                 / sqrt(var_samp(a.log_return) * var_samp(b.log_return)) END AS corr
+FROM rm a JOIN rm b ON a.list_id = b.list_id AND a.date = b.date
+GROUP BY a.list_id, a.ticker, b.ticker
+"""
+    return matrix, corr
+
+
+# Reference SQL (DuckDB) of the basket return matrix and its correlations over the landed tables.
+RETURNS_MATRIX_SQL, CORRELATION_MATRIX_SQL = _basket_sql()
