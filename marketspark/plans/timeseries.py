@@ -143,15 +143,13 @@ def arima_order(spark: SparkSession, folder: str) -> DataFrame:
 def arima_backtest_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Walk-forward ARIMA per ticker over sliding folds; predictions, scores and failures written."""
     from marketspark.operators import forecasting as fo
-    from marketspark.operators import validation
     base = store.job_dir(spark, "arima_backtest", out_dir)
     series = store.cut_lineage(panel.returns(spark, folder)
                                .where(F.col("log_return").isNotNull())
                                .select("ticker", "date", "log_return"))
     orders = fo.arima_order(series)
     store.write_stage(orders, f"{base}/orders")
-    folds = validation.rolling_origin_folds(series)
-    bt = fo.arima_backtest(folds, spark.read.parquet(f"{base}/orders"))
+    bt = fo.arima_backtest(series, spark.read.parquet(f"{base}/orders"))
     store.write_stage(bt, f"{base}/backtest_raw")
     raw = spark.read.parquet(f"{base}/backtest_raw")
     store.write_stage(fo.forecast_scores(raw), f"{base}/scores")
