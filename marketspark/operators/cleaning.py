@@ -23,11 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import forward_filled, local_date, nan_to_null, series_window
+from marketspark.operators.macro import checked_broadcast
 
 BAR_VALUES = ["open", "high", "low", "close", "volume", "dividend", "split_ratio"]
 CLEAN_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume",
                  "dividend", "split_ratio"]
 MIN_ROWS = 252
+# Broadcast limit for per-ticker tables (one row per ticker).
+TICKER_BROADCAST_ROWS = 1_000_000
 
 
 def normalize_ticker(c: Column) -> Column:
@@ -127,8 +130,14 @@ def tag_rejections(raw: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     same_delivery = (F.col("_top.received_at") == F.col("received_at")) & \
         (F.col("_top.delivery_id") == F.col("delivery_id"))
     valid = winner & is_valid_close()
-    n_valid = F.sum(valid.cast("int")).over(Window.partitionBy("ticker"))
-    return ranked.select(
+    ranked = ranked.withColumn("_valid", valid)
+    # Valid days per ticker: a partial aggregate, so a hot ticker's raw rows
+    # are counted map-side; the per-ticker table (one row per ticker) is
+    # attached by a broadcast under a checked row limit.
+    per_ticker = ranked.where("_valid").groupBy("ticker").agg(F.count(F.lit(1)).alias("_n_valid"))
+    tagged = ranked.join(checked_broadcast(per_ticker, TICKER_BROADCAST_ROWS), "ticker", "left")
+    n_valid = F.coalesce(F.col("_n_valid"), F.lit(0))
+    return tagged.select(
         *base.columns,
         F.when(~winner & same_delivery, F.lit("duplicate"))
          .when(~winner, F.lit("superseded"))

@@ -137,3 +137,14 @@ def test_technical_features_equal_the_single_feature_queries(spark, small_dir):
         for c in cols:
             a, b = joined[c].astype(float), joined[f"{c}_one"].astype(float)
             assert ((a - b).abs() <= 1e-9 * (1 + b.abs())).where(b.notna(), a.isna()).all(), c
+
+
+def test_bar_landing_accounts_for_every_landed_row(spark, odd_dir, scratch_dir):
+    clean = jobs.bar_landing_job(spark, odd_dir, out_dir=scratch_dir)
+    audit = spark.read.parquet(f"{scratch_dir}/audit").collect()[0]
+    quarantine = spark.read.parquet(f"{scratch_dir}/quarantine")
+    landed = tables.price_bars(spark, odd_dir).count()
+    assert audit["rows_landed"] == landed
+    assert audit["rows_kept"] + quarantine.count() == landed
+    assert clean.count() == audit["rows_kept"]
+    assert quarantine.where("reason is null").count() == 0
