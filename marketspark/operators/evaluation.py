@@ -14,17 +14,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.functions.columns import sign_int
+from marketspark.operators.macro import checked_broadcast
 
 KEY = ["model", "ticker"]
 ANNUALISE = math.sqrt(252 / 5)
 PRED_COLUMNS = ["model", "ticker", "date", "fold", "actual", "predicted", "run_id"]
 
 
+# Broadcast limit for the table of current runs (one row per model and ticker).
+RUN_BROADCAST_ROWS = 1_000_000
+
+
 def current_predictions(preds: DataFrame) -> DataFrame:
-    """Rows of each (model, ticker)'s newest run, exact duplicates once."""
-    w = Window.partitionBy(*KEY)
-    newest = F.max(F.struct("written_at", "run_id")).over(w)["run_id"]
-    return (preds.withColumn("_cur", newest).where(F.col("run_id") == F.col("_cur"))
+    """Rows of each (model, ticker)'s newest run, exact duplicates once.
+
+    The newest run per (model, ticker) is a partial aggregate, so a ticker
+    with many stored rows is reduced map-side; the small table of current
+    runs is broadcast under a checked row limit, and duplicates collapse in
+    an aggregate keyed by date as well, which spreads a large run.
+    """
+    runs = (preds.groupBy(*KEY).agg(F.max(F.struct("written_at", "run_id")).alias("_w"))
+            .select(*KEY, F.col("_w.run_id").alias("run_id")))
+    return (preds.join(checked_broadcast(runs, RUN_BROADCAST_ROWS), [*KEY, "run_id"], "left_semi")
             .dropDuplicates(["model", "ticker", "run_id", "date"])
             .select(*PRED_COLUMNS))
 
