@@ -59,12 +59,3 @@ def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def comparison(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.model_comparison(current_predictions(spark, folder))
-
-
-def canonical(df: DataFrame, *keys: str) -> DataFrame:
-    """Distinct rows by key; used where a query's contract has a key."""
-    return df.dropDuplicates(list(keys)) if keys else df
-
-
-def date_lit(d) -> F.Column:
-    return F.lit(d).cast("date")
