@@ -100,3 +100,30 @@ s AS (SELECT *, CASE WHEN count(log_return) OVER {frame} = 21 THEN avg(log_retur
 SELECT ticker, date, log_return, CASE WHEN sd <> 0 THEN (log_return - m) / sd END AS zscore,
        coalesce(abs(CASE WHEN sd <> 0 THEN (log_return - m) / sd END) > 3, false) AS is_anomaly
 FROM s"""
+
+
+def _anomaly_sql() -> dict[str, str]:
+    from marketspark.operators.indicators import LOG_RETURN_SQL
+    z = zscore_sql(LOG_RETURN_SQL)
+    return {
+        "rate": f"""WITH z AS ({z})
+SELECT ticker, count(*) AS days, count(*) FILTER (WHERE is_anomaly) AS flagged,
+       100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) AS pct
+FROM z GROUP BY ticker""",
+        "top": f"""WITH z AS ({z}),
+r AS (SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY abs(zscore) DESC, date)
+                          AS INTEGER) AS rank, date, log_return, zscore
+      FROM z WHERE is_anomaly)
+SELECT ticker, rank, date, log_return, zscore FROM r WHERE rank <= 10""",
+        "recent": f"""WITH z AS ({z})
+SELECT date, ticker, log_return, zscore FROM z
+WHERE is_anomaly AND date BETWEEN CAST(DATE '2024-12-31' - INTERVAL 30 DAY AS DATE) AND DATE '2024-12-31'
+ORDER BY date DESC, ticker LIMIT 10""",
+    }
+
+
+_ANOMALY_SQL = _anomaly_sql()
+# Reference SQL (DuckDB) of the z-score rate, top ten per ticker and newest ten (as of 2024-12-31).
+ANOMALY_RATE_SQL = _ANOMALY_SQL["rate"]
+TOP_ANOMALIES_SQL = _ANOMALY_SQL["top"]
+RECENT_ANOMALIES_SQL = _ANOMALY_SQL["recent"]

@@ -209,3 +209,27 @@ GROUP BY a.list_id, a.ticker, b.ticker
 
 # Reference SQL (DuckDB) of the basket return matrix and its correlations over the landed tables.
 RETURNS_MATRIX_SQL, CORRELATION_MATRIX_SQL = _basket_sql()
+
+
+def _return_stats_sql() -> tuple[str, str]:
+    from marketspark.operators.indicators import LOG_RETURN_SQL
+    r = f"SELECT ticker, log_return FROM ({LOG_RETURN_SQL}) WHERE log_return IS NOT NULL"
+    moments = f"""WITH r AS ({r})
+SELECT ticker, count(*) AS n, avg(log_return) AS mean, stddev_samp(log_return) AS std,
+       CASE WHEN count(*) >= 3 AND stddev_samp(log_return) <> 0 THEN skewness(log_return) END AS skew
+FROM r GROUP BY ticker"""
+    histogram = f"""WITH r AS ({r}),
+mm AS (SELECT ticker, min(log_return) AS lo, max(log_return) AS hi FROM r GROUP BY ticker),
+b AS (SELECT r.ticker, lo, hi,
+             CASE WHEN hi = lo THEN 1
+                  ELSE least(CAST(floor((log_return - lo) / ((hi - lo) / 100)) AS INTEGER) + 1, 100)
+             END AS bin
+      FROM r JOIN mm USING (ticker))
+SELECT ticker, CAST(bin AS INTEGER) AS bin, lo + (bin - 1) * (hi - lo) / 100 AS lower,
+       lo + bin * (hi - lo) / 100 AS upper, count(*) AS count
+FROM b GROUP BY ticker, bin, lo, hi"""
+    return moments, histogram
+
+
+# Reference SQL (DuckDB) of the per-ticker return moments and 100-bin histograms.
+RETURN_MOMENTS_SQL, RETURN_HISTOGRAM_SQL = _return_stats_sql()
