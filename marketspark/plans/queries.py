@@ -289,3 +289,26 @@ def signal_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def performance_grades(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.performance_grades(panel.comparison(spark, folder))
+
+
+# Reference SQL (DuckDB) of the lagged macro columns on every clean bar, the VIX
+# regime flag and the macro changes, over the landed tables.
+MACRO_ASOF_JOIN_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_BARS_SQL}), cal AS ({macro.LAGGED_CALENDAR_SQL})
+SELECT c.ticker, c.date, cal.CPI_lag1, cal.FedFunds_lag1, cal.Unemployment_lag1,
+       cal.Yield10yr_lag1, cal.M2_lag1, cal.VIX_lag1
+FROM clean c LEFT JOIN cal ON c.date = cal.date
+"""
+
+VIX_REGIME_FLAG_SQL = f"""
+SELECT ticker, date, CAST(CASE WHEN VIX_lag1 > 25 THEN 1 ELSE 0 END AS INTEGER) AS vix_high_regime
+FROM ({MACRO_ASOF_JOIN_SQL})
+"""
+
+MACRO_CHANGES_SQL = f"""
+WITH a AS (SELECT *, lag(CPI_lag1) OVER w AS prev_cpi, lag(Yield10yr_lag1, 21) OVER w AS prev_yield
+           FROM ({MACRO_ASOF_JOIN_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY date))
+SELECT ticker, date, CASE WHEN prev_cpi <> 0 THEN CPI_lag1 / prev_cpi - 1 END AS CPI_mom_change,
+       Yield10yr_lag1 - prev_yield AS yield_21d_change
+FROM a
+"""
