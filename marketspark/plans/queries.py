@@ -312,3 +312,36 @@ SELECT ticker, date, CASE WHEN prev_cpi <> 0 THEN CPI_lag1 / prev_cpi - 1 END AS
        Yield10yr_lag1 - prev_yield AS yield_21d_change
 FROM a
 """
+
+ALIGN_PAIRS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT upper(trim(ticker)) AS ticker, indicator FROM watchlists
+               WHERE kind = 'causality'),
+asset AS (SELECT ticker, date, log_return FROM ({indicators.LOG_RETURN_SQL})
+          WHERE log_return IS NOT NULL),
+ind AS (SELECT indicator, date, value FROM ({macro.MACRO_LANDING_SQL}) WHERE value IS NOT NULL),
+j AS (SELECT p.ticker, p.indicator, a.date, a.log_return, i.value,
+             count(*) OVER (PARTITION BY p.ticker, p.indicator) AS n
+      FROM pairs p JOIN asset a ON a.ticker = p.ticker
+      JOIN ind i ON i.indicator = p.indicator AND i.date = a.date)
+SELECT ticker, indicator, date, log_return, value FROM j WHERE n >= 100
+"""
+
+CURRENT_SIGNALS_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_BARS_SQL}), rsi AS ({indicators.RSI_SQL}),
+vol AS ({indicators.ROLLING_VOLATILITY_SQL}), vix AS ({VIX_REGIME_FLAG_SQL}),
+f AS (SELECT c.ticker, c.date, c.close, r.rsi_14, v.vol_21d, x.vix_high_regime
+      FROM clean c JOIN rsi r USING (ticker, date) JOIN vol v USING (ticker, date)
+      JOIN vix x USING (ticker, date)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn
+                        FROM f) WHERE rn = 1),
+cur AS ({evaluation.CURRENT_PREDICTIONS_SQL}),
+p AS (SELECT ticker, arg_max(predicted, date) AS pred, max(date) AS pred_date FROM cur
+      WHERE model = 'tuned' GROUP BY ticker)
+SELECT l.ticker, l.date, l.close, l.rsi_14, l.vol_21d * 100 AS vol_pct,
+       l.vix_high_regime = 1 AS vix_regime,
+       CASE WHEN l.rsi_14 > 70 THEN 'overbought' WHEN l.rsi_14 < 30 THEN 'oversold'
+            ELSE 'neutral' END AS rsi_zone,
+       CASE WHEN p.pred > 0.002 THEN 'LONG' WHEN p.pred < -0.002 THEN 'SHORT' ELSE 'FLAT' END AS signal,
+       p.pred_date
+FROM last l LEFT JOIN p USING (ticker)
+"""
