@@ -345,3 +345,17 @@ SELECT l.ticker, l.date, l.close, l.rsi_14, l.vol_21d * 100 AS vol_pct,
        p.pred_date
 FROM last l LEFT JOIN p USING (ticker)
 """
+
+PERIOD_SUMMARY_SQL = f"""
+WITH clean AS ({cleaning.CLEAN_BARS_SQL}), rsi AS ({indicators.RSI_SQL}),
+lagged AS ({MACRO_ASOF_JOIN_SQL}),
+s AS (SELECT c.ticker, c.date, c.close, r.rsi_14, a.VIX_lag1
+      FROM clean c JOIN rsi r USING (ticker, date) JOIN lagged a USING (ticker, date)
+      WHERE c.date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'),
+r AS (SELECT *, ln(close / lag(close) OVER (PARTITION BY ticker ORDER BY date)) AS lr FROM s)
+SELECT ticker, arg_max(close, date) AS last_close,
+       (arg_max(close, date) / arg_min(close, date) - 1) * 100 AS change_pct,
+       stddev_samp(lr) * sqrt(252.0) * 100 AS ann_vol_pct,
+       arg_max(rsi_14, date) AS last_rsi, arg_max(VIX_lag1, date) AS last_vix
+FROM r GROUP BY ticker
+"""
