@@ -359,3 +359,12 @@ SELECT ticker, arg_max(close, date) AS last_close,
        arg_max(rsi_14, date) AS last_rsi, arg_max(VIX_lag1, date) AS last_vix
 FROM r GROUP BY ticker
 """
+
+TICKER_UNIVERSE_SQL = f"""
+WITH have AS (SELECT DISTINCT ticker FROM ({cleaning.CLEAN_BARS_SQL})),
+req AS (SELECT DISTINCT upper(trim(ticker)) AS ticker FROM watchlists WHERE kind = 'report')
+SELECT coalesce(h.ticker, r.ticker) AS ticker, h.ticker IS NOT NULL AS has_bars,
+       r.ticker IS NOT NULL AS requested
+FROM have h FULL OUTER JOIN req r ON h.ticker = r.ticker
+ORDER BY ticker
+"""
