@@ -25,15 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketspark.llm.textblocks import ASCII_LOWER, concat_lists, runs, text_blocks
+from marketspark.llm.textblocks import ASCII_LOWER, concat_lists, ranges, runs, substring_hashes, text_blocks
 
 WINDOW = 10
 ITEM_BLOCK_BYTES = 32 << 20
 
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[48:58] = _WORD_BYTE[97:123] = _WORD_BYTE[128:] = True
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _PAIR_BITS = 24
 _FOUND = "n_words long, passage_start array<int>, passage_end array<int>, item_ids array<string>"
 
@@ -111,7 +110,7 @@ class ItemWindows:
                 suffixes = suffixes[order]
                 low, high = np.searchsorted(suffixes, keys, "left"), np.searchsorted(suffixes, keys, "right")
                 window = np.repeat(np.arange(len(keys)), high - low)
-                places = starts[order[_ranges(low, high - low)]]
+                places = starts[order[ranges(low, high - low)]]
                 np.add.at(covered, places, 1)
                 np.add.at(covered, places + length, -1)
                 row = np.searchsorted(first, places, "right") - 1
@@ -119,7 +118,7 @@ class ItemWindows:
                 row, window = seen // len(keys), seen % len(keys)
                 count = owner_at[window + 1] - owner_at[window]
                 rows.append(np.repeat(row, count))
-                items.append(owners[_ranges(owner_at[window], count)])
+                items.append(owners[ranges(owner_at[window], count)])
         both = np.unique(np.concatenate(rows) * max(len(self.items), 1) + np.concatenate(items))
         return np.cumsum(covered)[:-1] > 0, both // max(len(self.items), 1), both % max(len(self.items), 1)
 
@@ -128,30 +127,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     """64-bit hashes of a block's words, and the number of the first word of each row."""
     data = ASCII_LOWER[data]
     starts, ends = runs(_WORD_BYTE[data], bounds)
-    powers = _powers(_BASE, len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1], out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
-    hashes ^= hashes >> np.uint64(32)
-    return hashes, np.searchsorted(starts, bounds)
-
-
-_known_powers: dict[int, np.ndarray] = {}
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    known = _known_powers.get(int(base))
-    if known is None or len(known) < n:
-        known = np.full(max(n, 1 << 16), base, np.uint64)
-        known[0] = 1
-        known = _known_powers[int(base)] = np.multiply.accumulate(known)
-    return known[:n]
+    return substring_hashes(data, starts, ends), np.searchsorted(starts, bounds)
 
 
 def _pair(numbers: np.ndarray) -> np.ndarray:
     """A hashed table slot for each word and its right neighbour; the last word has none."""
     pair = numbers[:-1].astype(np.uint64) << np.uint64(32) | numbers[1:].astype(np.uint64)
-    return (pair * _BASE >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+    return (pair * _MIX >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
 
 
 def _keys(numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -160,12 +142,6 @@ def _keys(numbers: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     return np.ascontiguousarray(wide).view(f"S{4 * length}").ravel()
 
 
-def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """start[i], start[i] + 1, ... (count[i] numbers) for each i, joined."""
-    before = np.cumsum(count) - count
-    return np.repeat(start - before, count) + np.arange(count.sum())
-
-
 def _indexes(benchmark: DataFrame, item_id: str, item_text: str, window: int, block_bytes: int) -> list:
     """Broadcast window indexes, each built from at most about ``block_bytes`` of item text."""
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null")

@@ -1,4 +1,4 @@
-"""Corpus preparation as queries over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""Corpus preparation as queries over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
 
 Each function takes (spark, folder), applies one operator of this package to every whole
 text and returns its result as a table, with digests in place of long texts.
@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import byte_bpe, decontaminate, exact_dedup, simhash, toxicity
+from marketspark.llm import byte_bpe, chat, decontaminate, exact_dedup, language, pseudonyms, repeats, simhash, toxicity
 
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +75,29 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
     found = simhash.near_copies(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by linked pseudonyms under the key in PSEUDONYM_KEY."""
+    key = os.environ.get("PSEUDONYM_KEY") or spark.conf.get("spark.marketspark.pseudonymKey", "change-this-key")
+    return pseudonyms.pseudonymize(table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, marking those of the fold that the model never saw."""
+    docs = table(spark, folder, "documents")
+    held_out = fold(LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    found = language.label(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", F.size("span_lang").alias("n_spans"))
+
+
+def dialogue_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered from the perspective of each of its participants."""
+    return chat.perspectives(table(spark, folder, "conversations"))
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long passages that an earlier document has."""
+    found = repeats.drop_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -53,3 +53,33 @@ def concat_lists(parts: list[np.ndarray], counts: list[np.ndarray], kind: pa.Dat
     values = np.concatenate(parts) if parts else np.empty(0)
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
+
+
+def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """start[i], start[i] + 1, ... (count[i] numbers) for each i, joined."""
+    before = np.cumsum(count) - count
+    return np.repeat(start - before, count) + np.arange(count.sum())
+
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+_known_powers: dict[int, np.ndarray] = {}
+
+
+def substring_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of data[starts[i]:ends[i]]; they depend on the bytes only, not on the place."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts]
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _BASE
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def _powers(base: np.uint64, n: int) -> np.ndarray:
+    known = _known_powers.get(int(base))
+    if known is None or len(known) < n:
+        known = np.full(max(n, 1 << 16), base, np.uint64)
+        known[0] = 1
+        known = _known_powers[int(base)] = np.multiply.accumulate(known)
+    return known[:n]
