@@ -33,7 +33,7 @@ from marketspark.llm.textblocks import concat_lists, ranges, runs, substring_has
 MIN_LENGTH = 50
 GRAM = 20
 #: Bytes of surroundings that one transform covers, unless a single anchor has more.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 17
 
 _PIECE = 1 << 24
 
@@ -46,13 +46,13 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     rows = rows.withColumn("version", F.pmod(F.xxhash64("text"), F.lit(1 << 31)).cast("int"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = (rows.where("doc_id is not null").mapInArrow(_anchors(min_length, buckets), "bucket int, packed binary")
-               .repartition(buckets, "bucket").mapInArrow(_compare, "doc_id long, version int, covered array<int>, open array<int>"))
-    found = anchors.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("covered")).alias("covered"), F.flatten(F.collect_list("open")).alias("open"))
-    marked = rows.join(found, ["doc_id", "version"], "left").select("doc_id", "version", "text", "covered", "open")
-    partial = (marked.where("size(open) > 0").mapInArrow(_surroundings(min_length, buckets), "bucket int, packed binary")
+               .repartition(buckets, "bucket").mapInArrow(_compare, "doc_id long, version int, marks array<int>"))
+    # Both uses of ``marked`` take the same columns, so that Spark shuffles the texts once for both.
+    marked = rows.join(anchors.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("marks")).alias("marks")), ["doc_id", "version"], "left")
+    partial = (marked.select("doc_id", "version", "text", "marks").mapInArrow(_surroundings(min_length, buckets), "bucket int, packed binary")
                .repartition(buckets, "bucket").mapInArrow(_expand(min_length), _SPANS)
                .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")))
-    return (marked.join(partial, ["doc_id", "version"], "left").select("doc_id", "text", "covered", "starts", "ends")
+    return (marked.join(partial, ["doc_id", "version"], "left").select("doc_id", "text", "marks", "starts", "ends")
             .mapInArrow(_cut(min_length), "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary"))
 
 
@@ -99,7 +99,7 @@ def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
         key = key << np.uint64(8) | np.roll(text, -k).astype(np.uint64)
     known = 8
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         step = np.empty(n, bool)
         step[0], step[1:] = False, ordered[1:] != ordered[:-1]
@@ -159,6 +159,11 @@ def _gather(batches: Iterator[pa.RecordBatch], *kinds: str) -> list[np.ndarray]:
     return [np.concatenate(x) for x in zip(*parts)]
 
 
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of the rows' lists, and all values."""
+    return column.offsets.to_numpy(), column.values.to_numpy(zero_copy_only=False)
+
+
 def _anchors(min_length: int, buckets: int):
     reach = min_length - GRAM
 
@@ -187,7 +192,7 @@ def _anchors(min_length: int, buckets: int):
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the anchors that a smaller document has in the same surroundings, and those to look at closely."""
+    """Per document its marked anchors: place if a smaller document has the same surroundings, ~place to look closely."""
     found = _gather(batches, "u4", "u2", "u4", "u2", "i8", "i4", "i4")
     if not found or not len(found[0]):
         return
@@ -215,9 +220,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     use = use[np.lexsort((version[use], doc[use]))]
     doc, version, place, covered = doc[use], version[use], place[use], covered[use]
     new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1]))) if len(use) else use
-    group = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(use))))
-    lists = [concat_lists([place[x]], [np.bincount(group[x], minlength=len(new))], pa.int32()) for x in (covered, ~covered)]
-    yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(version[new]), *lists], ["doc_id", "version", "covered", "open"])
+    marks = concat_lists([np.where(covered, place, ~place)], [np.diff(np.append(new, len(use)))], pa.int32())
+    yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(version[new]), marks], ["doc_id", "version", "marks"])
 
 
 def _surroundings(min_length: int, buckets: int):
@@ -225,13 +229,15 @@ def _surroundings(min_length: int, buckets: int):
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, versions = batch.column("doc_id").to_numpy(), batch.column("version").to_numpy()
-            wanted = batch.column("open")
-            sizes, flat = np.asarray(wanted.value_lengths()), np.asarray(wanted.flatten())
-            edge = np.concatenate([[0], np.cumsum(sizes)])
+            ids, versions = batch.column("doc_id").fill_null(0).to_numpy(), batch.column("version").to_numpy()
+            edge, marks = _lists(batch.column("marks"))
             for first, data, bounds in text_blocks(batch.column("text")):
-                rows = np.repeat(np.arange(len(bounds) - 1), sizes[first:first + len(bounds) - 1])
-                place = flat[edge[first]:edge[first + len(bounds) - 1]] + bounds[rows]
+                rows = np.repeat(np.arange(len(bounds) - 1), np.diff(edge[first:first + len(bounds)]))
+                place = marks[edge[first]:edge[first + len(bounds) - 1]]
+                rows, place = rows[place < 0], ~place[place < 0]
+                if not len(place):
+                    continue
+                place = place + bounds[rows]
                 left, right = np.maximum(place - reach, bounds[rows]), np.minimum(place + min_length, bounds[rows + 1])
                 gram = substring_hashes(data, place, place + GRAM)
                 bucket = (gram % np.uint64(buckets)).astype(np.int64)
@@ -308,11 +314,12 @@ def _cut(min_length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.binary())
-            lists = [(x.offsets.to_numpy(), x.values.to_numpy(zero_copy_only=False)) for x in map(batch.column, ("covered", "starts", "ends"))]
+            lists = [_lists(batch.column(x)) for x in ("marks", "starts", "ends")]
             sizes, kept, spans, counts = [], [], [], []
             for row, text in enumerate(texts):
                 data = np.frombuffer(text.as_py(), np.uint8)
                 place, low, high = (values[at[row]:at[row + 1]] for at, values in lists)
+                place = place[place >= 0]
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, np.concatenate([np.maximum(place - reach, 0), low]), 1)
                 np.add.at(change, np.concatenate([np.minimum(place + min_length, len(data)), high]), -1)
