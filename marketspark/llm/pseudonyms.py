@@ -43,7 +43,8 @@ _DETECT = re.compile(r"""
   | (?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d))
   | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]))
 """, re.VERBOSE | re.ASCII)
-_MAY_HOLD = re.compile(r"[0-9@=:]")
+_MAY_HOLD = re.compile(r"[0-9@=:]|AKIA")
+_HEX = re.compile(r"[0-9a-f]+")
 
 
 def pseudonymize(docs: DataFrame, key: str, *, text: str = "text", replaced: str = "n_replaced") -> DataFrame:
@@ -108,10 +109,11 @@ class Pseudonyms:
         return int.from_bytes(hmac.digest(self.key, f"{kind}|{size}|{k}|{half}".encode(), "sha256"))
 
     def characters(self, value: str, kind: str) -> str:
-        """Digits, small and capital letters permuted together, each place within its own class."""
+        """Digits, small and capital letters permuted together, each place within its own class; hexadecimal stays so."""
+        alphabets = ("0123456789abcdef",) if _HEX.fullmatch(value.strip("\"'")) else (string.digits, string.ascii_lowercase, string.ascii_uppercase)
         number, size, classes = 0, 1, []
         for c in value:
-            own = next((x for x in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in x), None)
+            own = next((x for x in alphabets if c in x), None)
             classes.append(own)
             if own:
                 number, size = number * len(own) + own.index(c), size * len(own)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import byte_bpe, chat, decontaminate, exact_dedup, language, pseudonyms, repeats, simhash, toxicity
+from marketspark.llm import byte_bpe, chat, decontaminate, exact_dedup, language, pseudonyms, repeats, simhash, toxicity, webpages
 
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
@@ -101,3 +101,8 @@ def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.drop_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, with its length in characters."""
+    return webpages.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
