@@ -37,21 +37,19 @@ SHARD_BYTES = 1 << 17
 
 _PIECE = 1 << 24
 
-_SPANS = "doc_id long, version int, starts array<int>, ends array<int>"
-
-
 def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_length: int = MIN_LENGTH) -> DataFrame:
     """doc_id, n_bytes, the removed spans (starts, ends, in bytes) and the bytes that stay (kept) of every document."""
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("version", F.pmod(F.xxhash64("text"), F.lit(1 << 31)).cast("int"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = (rows.where("doc_id is not null").mapInArrow(_anchors(min_length, buckets), "bucket int, packed binary")
-               .repartition(buckets, "bucket").mapInArrow(_compare, "doc_id long, version int, marks array<int>"))
+    marks = (rows.where("doc_id is not null").mapInArrow(_anchors(min_length, buckets), "bucket int, packed binary")
+             .repartition(buckets, "bucket").mapInArrow(_compare(buckets), "bucket int, packed binary")
+             .repartition(buckets, "bucket").mapInArrow(_collect("marks"), "doc_id long, version int, marks array<int>"))
     # Both uses of ``marked`` take the same columns, so that Spark shuffles the texts once for both.
-    marked = rows.join(anchors.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("marks")).alias("marks")), ["doc_id", "version"], "left")
+    marked = rows.join(marks, ["doc_id", "version"], "left")
     partial = (marked.select("doc_id", "version", "text", "marks").mapInArrow(_surroundings(min_length, buckets), "bucket int, packed binary")
-               .repartition(buckets, "bucket").mapInArrow(_expand(min_length), _SPANS)
-               .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")))
+               .repartition(buckets, "bucket").mapInArrow(_expand(min_length, buckets), "bucket int, packed binary")
+               .repartition(buckets, "bucket").mapInArrow(_collect("starts", "ends"), "doc_id long, version int, starts array<int>, ends array<int>"))
     return (marked.join(partial, ["doc_id", "version"], "left").select("doc_id", "text", "marks", "starts", "ends")
             .mapInArrow(_cut(min_length), "doc_id long, n_bytes long, starts array<int>, ends array<int>, kept binary"))
 
@@ -191,21 +189,53 @@ def _anchors(min_length: int, buckets: int):
     return anchors
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its marked anchors: place if a smaller document has the same surroundings, ~place to look closely."""
-    found = _gather(batches, "u4", "u2", "u4", "u2", "i8", "i4", "i4")
-    if not found or not len(found[0]):
-        return
-    low, high, around, more, doc, version, place = found
+def _by_document(buckets: int, doc: np.ndarray, version: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """Values on their way back to their documents, in one packet for each bucket of documents."""
+    bucket = doc % buckets
+    order = np.lexsort((version, doc, bucket))
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    packed = [_pack(doc=doc[own], version=version[own], **{str(k): x[own].astype("i4") for k, x in enumerate(values)})
+              for own in (order[s:e] for s, e in zip(edges, edges[1:]))]
+    return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packed"])
+
+
+def _collect(*names: str):
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for each document with all values sent to it."""
+        found = _gather(batches, "i8", "i4", *["i4"] * len(names))
+        if not found or not len(found[0]):
+            return
+        order = np.lexsort((found[1], found[0]))
+        doc, version, *values = (x[order] for x in found)
+        new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1])))
+        count = [np.diff(np.append(new, len(doc)))]
+        yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(version[new]), *(concat_lists([x], count, pa.int32()) for x in values)],
+                                         ["doc_id", "version", *names])
+
+    return collect
+
+
+def _compare(buckets: int):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Marked anchors: the place if a smaller document has the same surroundings, ~place to look closely."""
+        found = _gather(batches, "u4", "u2", "u4", "u2", "i8", "i4", "i4")
+        if found:
+            doc, version, place, covered = _marked(*found)
+            yield _by_document(buckets, doc, version, np.where(covered, place, ~place))
+
+    return compare
+
+
+def _marked(low, high, around, more, doc, version, place) -> tuple[np.ndarray, ...]:
     gram = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
     around = around.astype(np.uint64) | more.astype(np.uint64) << np.uint64(32)
     order = np.argsort(gram, kind="stable")
     gram = gram[order]
-    alone = np.append(True, gram[1:] != gram[:-1])
-    alone &= np.append(alone[1:], True)
+    alone = np.append(True, gram[1:] != gram[:-1])[:len(gram)]
+    alone &= np.append(alone[1:], True)[:len(gram)]
     order = order[~alone]
     if not len(order):
-        return
+        return doc[:0], version[:0], place[:0], alone[:0]
     order = order[np.lexsort((doc[order], around[order], low[order], high[order]))]
     gram = low[order].astype(np.uint64) | high[order].astype(np.uint64) << np.uint64(32)
     around, doc, version, place = around[order], doc[order], version[order], place[order]
@@ -216,12 +246,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts = np.add.reduceat(new_text.astype(np.int64), np.flatnonzero(new_gram))
     open_ = ~covered & (texts[np.cumsum(new_gram) - 1] > 1)
 
-    use = np.flatnonzero(covered | open_)
-    use = use[np.lexsort((version[use], doc[use]))]
-    doc, version, place, covered = doc[use], version[use], place[use], covered[use]
-    new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (version[1:] != version[:-1]))) if len(use) else use
-    marks = concat_lists([np.where(covered, place, ~place)], [np.diff(np.append(new, len(use)))], pa.int32())
-    yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(version[new]), marks], ["doc_id", "version", "marks"])
+    use = covered | open_
+    return doc[use], version[use], place[use], covered[use]
 
 
 def _surroundings(min_length: int, buckets: int):
@@ -253,7 +279,7 @@ def _surroundings(min_length: int, buckets: int):
     return surroundings
 
 
-def _expand(min_length: int):
+def _expand(min_length: int, buckets: int):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spans of the texts around open anchors that a smaller document shares."""
         fields, texts = [], []
@@ -265,10 +291,12 @@ def _expand(min_length: int):
             return
         gram, doc, version, left, size = (np.concatenate(x) for x in zip(*fields))
         text = np.concatenate(texts)
+        if not len(gram):
+            return
         begin = np.cumsum(size, dtype=np.int64) - size
         order = np.argsort(gram, kind="stable")
         total, new = np.cumsum(size[order], dtype=np.int64), np.flatnonzero(np.diff(gram[order])) + 1
-        start = 0
+        start, found = 0, []
         while start < len(order):
             # Whole anchors, up to the size of a shard.
             room = np.searchsorted(total, (total[start - 1] if start else 0) + SHARD_BYTES, "right")
@@ -277,12 +305,13 @@ def _expand(min_length: int):
             end = len(order) if room >= len(order) else int(cut[-1] if len(cut) else after[0] if len(after) else len(order))
             own = order[start:end]
             start = end
-            yield from _shared_spans(text, begin[own], size[own].astype(np.int64), doc[own], version[own], left[own], min_length)
+            found.append(_shared_spans(text, begin[own], size[own].astype(np.int64), doc[own], version[own], left[own], min_length))
+        yield _by_document(buckets, *map(np.concatenate, zip(*found)))
 
     return expand
 
 
-def _shared_spans(text, begin, size, doc, version, left, min_length) -> Iterator[pa.RecordBatch]:
+def _shared_spans(text, begin, size, doc, version, left, min_length) -> tuple[np.ndarray, ...]:
     # The texts side by side; 255 never occurs in UTF-8 and ends each of them.
     joined = np.full(int(size.sum()) + len(size), 255, np.uint8)
     at = np.cumsum(size + 1) - size - 1
@@ -293,19 +322,13 @@ def _shared_spans(text, begin, size, doc, version, left, min_length) -> Iterator
     least = np.minimum.reduceat(doc[owner], group)[np.cumsum(~shares) - 1]
     inside = order - at[owner]
     hit = np.flatnonzero((inside + min_length <= size[owner]) & (least < doc[owner]))
-    if not len(hit):
-        return
     place = np.sort(order[hit])
     owner = np.searchsorted(at, place, "right") - 1
-    new = np.append(True, (owner[1:] != owner[:-1]) | (np.diff(place) > min_length))
-    last = np.append(new[1:], True)
-    starts, ends, owner = place[new] - at[owner[new]], place[last] - at[owner[last]] + min_length, owner[new]
-    order = np.lexsort((version[owner], doc[owner]))
-    starts, ends, owner = (starts + left[owner])[order], (ends + left[owner])[order], owner[order]
-    new = np.flatnonzero(np.append(True, (doc[owner][1:] != doc[owner][:-1]) | (version[owner][1:] != version[owner][:-1])))
-    count = [np.diff(np.append(new, len(owner)))]
-    yield pa.RecordBatch.from_arrays([pa.array(doc[owner[new]]), pa.array(version[owner[new]]), concat_lists([starts], count, pa.int32()),
-                                      concat_lists([ends], count, pa.int32())], ["doc_id", "version", "starts", "ends"])
+    new = np.append(True, (owner[1:] != owner[:-1]) | (np.diff(place) > min_length))[:len(place)]
+    last = np.append(new[1:], True)[:len(place)]
+    first, end = place[new] - at[owner[new]], place[last] - at[owner[last]] + min_length
+    owner = owner[new]
+    return doc[owner], version[owner], first + left[owner], end + left[owner]
 
 
 def _cut(min_length: int):
