@@ -32,7 +32,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packed token ids of each document, and whether they decode to exactly its text."""
-    coded = byte_bpe.decode(byte_bpe.encode(docs, queries.tokenizer_file()), queries.tokenizer_file())
+    coded = byte_bpe.encode(docs, queries.tokenizer_file(), decoded="decoded")
     return coded.select("doc_id", "lang", "source", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -33,21 +34,26 @@ PIECE = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 #: Characters after a piece that can still change it: the rest of an apostrophe ending.
 PIECE_LOOKAHEAD = 2
 CHUNK_CHARS = 1 << 18
-CACHED_PIECES = 1 << 18
+CACHED = 1 << 17
 
 
-def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with the packed token ids of each whole text in column ``ids``."""
+def encode(docs: DataFrame, tokenizer: str, *, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the packed token ids of each whole text in column ``ids``.
+
+    With ``decoded``, a column of that name gets the text that the ids decode to, in the same pass.
+    """
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value)
-        for batch in batches:
-            packed = pa.array((encoder.encode(x.as_py() or "") for x in batch.column(at)), pa.binary())
-            yield _with_column(batch, ids, packed)
+        encoder, decoder = Encoder(spec.value), Decoder(spec.value)
+        for part in _parts(batches):
+            packed = [encoder.encode(x.as_py() or "") for x in part.column(at)]
+            coded = _with_column(part, ids, pa.array(packed, pa.binary()))
+            yield _with_column(coded, decoded, pa.array(map(decoder.decode, packed), pa.string())) if decoded else coded
 
-    return docs.mapInArrow(run, _with_field(docs.schema, StructField(ids, BinaryType())))
+    schema = _with_field(docs.schema, StructField(ids, BinaryType()))
+    return docs.mapInArrow(run, _with_field(schema, StructField(decoded, StringType())) if decoded else schema)
 
 
 def decode(docs: DataFrame, tokenizer: str, *, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -57,9 +63,8 @@ def decode(docs: DataFrame, tokenizer: str, *, ids: str = "token_ids", text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(spec.value)
-        for batch in batches:
-            texts = pa.array(("".join(decoder.stream(x.as_py() or b"")) for x in batch.column(at)), pa.string())
-            yield _with_column(batch, text, texts)
+        for part in _parts(batches):
+            yield _with_column(part, text, pa.array([decoder.decode(x.as_py() or b"") for x in part.column(at)], pa.string()))
 
     return docs.mapInArrow(run, _with_field(docs.schema, StructField(text, StringType())))
 
@@ -98,7 +103,13 @@ class Encoder(dict):
         super().__init__()
         self.model = Merges(spec)
         self.ahead = self.model.lookahead()
-        self.step = max(map(len, self.model.ids), default=1)
+        ids = self.model.ids
+        self.step = max(map(len, ids), default=1)
+        self.length = {i: len(token) for token, i in ids.items()}
+        self.size = max(ids.values(), default=0) + 1
+        self.byte_ids = [ids.get(bytes([b]), 0) for b in range(256)]
+        self.ranks = {ids[a] * self.size + ids[b]: rank for (a, b), rank in self.model.merges.items()}
+        self.merged = [ids[a + b] for a, b in self.model.merges]
         self.piece = regex.compile(PIECE)
         self.special = regex.compile("|".join(map(regex.escape, sorted(self.model.special, key=len, reverse=True))) or r"(?!)")
 
@@ -132,42 +143,40 @@ class Encoder(dict):
 
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode()
-        packed = b"".join(self.model.ids[t].to_bytes(4, "little") for t in self.tokens(raw))
-        if len(self) >= CACHED_PIECES:
+        ids = list(self.tokens(raw)) if len(raw) > self.ahead else self._merge(raw)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self) >= CACHED:
             self.clear()
         if len(raw) <= self.ahead:
             self[piece] = packed
         return packed
 
-    def tokens(self, raw: bytes) -> Iterator[bytes]:
+    def tokens(self, raw: bytes) -> Iterator[int]:
         """Tokens of one piece; a long piece is read in windows whose last ``ahead`` bytes stay open."""
         start, window = 0, 2 * (self.ahead + self.step)
         while len(raw) - start > window:
             final = start + window - self.ahead
             for token in self._merge(raw[start:start + window]):
-                if start + len(token) > final:
+                if start + self.length[token] > final:
                     break
                 yield token
-                start += len(token)
+                start += self.length[token]
         yield from self._merge(raw[start:])
 
-    def _merge(self, raw: bytes) -> list[bytes]:
-        ranks, never = self.model.merges, len(self.model.merges)
-        tokens = [raw[i:i + 1] for i in range(len(raw))]
-        while len(tokens) > 1:
-            best = min(zip(tokens, tokens[1:]), key=lambda pair: ranks.get(pair, never))
-            if best not in ranks:
-                break
-            merged, i = [], 0
-            while i < len(tokens):
-                if i + 1 < len(tokens) and (tokens[i], tokens[i + 1]) == best:
-                    merged.append(tokens[i] + tokens[i + 1])
-                    i += 2
-                else:
-                    merged.append(tokens[i])
-                    i += 1
-            tokens = merged
-        return tokens
+    def _merge(self, raw: bytes) -> list[int]:
+        """Merge the pair of the lowest rank, leftmost first, until none is left."""
+        rank, never, size, merged = self.ranks.get, len(self.merged), self.size, self.merged
+        ids = [self.byte_ids[b] for b in raw]
+        ranks = [rank(a * size + b, never) for a, b in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            ids[i] = merged[best]
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank(ids[i - 1] * size + ids[i], never)
+            if i < len(ranks):
+                ranks[i] = rank(ids[i] * size + ids[i + 1], never)
+        return ids
 
 
 class Decoder:
@@ -178,6 +187,9 @@ class Decoder:
         by_id = {i: t for t, i in model.ids.items()} | {i: t.encode() for t, i in model.special.items()}
         self.bytes_of = [by_id.get(i, b"") for i in range(max(by_id, default=-1) + 1)]
 
+    def decode(self, packed: bytes) -> str:
+        return "".join(self.stream(packed))
+
     def stream(self, packed: bytes, step: int = CHUNK_CHARS) -> Iterator[str]:
         state = codecs.getincrementaldecoder("utf-8")("replace")
         ids = np.frombuffer(packed, "<u4")
@@ -186,6 +198,13 @@ class Decoder:
         yield state.decode(b"", final=True)
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Batches of fewer rows, so that few texts and their ids are held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _with_field(schema: StructType, field: StructField) -> StructType:
     return StructType([*(f for f in schema.fields if f.name != field.name), field])
 

@@ -34,14 +34,9 @@ def tokenizer_file() -> str:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with checksums of its ids and of the text they decode to."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return token_digests(byte_bpe.encode(docs, tokenizer_file()))
-
-
-def token_digests(encoded: DataFrame) -> DataFrame:
-    """Counts and checksums of packed ids (column token_ids) and of their decoded text."""
-    decoded = byte_bpe.decode(encoded.select("doc_id", "token_ids"), tokenizer_file())
-    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.encode(docs, tokenizer_file(), decoded="decoded")
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:

@@ -1,6 +1,6 @@
 """Arrow text columns as flat byte arrays, for vectorised work on whole texts.
 
-A block joins the UTF-8 bytes of consecutive rows. Blocks hold a few megabytes
+A block joins the UTF-8 bytes of consecutive rows. Blocks hold half a megabyte
 (or one longer text), so that temporary arrays stay small whatever the size of
 an Arrow batch. A null text counts as empty.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
