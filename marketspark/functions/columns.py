@@ -79,8 +79,9 @@ def spread_groups(df, *keys: str):
 
     Grouped Python fits are small in bytes but heavy in CPU, so size-based
     partition coalescing would pack many groups into one task. An explicit
-    partition count (twice the cluster's default parallelism) keeps the
-    groups spread; the grouping that follows reuses this partitioning.
+    partition count (the session's shuffle partitions, or twice the default
+    parallelism if that is more) keeps the groups spread; the grouping that follows reuses this partitioning.
     """
-    n = max(2 * df.sparkSession.sparkContext.defaultParallelism, 1)
+    spark = df.sparkSession
+    n = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)

@@ -201,7 +201,10 @@ def var_ma(A: list[np.ndarray], k: int, steps: int) -> np.ndarray:
 
 def var_fevd(phi: np.ndarray, sigma: np.ndarray, horizons: int) -> np.ndarray:
     """Shares[H-1, i, j] of series i's H-step error variance due to shock j."""
-    P = np.linalg.cholesky(sigma)
+    try:
+        P = np.linalg.cholesky(sigma)
+    except np.linalg.LinAlgError:  # series that move exactly together have no shares of their own
+        return np.full((horizons, len(sigma), len(sigma)), np.nan)
     theta = phi[:horizons] @ P
     cum = np.cumsum(theta ** 2, axis=0)
     return cum / cum.sum(axis=2, keepdims=True)

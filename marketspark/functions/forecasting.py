@@ -150,6 +150,15 @@ def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([x[start - i:len(x) - i] for i in range(1, lags + 1)])
 
 
+def invertible(theta: np.ndarray, limit: float = 0.999) -> np.ndarray:
+    """The moving average with the same autocorrelations whose roots all lie inside the unit circle."""
+    roots = np.roots(np.r_[1.0, theta]).astype(complex)
+    size = np.abs(roots)
+    roots = np.where(size > 1, roots / np.maximum(size, 1) ** 2, roots)
+    roots *= np.minimum(1, limit / np.maximum(np.abs(roots), 1e-300))
+    return np.r_[np.real(np.poly(roots))[1:], np.zeros(len(theta) - len(roots))]
+
+
 def arma_fit(w: np.ndarray, p: int, q: int) -> dict | None:
     """Hannan-Rissanen estimates of a zero-mean ARMA(p, q) and its Gaussian AIC.
 
@@ -181,8 +190,8 @@ def arma_fit(w: np.ndarray, p: int, q: int) -> dict | None:
             return None
         b, *_ = np.linalg.lstsq(X, w[start:], rcond=None)
         phi, theta = b[:p], b[p:]
-        if q and np.any(np.abs(np.roots(np.r_[1.0, theta])) >= 1.0):
-            return None
+        if q:
+            theta = invertible(theta)
     e = arma_residuals(w, phi, theta)
     s2 = float(e @ e) / n
     if not np.isfinite(s2) or s2 <= 0:

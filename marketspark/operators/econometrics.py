@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions import econometrics as ec
 from marketspark.functions.columns import spread_groups
+from marketspark.sources.store import cut_lineage
 
 MIN_SERIES = 50
 GRANGER_LAGS = 5
@@ -68,9 +69,10 @@ def stationarity_compare(bars_with_returns: DataFrame, key: str = "ticker") -> D
         ).alias("s")).select(key, "date", "s.series", "s.v")
     tests = unit_root_tests(long, [key, "series"], "v")
     verdicts = tests.select(key, "series", "adf_p", "kpss_p", verdict_col().alias("verdict"))
-    count = F.count(F.lit(1)).over(Window.partitionBy("series", "verdict"))
-    return verdicts.select(key, "series", "adf_p", "kpss_p", "verdict",
-                           count.alias("verdict_count"))
+    verdicts = cut_lineage(verdicts)  # the tests run once, not again for the counts
+    counts = verdicts.groupBy("series", "verdict").agg(F.count(F.lit(1)).alias("verdict_count"))
+    return (verdicts.join(F.broadcast(counts), ["series", "verdict"])  # a count per series kind and verdict
+            .select(key, "series", "adf_p", "kpss_p", "verdict", "verdict_count"))
 
 
 def granger_causality(aligned: DataFrame, max_lag: int = GRANGER_LAGS) -> DataFrame:

@@ -140,15 +140,12 @@ def best_model(comparison: DataFrame) -> DataFrame:
             .select("ticker", "model", "sharpe", "ic"))
 
 
-def model_head_to_head(comparison: DataFrame, baseline: str = "baseline",
-                       challenger: str = "tuned") -> DataFrame:
+def model_head_to_head(comparison: DataFrame, baseline: str = "baseline") -> DataFrame:
+    """Mean Sharpe per model, and the model with the largest; the baseline wins ties."""
     per = comparison.groupBy("model").agg(F.avg("sharpe").alias("mean_sharpe"))
     # one row per model, so a window over the whole table is small
-    everything = Window.partitionBy()
-    b = F.max(F.when(F.col("model") == baseline, F.col("mean_sharpe"))).over(everything)
-    c = F.max(F.when(F.col("model") == challenger, F.col("mean_sharpe"))).over(everything)
-    winner = F.when(F.coalesce(c > b, F.lit(False)), F.lit(challenger)).otherwise(F.lit(baseline))
-    return per.select("model", "mean_sharpe", winner.alias("winner"))
+    rank = F.struct("mean_sharpe", F.col("model") == baseline, "model")
+    return per.withColumn("winner", F.max_by("model", rank).over(Window.partitionBy()))
 
 
 def signal_screen(comparison: DataFrame, ic_min: float = 0.05) -> DataFrame:

@@ -131,12 +131,12 @@ def macro_snapshot(long: DataFrame, vix: str = "VIX") -> DataFrame:
     """Latest non-missing value per indicator (2 decimals, half-even) and fear label."""
     last = (long.where(F.col("value").isNotNull()).groupBy("indicator")
             .agg(F.max_by(F.struct("date", "value"), "date").alias("s"))
-            .select("indicator", F.col("s.date").alias("date"), F.col("s.value").alias("raw")))
+            .select("indicator", F.col("s.date").alias("date"), F.bround("s.value", 2).alias("value")))
     # one row per indicator, so a window over the whole table is small
-    v = F.max(F.when(F.col("indicator") == vix, F.col("raw"))).over(Window.partitionBy())
+    v = F.max(F.when(F.col("indicator") == vix, F.col("value"))).over(Window.partitionBy())
     fear = (F.when(v > 25, "high fear").when(v < 15, "low fear")
             .when(v.isNotNull(), "neutral"))
-    return last.select("indicator", "date", F.bround("raw", 2).alias("value"), fear.alias("fear"))
+    return last.select("indicator", "date", "value", fear.alias("fear"))
 
 
 # Reference SQL (DuckDB) over macro_observations and macro_series.
@@ -206,7 +206,7 @@ MACRO_SNAPSHOT_SQL = f"""
 WITH last AS (
   SELECT indicator, max(date) AS date, arg_max(value, date) AS raw
   FROM ({MACRO_LANDING_SQL}) WHERE value IS NOT NULL GROUP BY indicator
-), v AS (SELECT max(raw) FILTER (WHERE indicator = 'VIX') AS vix FROM last)
+), v AS (SELECT max(round_even(raw, 2)) FILTER (WHERE indicator = 'VIX') AS vix FROM last)
 SELECT indicator, date, round_even(raw, 2) AS value,
   CASE WHEN vix > 25 THEN 'high fear' WHEN vix < 15 THEN 'low fear'
        WHEN vix IS NOT NULL THEN 'neutral' END AS fear

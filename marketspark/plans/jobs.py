@@ -72,8 +72,8 @@ def incremental_bar_ingest(spark: SparkSession, folder: str, out_dir: str | None
                            first_load_before: str = FIRST_LOAD_CUTOFF) -> DataFrame:
     """Append to the stored bar table only (ticker, date) keys not yet stored.
 
-    The stored table starts as the clean bars of the first load (rows received
-    before ``first_load_before``). Each run cleans all landed rows, keeps the
+    A store that does not exist yet starts as the clean bars of the first load
+    (rows received before ``first_load_before``). Each run cleans all landed rows, keeps the
     listed tickers (semi join to the universe) and appends the bars whose key
     is absent from the store (anti join), so a rerun or a restart after a
     stop appends nothing twice and stored rows are never rewritten.
@@ -88,12 +88,12 @@ def incremental_bar_ingest(spark: SparkSession, folder: str, out_dir: str | None
     def candidates(rows: DataFrame) -> DataFrame:
         return cleaning.clean_bars(rows).join(universe, "ticker", "left_semi").select(*cols)
 
-    first = candidates(raw.where(F.col("received_at") < F.lit(first_load_before).cast("timestamp")))
-    store.write_stage(first.withColumn("loaded", F.lit("initial")), target)
-    for _ in range(2):  # the second pass must append nothing
-        stored = spark.read.parquet(target).select("ticker", "date")
-        new = candidates(raw).join(stored, ["ticker", "date"], "left_anti")
-        new.withColumn("loaded", F.lit("appended")).write.mode("append").parquet(target)
+    if not store.is_written(spark, target):
+        first = candidates(raw.where(F.col("received_at") < F.lit(first_load_before).cast("timestamp")))
+        store.write_stage(first.withColumn("loaded", F.lit("initial")), target)
+    stored = spark.read.parquet(target).select("ticker", "date")
+    new = candidates(raw).join(stored, ["ticker", "date"], "left_anti")
+    new.withColumn("loaded", F.lit("appended")).write.mode("append").parquet(target)
     return spark.read.parquet(target).select(*cols, "loaded")
 
 
@@ -144,7 +144,7 @@ def anomaly_job(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 def write_predictions(preds: DataFrame, path: str) -> None:
     """Replace only the (model, ticker) partitions present in ``preds``."""
-    (preds.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (preds.repartition("model", "ticker").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("model", "ticker").parquet(path))
 
 
@@ -235,9 +235,8 @@ def insight_digest_job(spark: SparkSession, folder: str, out_dir: str | None = N
     features = panel.build_feature_matrix(clean, long)
     current = panel.current_predictions(spark, folder)
     comparison = evaluation.model_comparison(current)
-    d = F.lit(as_of).cast("date")
     flags = anomaly.zscore_anomalies(indicators.with_log_return(clean))
-    recent = flags.where(F.col("is_anomaly") & F.col("date").between(F.date_sub(d, days), d))
+    recent = anomaly.recent_anomalies(flags, as_of, days)
     digest = signals.insight_digest(
         tables.watchlists(spark, folder), clean, macro.macro_snapshot(long),
         signals.current_signals(features, current), evaluation.performance_grades(comparison),

@@ -34,6 +34,15 @@ def returns(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.with_log_return(clean_bars(spark, folder))
 
 
+def listed_returns(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Log returns of the tickers on watch lists of one kind; other bars are dropped before the cleaning."""
+    listed = (tables.watchlists(spark, folder).where(F.col("kind") == kind)
+              .select(cleaning.normalize_ticker(F.col("ticker")).alias("listed")).distinct())
+    bars = tables.price_bars(spark, folder)
+    bars = bars.join(listed, cleaning.normalize_ticker(bars["ticker"]) == F.col("listed"), "left_semi")
+    return indicators.with_log_return(cleaning.clean_bars(bars))
+
+
 def macro_long(spark: SparkSession, folder: str) -> DataFrame:
     return macro.land_macro(tables.macro_observations(spark, folder),
                             tables.macro_series(spark, folder))

@@ -9,10 +9,11 @@ defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketspark.operators import anomaly, cleaning, describe, evaluation, indicators, macro, signals
 from marketspark.plans import panel
-from marketspark.sources import tables
+from marketspark.sources import store, tables
 
 BENCHMARK = "QZXV"
 
@@ -46,8 +47,12 @@ def scan_panel(spark: SparkSession, folder: str) -> DataFrame:
         .select("ticker", "date", "open", "high", "low", "close", "volume").orderBy("ticker", "date")
 
 
-def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.coverage_report(panel.newest_bars(spark, folder))
+def data_quality_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Coverage of the raw bars per ticker; the coverage table and the dataset summary are written."""
+    base = store.job_dir(spark, "data_quality", out_dir)
+    store.write_stage(cleaning.coverage_report(panel.newest_bars(spark, folder)), f"{base}/coverage")
+    store.write_stage(dataset_summary(spark, folder), f"{base}/summary")
+    return spark.read.parquet(f"{base}/coverage")
 
 
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,9 +178,8 @@ def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def returns_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    clean = panel.clean_bars(spark, folder)
-    return describe.returns_matrix(tables.watchlists(spark, folder),
-                                   indicators.with_log_return(clean), clean)
+    listed = panel.listed_returns(spark, folder, "basket")
+    return describe.returns_matrix(tables.watchlists(spark, folder), listed, listed)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +196,7 @@ def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return describe.align_pairs(tables.watchlists(spark, folder), panel.returns(spark, folder),
+    return describe.align_pairs(tables.watchlists(spark, folder), panel.listed_returns(spark, folder, "causality"),
                                 panel.macro_long(spark, folder))
 
 
@@ -229,7 +233,8 @@ def current_signals(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_snapshot(spark: SparkSession, folder: str, ticker: str = BENCHMARK,
                      start: str = "2022-01-01", end: str = "2022-12-31") -> DataFrame:
-    return signals.feature_snapshot(panel.feature_matrix(spark, folder), ticker, start, end)
+    own = panel.clean_bars(spark, folder).where(F.col("ticker") == ticker.strip().upper())
+    return signals.feature_snapshot(panel.build_feature_matrix(own, panel.macro_long(spark, folder)), ticker, start, end)
 
 
 # --- evaluation of stored predictions -----------------------------------------

@@ -13,20 +13,14 @@ def landed_bar_files(spark: SparkSession, folder: str) -> str:
     path = tables.table_path(folder, "price_bars")
     if store.is_directory(spark, path):
         return path
-    return f"{folder.rstrip('/')}/price_bars*.parquet"
+    return f"{folder.rstrip('/')}/price_bars.parque[t]"  # a file stream takes a pattern, not a file
 
 
 def bar_stream_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the landed bar files into the latest valid bar per ticker and day.
-
-    The stream is run to completion and then started again on the same
-    checkpoint, as after a stop: the second run finds nothing new and changes
-    nothing.
-    """
+    """Stream the landed bar files into the latest valid bar per ticker and day."""
     base = store.job_dir(spark, "bar_stream", out_dir)
     source = landed_bar_files(spark, folder)
-    for _ in range(2):
-        bars.run_bar_stream(spark, source, base)
+    bars.run_bar_stream(spark, source, base)
     return bars.current_bars(spark, f"{base}/bar_log").select(*bars.BAR_COLUMNS)
 
 
@@ -35,6 +29,5 @@ def streaming_zscore_alerts(spark: SparkSession, folder: str,
     """Stream the landed bar files and keep 3-sigma return alerts current per ticker."""
     base = store.job_dir(spark, "zscore_alerts", out_dir)
     source = landed_bar_files(spark, folder)
-    for _ in range(2):
-        bars.run_bar_stream(spark, source, base, alerts=True)
+    bars.run_bar_stream(spark, source, base, alerts=True)
     return bars.current_alerts(spark, f"{base}/bar_log", f"{base}/alerts")

@@ -43,7 +43,7 @@ def stationarity_compare(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _aligned(spark: SparkSession, folder: str, keep_short: bool = False) -> DataFrame:
-    return describe.align_pairs(tables.watchlists(spark, folder), panel.returns(spark, folder),
+    return describe.align_pairs(tables.watchlists(spark, folder), panel.listed_returns(spark, folder, "causality"),
                                 panel.macro_long(spark, folder), keep_short=keep_short)
 
 
@@ -70,10 +70,8 @@ def causality_job(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def _matrix(spark: SparkSession, folder: str) -> DataFrame:
-    clean = panel.clean_bars(spark, folder)
-    from marketspark.operators import indicators
-    return describe.returns_matrix(tables.watchlists(spark, folder),
-                                   indicators.with_log_return(clean), clean)
+    listed = panel.listed_returns(spark, folder, "basket")
+    return describe.returns_matrix(tables.watchlists(spark, folder), listed, listed)
 
 
 def var_lag_order(spark: SparkSession, folder: str) -> DataFrame:

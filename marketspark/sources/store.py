@@ -45,6 +45,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write has left a table at ``path``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark))
+
+
 def read_stage(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a stage table; with a schema, an absent table reads as empty."""
     if schema is not None:

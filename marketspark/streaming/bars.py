@@ -26,9 +26,12 @@ from pyspark.sql import functions as F
 from marketspark.functions.columns import local_date, nan_to_null
 from marketspark.operators import anomaly, indicators
 from marketspark.operators.cleaning import normalize_ticker
-from marketspark.sources import tables
+from marketspark.sources import store, tables
 
 BAR_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "delivery_id"]
+BAR_LOG = ("ticker string, date date, open double, high double, low double, close double, volume bigint, "
+           "delivery_id bigint, batch_id bigint")
+ALERT_LOG = "ticker string, date date, log_return double, zscore double, batch_id bigint"
 
 
 def newest_valid_bars(stream: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def newest_valid_bars(stream: DataFrame) -> DataFrame:
 
 def current_bars(spark: SparkSession, log_path: str) -> DataFrame:
     """The bar table: per key, the row of the latest batch that wrote it."""
-    log = spark.read.parquet(log_path)
+    log = store.read_stage(spark, log_path, BAR_LOG)
     latest = F.max_by(F.struct(*[c for c in BAR_COLUMNS if c not in ("ticker", "date")]),
                       "batch_id")
     return log.groupBy("ticker", "date").agg(latest.alias("b")).select("ticker", "date", "b.*")
@@ -55,9 +58,9 @@ def current_bars(spark: SparkSession, log_path: str) -> DataFrame:
 
 def current_alerts(spark: SparkSession, log_path: str, alert_path: str) -> DataFrame:
     """Alerts of each ticker's latest touching batch."""
-    last = (spark.read.parquet(log_path).groupBy("ticker")
+    last = (store.read_stage(spark, log_path, BAR_LOG).groupBy("ticker")
             .agg(F.max("batch_id").alias("batch_id")))
-    return (spark.read.parquet(alert_path).join(last, ["ticker", "batch_id"])
+    return (store.read_stage(spark, alert_path, ALERT_LOG).join(last, ["ticker", "batch_id"])
             .select("ticker", "date", "log_return", "zscore"))
 
 
