@@ -1,4 +1,4 @@
-"""NumPy kernels for volatility, ARIMA, seasonal decomposition and trend forecasts.
+"""NumPy kernels for volatility, seasonal decomposition and trend forecasts.
 
 One call handles one series. The Spark operators in
 :mod:`marketspark.operators.forecasting` run them per ticker, per
@@ -122,119 +122,6 @@ def garch_fit(r: np.ndarray) -> dict:
             "cond_vol": np.sqrt(s2)}
 
 
-# --- ARIMA(p, d, q) ----------------------------------------------------------------
-
-
-def arma_residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """e[t] = w[t] - sum phi_i w[t-i] - sum theta_j e[t-j], pre-sample values 0."""
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    ar = w.copy()
-    for i in range(1, p + 1):
-        ar[i:] -= phi[i - 1] * w[:-i]
-    if q == 0:
-        return ar
-    th = [float(t) for t in theta]
-    ev = [0.0] * len(w)
-    arv = ar.tolist()
-    for t in range(len(w)):
-        s = arv[t]
-        for j in range(1, min(q, t) + 1):
-            s -= th[j - 1] * ev[t - j]
-        ev[t] = s
-    e[:] = ev
-    return e
-
-
-def _lagged(x: np.ndarray, lags: int, start: int) -> np.ndarray:
-    return np.column_stack([x[start - i:len(x) - i] for i in range(1, lags + 1)])
-
-
-def invertible(theta: np.ndarray, limit: float = 0.999) -> np.ndarray:
-    """The moving average with the same autocorrelations whose roots all lie inside the unit circle."""
-    roots = np.roots(np.r_[1.0, theta]).astype(complex)
-    size = np.abs(roots)
-    roots = np.where(size > 1, roots / np.maximum(size, 1) ** 2, roots)
-    roots *= np.minimum(1, limit / np.maximum(np.abs(roots), 1e-300))
-    return np.r_[np.real(np.poly(roots))[1:], np.zeros(len(theta) - len(roots))]
-
-
-def arma_fit(w: np.ndarray, p: int, q: int) -> dict | None:
-    """Hannan-Rissanen estimates of a zero-mean ARMA(p, q) and its Gaussian AIC.
-
-    A long autoregression estimates the innovations; the ARMA coefficients
-    are then one least-squares fit on lagged values and lagged innovations.
-    The likelihood is the conditional one over the residual recursion.
-    """
-    w = np.asarray(w, dtype="float64")
-    n = len(w)
-    phi, theta = np.zeros(p), np.zeros(q)
-    if p or q:
-        if q:
-            m = min(max(p, q) + 10, n // 4)
-            X = _lagged(w, m, m)
-            a, *_ = np.linalg.lstsq(X, w[m:], rcond=None)
-            innov = np.zeros(n)
-            innov[m:] = w[m:] - X @ a
-            start = m + max(p, q)
-        else:
-            innov = None
-            start = p
-        cols = []
-        if p:
-            cols.append(_lagged(w, p, start))
-        if q:
-            cols.append(_lagged(innov, q, start))
-        X = np.hstack(cols)
-        if X.shape[0] <= X.shape[1]:
-            return None
-        b, *_ = np.linalg.lstsq(X, w[start:], rcond=None)
-        phi, theta = b[:p], b[p:]
-        if q:
-            theta = invertible(theta)
-    e = arma_residuals(w, phi, theta)
-    s2 = float(e @ e) / n
-    if not np.isfinite(s2) or s2 <= 0:
-        return None
-    loglik = -0.5 * n * (math.log(2 * math.pi * s2) + 1.0)
-    return {"phi": phi, "theta": theta, "sigma2": s2, "loglik": loglik,
-            "aic": 2 * (p + q + 1) - 2 * loglik, "resid": e}
-
-
-def arima_select(y: np.ndarray, max_p: int = 4, max_q: int = 4, d: int = 1):
-    """Lowest-AIC (p, q) over the grid; first in (p, q) order wins ties; fallback (1, 0)."""
-    w = np.diff(np.asarray(y, dtype="float64"), n=d)
-    best = None
-    for p in range(max_p + 1):
-        for q in range(max_q + 1):
-            fit = arma_fit(w, p, q)
-            if fit is not None and (best is None or fit["aic"] < best[2]):
-                best = (p, q, fit["aic"])
-    return best if best is not None else (1, 0, float("nan"))
-
-
-def arima_forecast(y: np.ndarray, p: int, q: int, steps: int, d: int = 1) -> np.ndarray | None:
-    """Fit ARIMA(p, d, q) on ``y`` and forecast ``steps`` values of ``y``."""
-    y = np.asarray(y, dtype="float64")
-    w = np.diff(y, n=d)
-    fit = arma_fit(w, p, q)
-    if fit is None:
-        return None
-    phi, theta, e = fit["phi"], fit["theta"], fit["resid"]
-    hist_w, hist_e = list(w), list(e)
-    out = []
-    for _ in range(steps):
-        v = sum(phi[i] * hist_w[-1 - i] for i in range(p))
-        v += sum(theta[j] * hist_e[-1 - j] for j in range(q))
-        hist_w.append(v)
-        hist_e.append(0.0)
-        out.append(v)
-    out = np.asarray(out)
-    for _ in range(d):  # integrate back to the level of y
-        out = y[-1] + np.cumsum(out)
-    return out
-
-
 # --- STL (Cleveland et al. 1990) ------------------------------------------------------
 
 

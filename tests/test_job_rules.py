@@ -5,7 +5,6 @@ import datetime as dt
 
 import numpy as np
 
-from marketspark.functions.forecasting import invertible
 from marketspark.operators import evaluation, forecasting, learning, signals
 from marketspark.plans import jobs, panel
 from marketspark.sources import tables
@@ -49,12 +48,6 @@ def test_head_to_head_with_any_models(spark):
     assert winner(("tuned", 1.0), ("baseline", 0.5), ("other", 2.0)) == {"other"}
 
 
-def test_moving_averages_become_invertible():
-    theta = invertible(np.array([2.0]))
-    assert np.allclose(theta, [0.5]) and np.allclose(invertible(np.array([0.4, 0.1])), [0.4, 0.1])
-    assert np.all(np.abs(np.roots(np.r_[1, invertible(np.array([3.0, -2.5, 1.0]))])) < 1)
-
-
 def test_trend_table_has_every_date_for_every_indicator(spark):
     parts = spark.createDataFrame([(dt.date(2020, 1, 1), "a", 1.0), (dt.date(2020, 2, 1), "b", 2.0)], "ds date, indicator string, trend double")
     found = {(r.ds.month, r.indicator): r.trend for r in forecasting.trend_table(parts).collect()}

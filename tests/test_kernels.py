@@ -76,19 +76,6 @@ def test_garch_variance_matches_recursion():
     assert np.allclose(s2, ref)
 
 
-def test_arima_selects_planted_order_and_forecasts():
-    rng = np.random.default_rng(4)
-    eps = rng.standard_normal(2000)
-    w = np.zeros(2000)
-    for t in range(2, 2000):
-        w[t] = 0.6 * w[t - 1] + eps[t]
-    y = np.cumsum(w)
-    p, q, _ = fc.arima_select(y)
-    assert (p, q) == (1, 0)
-    f = fc.arima_forecast(y, 1, 0, 3)
-    assert len(f) == 3 and np.all(np.isfinite(f))
-
-
 def test_stl_parts_sum_to_series_and_find_the_season():
     m = np.arange(96)
     season = np.sin(2 * np.pi * m / 12)
