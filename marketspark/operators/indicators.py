@@ -162,14 +162,13 @@ def with_macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9,
     return df.groupBy(key).applyInPandas(kernel, out_schema)
 
 
-def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
-    """All 21 technical columns for every bar; no rows are dropped.
+def window_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
+    """The 18 technical columns that are windows, for every bar; Spark computes only those a caller selects.
 
     Every rolling statistic (count and mean or deviation per frame) is
     computed once as a column and the features are derived from those
     columns, so the window operator evaluates each sliding frame once. All
-    windows share one specification, hence one exchange and one sort, and the
-    grouped EMA pass that follows is planned on the same partitioning.
+    windows share one specification, hence one exchange and one sort.
     """
     w = _w(key)
     close = F.col("close")
@@ -210,7 +209,7 @@ def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
     g, lo = full("g14", 14), full("g14", 14, "_l14")
     upper, lower = mid + 2.0 * s20, mid - 2.0 * s20
     mean_vol = full("v20", 20)
-    feats = stats.select(
+    return stats.select(
         *bars.columns, "log_return", *[f"mom_{p}d" for p in MOMENTUM_PERIODS],
         (100 - 100 / (1 + safe_div(g, F.when(lo != 0, lo)))).alias("rsi_14"),
         full("tr14", 14).alias("atr_14"),
@@ -222,7 +221,11 @@ def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
         "fwd_5d_return",
         *[full(f"r{n}", n).alias(f"vol_{n}d") for n in VOL_WINDOWS],
     )
-    return with_macd(feats, key=key)
+
+
+def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
+    """All 21 technical columns for every bar; the grouped MACD pass reuses the windows' partitioning."""
+    return with_macd(window_features(bars, key), key=key)
 
 
 def technical_table(bars: DataFrame, key: str = "ticker") -> DataFrame:

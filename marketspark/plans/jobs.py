@@ -128,7 +128,7 @@ def feature_matrix_job(spark: SparkSession, folder: str, out_dir: str | None = N
 def anomaly_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Flagged days of both detectors in one log; rates and top ten written too."""
     base = store.job_dir(spark, "anomalies", out_dir)
-    feats = indicators.technical_table(panel.clean_bars(spark, folder))
+    feats = indicators.window_features(panel.clean_bars(spark, folder)).select("ticker", "date", *anomaly.FOREST_FEATURES)
     feats = store.cut_lineage(feats)
     z = anomaly.zscore_anomalies(feats.select("ticker", "date", "log_return"))
     forest = anomaly.contamination_flags(anomaly.isolation_scores(feats), keep=("log_return",))
@@ -232,7 +232,7 @@ def insight_digest_job(spark: SparkSession, folder: str, out_dir: str | None = N
     base = store.job_dir(spark, "insight_digest", out_dir)
     clean = store.cut_lineage(panel.clean_bars(spark, folder))
     long = panel.macro_long(spark, folder)
-    features = panel.build_feature_matrix(clean, long)
+    features = panel.window_matrix(clean, long)
     current = panel.current_predictions(spark, folder)
     comparison = evaluation.model_comparison(current)
     flags = anomaly.zscore_anomalies(indicators.with_log_return(clean))

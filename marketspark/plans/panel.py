@@ -48,14 +48,21 @@ def macro_long(spark: SparkSession, folder: str) -> DataFrame:
                             tables.macro_series(spark, folder))
 
 
-def build_feature_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> DataFrame:
-    """Technical features, lagged macro columns, macro changes and the VIX regime."""
-    tech = indicators.technical_features(
+def window_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> DataFrame:
+    """The feature matrix without MACD: no Python pass, and only the columns a caller selects are computed."""
+    tech = indicators.window_features(
         clean.select("ticker", "date", "open", "high", "low", "close", "volume"))
     joined = macro.macro_asof_join(tech, macro_rows, lag)
     full = joined.select(*joined.columns, *macro.macro_changes_cols())
-    return full.withColumn("vix_high_regime", macro.vix_regime_col()) \
-        .select(*FEATURE_MATRIX_COLUMNS)
+    return full.withColumn("vix_high_regime", macro.vix_regime_col())
+
+
+def build_feature_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> DataFrame:
+    """Technical features, lagged macro columns, macro changes and the VIX regime.
+
+    MACD comes last, on the partitioning that the windows before it left.
+    """
+    return indicators.with_macd(window_matrix(clean, macro_rows, lag)).select(*FEATURE_MATRIX_COLUMNS)
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,7 +188,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def period_summary(spark: SparkSession, folder: str, start: str = "2023-01-01",
                    end: str = "2023-12-31") -> DataFrame:
-    return describe.period_summary(panel.feature_matrix(spark, folder), start, end)
+    return describe.period_summary(panel.window_matrix(panel.clean_bars(spark, folder), panel.macro_long(spark, folder)), start, end)
 
 
 def approx_return_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +219,7 @@ def recent_anomalies(spark: SparkSession, folder: str, as_of: str = "2024-12-31"
 
 
 def isolation_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly.isolation_scores(technical_features(spark, folder))
+    return anomaly.isolation_scores(indicators.window_features(panel.clean_bars(spark, folder)))
 
 
 def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +227,7 @@ def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return signals.current_signals(panel.feature_matrix(spark, folder),
+    return signals.current_signals(panel.window_matrix(panel.clean_bars(spark, folder), panel.macro_long(spark, folder)),
                                    panel.current_predictions(spark, folder))
 
 
