@@ -129,36 +129,38 @@ def model_store(spark: SparkSession, folder: str, out_dir: str | None = None) ->
         "model", "ticker", "features", "means", "scales", "n_rows", "params")
 
 
-def _shap(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _shap(spark: SparkSession, folder: str, store_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """Contributions and training rows; models are fitted only if ``store_dir`` does not hold them yet."""
     from marketspark.operators import learning
     from marketspark.sources import store
-    base = fit_model_store(spark, folder)
+    if store_dir is None or not store.is_written(spark, f"{store_dir}/models"):
+        store_dir = fit_model_store(spark, folder, store_dir)
     train = store.cut_lineage(training_set(spark, folder))
-    shap = learning.shap_values(load_models(spark, base), train)
-    store.write_stage(shap, f"{base}/shap_values")
-    return spark.read.parquet(f"{base}/shap_values"), train
+    out = store.job_dir(spark, "shap_values")
+    store.write_stage(learning.shap_values(load_models(spark, store_dir), train), out)
+    return spark.read.parquet(out), train
 
 
-def shap_values(spark: SparkSession, folder: str) -> DataFrame:
+def shap_values(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Per row and feature, its contribution to each stored model's prediction."""
-    return _shap(spark, folder)[0]
+    return _shap(spark, folder, store_dir)[0]
 
 
-def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
+def shap_importance(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Top 15 features by mean absolute contribution per stored model."""
     from marketspark.operators import learning
-    return learning.shap_importance(_shap(spark, folder)[0])
+    return learning.shap_importance(_shap(spark, folder, store_dir)[0])
 
 
-def shap_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def shap_timeline(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Dated contributions of each stored model's three most important features."""
     from marketspark.operators import learning
-    shap = _shap(spark, folder)[0]
+    shap = _shap(spark, folder, store_dir)[0]
     return learning.shap_timeline(shap, learning.shap_importance(shap))
 
 
-def shap_dependence(spark: SparkSession, folder: str) -> DataFrame:
+def shap_dependence(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Unscaled feature values beside their contributions."""
     from marketspark.operators import learning
-    shap, train = _shap(spark, folder)
+    shap, train = _shap(spark, folder, store_dir)
     return learning.shap_dependence(shap, train)

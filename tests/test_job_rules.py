@@ -5,8 +5,9 @@ import datetime as dt
 
 import numpy as np
 
+from marketspark.functions import trees
 from marketspark.operators import evaluation, forecasting, learning, signals
-from marketspark.plans import jobs, panel
+from marketspark.plans import jobs, models, panel
 from marketspark.sources import tables
 from marketspark.streaming import bars
 
@@ -23,7 +24,7 @@ def test_later_revisions_never_change_stored_bars(spark, small_dir, scratch_dir,
 def test_tuned_predictions_do_not_see_test_labels(spark):
     rng = np.random.default_rng(1)
     params = {"n_estimators": 15.0, "max_depth": 3.0, "learning_rate": 0.1, "num_leaves": 7.0, "subsample": 0.8, "colsample": 0.8,
-              "min_leaf_rows": 5.0, "min_child_weight": 1e-3, "reg_alpha": 0.01, "reg_lambda": 0.01}
+              "min_leaf_rows": 5.0, "reg_alpha": 0.01, "reg_lambda": 0.01}
     tuning = spark.createDataFrame([("A", params, True)], "ticker string, params map<string,double>, is_best boolean")
     rows = [("A", 0, dt.date(2020, 1, 1) + dt.timedelta(i), "train" if i < 90 else "test", rng.normal(size=3).tolist(), float(rng.normal())) for i in range(120)]
 
@@ -35,6 +36,17 @@ def test_tuned_predictions_do_not_see_test_labels(spark):
     assert predicted(1) == predicted(-50)
 
 
+def test_explanations_use_stored_models(spark, small_dir, scratch_dir, monkeypatch):
+    train = models.training_set(spark, small_dir)
+    train = train.where(train["ticker"] == train.agg({"ticker": "min"}).first()[0]).checkpoint()
+    few = trees.BASELINE_PARAMS | {"n_estimators": 5}
+    learning.final_models(train, "baseline", default_params=few).write.parquet(scratch_dir + "/models")
+    monkeypatch.setattr(models, "training_set", lambda *_: train)
+    monkeypatch.setattr(models, "fit_model_store", None)
+    found = models.shap_values(spark, small_dir, scratch_dir)
+    assert found.count() == 24 * train.count()
+
+
 def test_digest_numbers_have_no_exponent(spark):
     rows = spark.createDataFrame([(0.0005,), (-1.25e-7,), (2.5e10,), (0.5,), (None,)], "x double")
     assert [r.t for r in rows.select(signals._text("x").alias("t")).collect()] == ["0.0005", "-0.000000125", "25000000000.0", "0.5", None]
