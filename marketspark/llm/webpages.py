@@ -4,8 +4,13 @@ A page becomes a stream of text blocks. Blocks inside its article (or main) elem
 text, and menus, headers, footers, sidebars, forms and scripts go with their elements. The
 blocks elsewhere are judged by their host: the word streams of its pages are taken apart into
 suffixes, and suffixes that begin with the same ``min_words`` words are brought together.
-Where such an interval holds distinct pages, the run is boilerplate and is cut out; the unique
-runs stay, unless their element is named as an advert, notice or comment.
+Where such an interval holds at least ``MIN_PAGES`` pages of different content, the run is
+boilerplate and is cut out; the other runs stay, unless their element is named as an advert,
+notice or comment. On a host with two contents only, runs that both have are boilerplate.
+
+Pages are told apart by their content, not by their id: by the text of their article, or else
+by the block that marks them most, the one with most words for each time it occurs on the
+host. So copies and print versions of a page count once, and do not cut each other's text.
 
 Equal blocks of a host are counted once, so a notice on a million pages is one entry, and
 suffixes are spread by their words, so no host has to fit into one task.
@@ -19,6 +24,7 @@ parent; repeated rows get one result each; a page without a valid url belongs to
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
@@ -30,6 +36,10 @@ from pyspark.sql import functions as F
 from marketspark.sources.store import job_dir
 
 MIN_WORDS = 8
+#: Contents of a host that must share a run before it counts as boilerplate.
+MIN_PAGES = 3
+#: Sketches of up to 2 ** 4 values count exactly, which is more than MIN_PAGES.
+_SKETCH = 4
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     | <(?P<raw>script|style|noscript|template|iframe|textarea|svg|title|select|button|object)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
@@ -117,27 +127,42 @@ def main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", p
               out_dir: str | None = None) -> DataFrame:
     """page_id, url and the main text of every page.
 
-    The unique runs outside the articles are written below ``out_dir`` or the checkpoint folder first.
+    The blocks outside the articles and their unique runs are written below ``out_dir`` or the checkpoint folder first.
     """
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"))
     source = source.withColumn("page", F.xxhash64("page_id", "url", "html"))
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit(""))
-    blocks = source.select("page", host.alias("host"), "html").mapInArrow(_outside, "page long, host string, place int, block string, named boolean")
-    path = job_dir(pages.sparkSession, "unique-runs", out_dir)
-    (blocks.join(unique_runs(blocks, min_words), ["host", "block"]).where("not named").select("page", "place", "kept").distinct()
+    schema = "page long, host string, article long, place int, block string, named boolean"
+    path = job_dir(pages.sparkSession, "page-texts", out_dir)
+    source.select("page", host.alias("host"), "html").mapInArrow(_outside, schema).write.parquet(f"{path}/blocks")
+    blocks = pages.sparkSession.read.schema(schema).parquet(f"{path}/blocks")
+    (blocks.join(unique_runs(with_content(blocks), min_words), ["host", "block"]).where("not named").select("page", "place", "kept").distinct()
      .groupBy("page").agg(F.sort_array(F.collect_list(F.struct("place", "kept"))).alias("runs"))
-     .select("page", F.array_join("runs.kept", "\n\n").alias("rest")).write.parquet(path))
+     .select("page", F.array_join("runs.kept", "\n\n").alias("rest")).write.parquet(f"{path}/unique-runs"))
     texts = source.mapInArrow(_inside, f"page_id {source.schema['page_id'].dataType.simpleString()}, url string, page long, text string")
-    rest = pages.sparkSession.read.schema("page long, rest string").parquet(path)
+    rest = pages.sparkSession.read.schema("page long, rest string").parquet(f"{path}/unique-runs")
     return texts.join(rest, "page", "left").select("page_id", "url", F.concat_ws("\n\n", F.nullif("text", F.lit("")), "rest").alias("text"))
 
 
+def with_content(blocks: DataFrame) -> DataFrame:
+    """(host, block, content) of the blocks; pages with the same content are versions of one page."""
+    times = blocks.groupBy("host", "block").agg(F.count("*").alias("times"))
+    mark = F.struct(F.size(F.split("block", " ")) / F.col("times"), F.xxhash64("block").alias("content"))
+    marks = blocks.join(times, ["host", "block"]).groupBy("page").agg(F.max("article").alias("article"), F.max(F.when(~F.col("named"), mark)).alias("mark"))
+    contents = marks.select("page", F.coalesce("article", "mark.content", F.lit(0)).alias("content"))
+    return blocks.join(contents, "page").select("host", "block", "content")
+
+
 def unique_runs(blocks: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(host, block, kept): what is left of each block (columns page, host, block) without the runs that pages of its host share."""
-    blocks = blocks.groupBy("host", "block").agg(F.min("page").alias("low"), F.max("page").alias("high")).withColumn("words", F.split("block", " "))
+    """(host, block, kept): what is left of each block (columns host, block, content) without the boilerplate of its host."""
+    needed = F.least(F.lit(MIN_PAGES), F.theta_sketch_estimate(F.theta_sketch_agg("content", _SKETCH)))
+    hosts = blocks.groupBy("host").agg(needed.alias("needed"))
+    blocks = blocks.groupBy("host", "block").agg(F.theta_sketch_agg("content", _SKETCH).alias("contents")).withColumn("words", F.split("block", " "))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - min_words + 1, F.lit(1)))
-    suffixes = blocks.select("host", "block", "low", "high", F.posexplode(F.transform(starts, lambda i: F.array_join(F.slice("words", i, min_words), " "))).alias("start", "head"))
-    shared = suffixes.groupBy("host", "head").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("host", "head")
+    heads = F.transform(starts, lambda i: F.array_join(F.slice("words", i, min_words), " "))
+    suffixes = blocks.select("host", "block", "contents", F.posexplode(heads).alias("start", "head"))
+    found = suffixes.groupBy("host", "head").agg(F.theta_sketch_estimate(F.theta_union_agg("contents", _SKETCH)).alias("found")).where("found > 1")
+    shared = found.join(hosts, "host").where("found >= needed").select("host", "head")
     covered = suffixes.join(shared, ["host", "head"]).groupBy("host", "block").agg(F.collect_set("start").alias("covered"))
     inside = lambda i: F.exists("covered", lambda start: (start <= i) & (i < start + min_words))
     kept = F.when(F.col("covered").isNull(), F.col("block")).otherwise(F.array_join(F.filter("words", lambda _, i: ~inside(i)), " "))
@@ -145,13 +170,18 @@ def unique_runs(blocks: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def _outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text blocks outside the articles, one row each."""
+    """The text blocks outside the articles, one row each, with a checksum of the article of their page."""
     for batch in batches:
-        rows = [(row, place, *block) for row, page in enumerate(batch.column("html")) for place, block in enumerate(page_blocks(page.as_py())[1])]
+        rows = []
+        for row, page in enumerate(batch.column("html")):
+            article, others = page_blocks(page.as_py())
+            checksum = int.from_bytes(hashlib.blake2b("\n".join(article).encode(), digest_size=8).digest(), signed=True) if article else None
+            rows += [(row, checksum, place, *block) for place, block in enumerate(others)]
         if rows:
-            row, place, block, named = map(list, zip(*rows))
-            yield pa.RecordBatch.from_arrays([batch.column("page").take(pa.array(row)), batch.column("host").take(pa.array(row)), pa.array(place, pa.int32()),
-                                              pa.array(block, pa.string()), pa.array(named)], ["page", "host", "place", "block", "named"])
+            row, article, place, block, named = map(list, zip(*rows))
+            yield pa.RecordBatch.from_arrays([batch.column("page").take(pa.array(row)), batch.column("host").take(pa.array(row)), pa.array(article, pa.int64()),
+                                              pa.array(place, pa.int32()), pa.array(block, pa.string()), pa.array(named)],
+                                             ["page", "host", "article", "place", "block", "named"])
 
 
 def _inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
