@@ -64,21 +64,23 @@ _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
 
 def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, bool]]]:
     """Text blocks in the page's article, and those elsewhere with whether their element is named as boilerplate."""
-    article_blocks: list[str] = []
+    # With whether the article stands inside an element named as boilerplate.
+    article_blocks: list[tuple[str, bool]] = []
     others: list[tuple[str, bool]] = []
-    # Open elements: tag, whether its text goes, whether it is named as boilerplate, whether it is in the article.
-    open_: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    # Open elements: tag, whether its text goes, whether it is hidden, whether it is named as boilerplate, whether it is in the article,
+    # whether that article is inside a named element.
+    open_: list[tuple[str, bool, bool, bool, bool, bool]] = [("", False, False, False, False, False)]
     text: list[str] = []
 
     def flush() -> None:
         if text:
             joined = " ".join(html.unescape("".join(text)).split())
             text.clear()
-            _, _, named, article = open_[-1]
+            _, _, hidden, named, article, wrapped = open_[-1]
             if joined and not article:
-                others.append((joined, named))
-            elif joined and not named:
-                article_blocks.append(joined)
+                others.append((joined, hidden or named))
+            elif joined and not hidden and not named:
+                article_blocks.append((joined, wrapped))
 
     at, page = 0, page or ""
     for token in _TOKEN.finditer(page):
@@ -105,10 +107,14 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, bool]]]:
         closes = _CLOSES.get(tag, set() if tag in _INLINE else {"p"})
         while open_[-1][0] in closes:
             open_.pop()
-        _, gone, named, article = open_[-1]
+        _, gone, hidden, named, article, wrapped = open_[-1]
         rest = token["rest"]
-        now = (gone or tag in _CHROME, named or bool(rest) and tag not in _PAGE and (_HIDDEN.search(rest) is not None or _named(rest)),
-               article or tag in _ARTICLE)
+        if tag in _ARTICLE and not article:
+            # The names around an article, such as "content-sidebar-wrap", tell of the page's layout.
+            article, named, wrapped = True, False, named and tag != "main"
+        elif rest and tag not in _PAGE:
+            hidden, named = hidden or _HIDDEN.search(rest) is not None, named or _named(rest)
+        now = (gone or tag in _CHROME, hidden, named, article, wrapped)
         if now != open_[-1][1:]:
             flush()
         if not rest.endswith("/"):
@@ -116,7 +122,9 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, bool]]]:
     if at < len(page) and not open_[-1][1]:
         text.append(page[at:])
     flush()
-    return article_blocks, others
+    # Beside an article of the page, those inside named elements are comments or teasers.
+    beside = all(wrapped for _, wrapped in article_blocks)
+    return [block for block, wrapped in article_blocks if beside or not wrapped], others
 
 
 def _named(rest: str) -> bool:
