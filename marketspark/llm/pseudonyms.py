@@ -21,20 +21,22 @@ import hmac
 import math
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 ROUNDS = 8
+#: Characters that are permuted as one number; round values have 256 bits, well above half of it.
+NUMBER_CHARACTERS = 64
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
 
 _DETECT = re.compile(r"""
     (?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+))
   | (?P<secret>(?<![A-Za-z0-9])(?:AKIA[A-Z0-9]{16}(?![A-Za-z0-9])
-      | (?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{6,200}))
+      | (?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{6,}))
   | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
   | (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<iso>(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-]))
@@ -108,15 +110,28 @@ class Pseudonyms:
     def _round(self, k: int, half: int, kind: str, size: int) -> int:
         return int.from_bytes(hmac.digest(self.key, f"{kind}|{size}|{k}|{half}".encode(), "sha256"))
 
+    def permute_places(self, places: Sequence[int], sizes: Sequence[int], kind: str, back: bool = False) -> list[int]:
+        """A keyed permutation of long values, given as places in alphabets of these sizes; each half in turn is shifted by a stream from the other."""
+        places, middle = list(places), len(places) // 2
+        halves = slice(0, middle), slice(middle, None)
+        for k in reversed(range(ROUNDS)) if back else range(ROUNDS):
+            own, other = halves[k % 2], halves[1 - k % 2]
+            seed = self.key + f"{kind}|{k}|{len(places)}|".encode() + bytes(sizes) + bytes(places[other])
+            stream = memoryview(hashlib.shake_256(seed).digest(8 * len(places[own]))).cast("Q")
+            places[own] = [(x - shift if back else x + shift) % n for x, shift, n in zip(places[own], stream, sizes[own])]
+        return places
+
     def characters(self, value: str, kind: str) -> str:
         """Digits, small and capital letters permuted together, each place within its own class; hexadecimal stays so."""
         alphabets = ("0123456789abcdef",) if _HEX.fullmatch(value.strip("\"'")) else (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-        number, size, classes = 0, 1, []
-        for c in value:
-            own = next((x for x in alphabets if c in x), None)
-            classes.append(own)
-            if own:
-                number, size = number * len(own) + own.index(c), size * len(own)
+        classes = [next((x for x in alphabets if c in x), None) for c in value]
+        places = [(own.index(c), len(own)) for c, own in zip(value, classes) if own]
+        if len(places) > NUMBER_CHARACTERS:
+            new = iter(self.permute_places(*zip(*places), kind))
+            return "".join(own[next(new)] if own else c for c, own in zip(value, classes))
+        number, size = 0, 1
+        for place, n in places:
+            number, size = number * n + place, size * n
         number, out = self.permute(number, size, kind), []
         for c, own in zip(reversed(value), reversed(classes)):
             if own:
