@@ -14,6 +14,9 @@ together:
    breadth first by backward extension; each level settles the common prefixes of one more
    byte, and expansion stops at ``min_length``. Neighbours that no level told apart
    share a string of that length.
+3. Where very many texts surround one anchor, each block of documents compares the strings around
+   it first, and sends only the smallest holder of each string, by its checksum. So the strings of
+   one anchor are spread over all tasks, and a string in every document is sent once a block.
 
 Defined results: null texts count as empty; a document without an id is never changed and
 changes no other; rows that share an id are one document and do not shorten each other.
@@ -21,7 +24,7 @@ changes no other; rows that share an id are one document and do not shorten each
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +37,12 @@ MIN_LENGTH = 50
 GRAM = 20
 #: Bytes of surroundings that one transform covers, unless a single anchor has more.
 SHARD_BYTES = 1 << 17
+#: With more texts than this around one anchor, their strings are spread over the tasks.
+MANY_TEXTS = 1 << 14
 
 _PIECE = 1 << 24
+#: Stands before the mark of an anchor with many texts; no anchor has this place.
+_MANY = -1 << 31
 
 def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_length: int = MIN_LENGTH) -> DataFrame:
     """doc_id, n_bytes, the removed spans (starts, ends, in bytes) and the bytes that stay (kept) of every document."""
@@ -47,7 +54,7 @@ def drop_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
              .repartition(buckets, "bucket").mapInArrow(_collect("marks"), "doc_id long, version int, marks array<int>"))
     # Both uses of ``marked`` take the same columns, so that Spark shuffles the texts once for both.
     marked = rows.join(marks, ["doc_id", "version"], "left")
-    partial = (marked.select("doc_id", "version", "text", "marks").mapInArrow(_surroundings(min_length, buckets), "bucket int, packed binary")
+    partial = (marked.select("doc_id", "version", "text", "marks").mapInArrow(_surroundings(min_length, buckets), "bucket int, packed binary, strings binary, spans binary")
                .repartition(buckets, "bucket").mapInArrow(_expand(min_length, buckets), "bucket int, packed binary")
                .repartition(buckets, "bucket").mapInArrow(_collect("starts", "ends"), "doc_id long, version int, starts array<int>, ends array<int>"))
     return (marked.join(partial, ["doc_id", "version"], "left").select("doc_id", "text", "marks", "starts", "ends")
@@ -152,8 +159,8 @@ def _unpack(packed: bytes, *kinds: str) -> list[np.ndarray]:
     return out
 
 
-def _gather(batches: Iterator[pa.RecordBatch], *kinds: str) -> list[np.ndarray]:
-    parts = [_unpack(x.as_py(), *kinds) for batch in batches for x in batch.column("packed")]
+def _gather(batches: Iterable[pa.RecordBatch], *kinds: str, column: str = "packed") -> list[np.ndarray]:
+    parts = [_unpack(x.as_py(), *kinds) for batch in batches for x in batch.column(column) if x.is_valid]
     return [np.concatenate(x) for x in zip(*parts)]
 
 
@@ -217,16 +224,19 @@ def _collect(*names: str):
 
 def _compare(buckets: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Marked anchors: the place if a smaller document has the same surroundings, ~place to look closely."""
+        """Marked anchors: the place if a smaller document has the same surroundings, ~place to look closely, after _MANY if many have to."""
         found = _gather(batches, "u4", "u2", "u4", "u2", "i8", "i4", "i4")
         if found:
-            doc, version, place, covered = _marked(*found)
-            yield _by_document(buckets, doc, version, np.where(covered, place, ~place))
+            doc, version, place, covered, many = _marked(*found, MANY_TEXTS)
+            copies = 1 + many
+            mark = np.repeat(np.where(covered, place, ~place), copies)
+            mark[(np.cumsum(copies) - copies)[many]] = _MANY
+            yield _by_document(buckets, np.repeat(doc, copies), np.repeat(version, copies), mark)
 
     return compare
 
 
-def _marked(low, high, around, more, doc, version, place) -> tuple[np.ndarray, ...]:
+def _marked(low, high, around, more, doc, version, place, many_texts) -> tuple[np.ndarray, ...]:
     gram = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
     around = around.astype(np.uint64) | more.astype(np.uint64) << np.uint64(32)
     order = np.argsort(gram, kind="stable")
@@ -235,7 +245,7 @@ def _marked(low, high, around, more, doc, version, place) -> tuple[np.ndarray, .
     alone &= np.append(alone[1:], True)[:len(gram)]
     order = order[~alone]
     if not len(order):
-        return doc[:0], version[:0], place[:0], alone[:0]
+        return doc[:0], version[:0], place[:0], alone[:0], alone[:0]
     order = order[np.lexsort((doc[order], around[order], low[order], high[order]))]
     gram = low[order].astype(np.uint64) | high[order].astype(np.uint64) << np.uint64(32)
     around, doc, version, place = around[order], doc[order], version[order], place[order]
@@ -245,9 +255,10 @@ def _marked(low, high, around, more, doc, version, place) -> tuple[np.ndarray, .
     covered = holder < doc
     texts = np.add.reduceat(new_text.astype(np.int64), np.flatnonzero(new_gram))
     open_ = ~covered & (texts[np.cumsum(new_gram) - 1] > 1)
+    many = open_ & (np.add.reduceat(open_.astype(np.int64), np.flatnonzero(new_gram))[np.cumsum(new_gram) - 1] > many_texts)
 
     use = covered | open_
-    return doc[use], version[use], place[use], covered[use]
+    return doc[use], version[use], place[use], covered[use], many[use]
 
 
 def _surroundings(min_length: int, buckets: int):
@@ -260,11 +271,19 @@ def _surroundings(min_length: int, buckets: int):
             for first, data, bounds in text_blocks(batch.column("text")):
                 rows = np.repeat(np.arange(len(bounds) - 1), np.diff(edge[first:first + len(bounds)]))
                 place = marks[edge[first]:edge[first + len(bounds) - 1]]
-                rows, place = rows[place < 0], ~place[place < 0]
+                many = np.append(False, place[:-1] == _MANY)[:len(place)]
+                look = (place < 0) & (place != _MANY)
+                rows, place, many = rows[look], ~place[look], many[look]
                 if not len(place):
                     continue
                 place = place + bounds[rows]
                 left, right = np.maximum(place - reach, bounds[rows]), np.minimum(place + min_length, bounds[rows + 1])
+                if many.any():
+                    at = np.unique(ranges(left[many], np.maximum(right[many] - left[many] - min_length + 1, 0)))
+                    row = np.searchsorted(bounds, at, "right") - 1
+                    string = substring_hashes(data, at, at + min_length)
+                    yield _spread(buckets, min_length, string, ids[first + row], versions[first + row], at - bounds[row])
+                    rows, place, left, right = rows[~many], place[~many], left[~many], right[~many]
                 gram = substring_hashes(data, place, place + GRAM)
                 bucket = (gram % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
@@ -274,19 +293,52 @@ def _surroundings(min_length: int, buckets: int):
                     size = right[own] - left[own]
                     out.append(_pack(a=gram[own], b=ids[first + rows[own]], c=versions[first + rows[own]], d=(left[own] - bounds[rows[own]]).astype("i4"),
                                      e=size.astype("i4")) + data[ranges(left[own], size)].tobytes())
-                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(out, pa.binary())], ["bucket", "packed"])
+                none = pa.nulls(buckets, pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.array(out, pa.binary()), none, none], ["bucket", "packed", "strings", "spans"])
 
     return surroundings
 
 
+def _later(string: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Whether a smaller document has the same string."""
+    order = np.lexsort((doc, string))
+    new = np.append(True, string[order][1:] != string[order][:-1])[:len(order)]
+    later = np.empty(len(order), bool)
+    later[order] = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]] < doc[order]
+    return later
+
+
+def _spread(buckets: int, min_length: int, string, doc, version, place) -> pa.RecordBatch:
+    """The smallest holders of each string, on their way to the string's bucket, and the spans of the others."""
+    later = _later(string, doc)
+    bucket = np.where(later, doc % buckets, (string % np.uint64(buckets)).astype(np.int64))
+    strings, spans = [], []
+    for k in range(buckets):
+        ask, known = np.flatnonzero(~later & (bucket == k)), np.flatnonzero(later & (bucket == k))
+        strings.append(_pack(a=string[ask], b=doc[ask], c=version[ask], d=place[ask].astype("i4")))
+        # Strings come in order of place, so those side by side join to one span.
+        new = np.append(True, (np.diff(known) > 1) | (np.diff(place[known]) != 1) | (np.diff(doc[known]) != 0) | (np.diff(version[known]) != 0))[:len(known)]
+        start, end = known[new], known[np.append(new[1:], True)[:len(known)]]
+        spans.append(_pack(a=doc[start], b=version[start], c=place[start].astype("i4"), d=(place[end] + min_length).astype("i4")))
+    return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), pa.nulls(buckets, pa.binary()), pa.array(strings, pa.binary()), pa.array(spans, pa.binary())],
+                                      ["bucket", "packed", "strings", "spans"])
+
+
 def _expand(min_length: int, buckets: int):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spans of the texts around open anchors that a smaller document shares."""
-        fields, texts = [], []
+        fields, texts, asked = [], [], []
         for batch in batches:
-            for packed in (x.as_py() for x in batch.column("packed")):
+            if strings := _gather([batch], "u8", "i8", "i4", "i4", column="strings"):
+                asked.append(strings)
+                yield _by_document(buckets, *_gather([batch], "i8", "i4", "i4", "i4", column="spans"))
+            for packed in (x.as_py() for x in batch.column("packed") if x.is_valid):
                 fields.append(_unpack(packed, "u8", "i8", "i4", "i4", "i4"))
                 texts.append(np.frombuffer(packed, np.uint8, offset=8 + 28 * len(fields[-1][0])))
+        if asked:
+            string, doc, version, place = map(np.concatenate, zip(*asked))
+            later = _later(string, doc)
+            yield _by_document(buckets, doc[later], version[later], place[later], place[later] + min_length)
         if not fields:
             return
         gram, doc, version, left, size = (np.concatenate(x) for x in zip(*fields))

@@ -4,6 +4,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from marketspark.llm import repeats
@@ -35,9 +37,10 @@ def test_shared_prefixes_equal_a_sorted_list():
         assert shares.tolist() == [k > 0 and prefix[k] == prefix[k - 1] for k in range(len(text))]
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 22, 500])
-def test_documents_lose_exactly_what_earlier_ones_have(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, many_texts", [(1 << 22, 1 << 14), (500, 1 << 14), (500, 8), (500, 0)])
+def test_documents_lose_exactly_what_earlier_ones_have(spark, monkeypatch, shard_bytes, many_texts):
     monkeypatch.setattr(repeats, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(repeats, "MANY_TEXTS", many_texts)
     rng = random.Random(4)
     words = ["the ", "of ", "né", "and ", "Straße ", "x", "tion ", "ing ", "0", "\n"]
     shared = ["".join(rng.choices(words, k=k)) for k in (14, 20, 30, 90)] + ["ab" * 60, "z" * 130]
@@ -52,6 +55,27 @@ def test_documents_lose_exactly_what_earlier_ones_have(spark, monkeypatch, shard
     assert found == brute_force({i: (t or "").encode() for i, t in zip(ids, texts)}, 50)
 
 
+def test_no_task_gets_all_texts_around_a_common_anchor(monkeypatch):
+    monkeypatch.setattr(repeats, "MANY_TEXTS", 20)
+    rng, buckets, passage = random.Random(6), 4, "a passage that stands in every document of this little corpus"
+    own = lambda: "".join(rng.choices("abcdefgh ", k=100))
+    docs = pa.table({"doc_id": range(300), "version": pa.array([0] * 300, pa.int32()), "text": [own() + passage + own() for _ in range(300)]})
+
+    def shuffled(batches):
+        rows = pa.Table.from_batches(batches)
+        return [rows.filter(pc.equal(rows["bucket"], k)).to_batches() for k in range(buckets)]
+
+    sent = shuffled(repeats._anchors(50, buckets)(iter(docs.to_batches(30))))
+    sent = shuffled([x for part in sent for x in repeats._compare(buckets)(iter(part))])
+    marks = {r["doc_id"]: r["marks"] for part in sent for x in repeats._collect("marks")(iter(part)) for r in x.to_pylist()}
+    marked = docs.append_column("marks", pa.array([marks.get(i, []) for i in range(300)], pa.list_(pa.int32())))
+    for part in shuffled(repeats._surroundings(50, buckets)(iter(marked.to_batches(30)))):
+        for column in ("packed", "strings"):
+            # The first field of both is the checksum of the anchor or string.
+            keys = repeats._gather(part, "u8", column=column)
+            assert not keys or not len(keys[0]) or np.unique(keys[0], return_counts=True)[1].max() <= 20
+
+
 def test_repeated_rows_and_missing_ids(spark):
     text = "".join(map(str, range(60)))
     docs = spark.createDataFrame([(2, text), (2, text), (2, text + "!"), (None, text), (3, text)], "doc_id long, text string")
