@@ -44,6 +44,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "
 
     Returns doc_id, n_words, the first word and the end of each maximal matched
     passage (passage_start, passage_end, counted in words) and the distinct item_ids.
+    A passage can join matches of several items; ``verbatim_matches`` tells them apart.
     """
     found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = found.schema["doc_id"].dataType.simpleString()
@@ -54,6 +55,19 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "
     return found
 
 
+def verbatim_matches(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                     item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
+                     item_block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
+    """Every longest match between a document and an item, one row each.
+
+    Returns doc_id, doc_start, item_id, item_start and n_words: both places and the length in
+    words. No match could be longer at either end.
+    """
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, doc_start int, item_id string, item_start int, n_words int"
+    return reduce(DataFrame.unionAll, [texts.mapInArrow(_match(index), schema) for index in _indexes(benchmark, item_id, item_text, window, item_block_bytes)])
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", window: int = WINDOW, item_block_bytes: int = ITEM_BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` that repeat no window of the benchmark, with their columns as they are."""
@@ -76,6 +90,8 @@ class ItemWindows:
         words = np.concatenate(words)
         self.vocabulary = np.unique(words)
         numbers = (np.searchsorted(self.vocabulary, words) + 1).astype(np.int64)
+        self.numbers, self.window = numbers.astype(np.uint32), window
+        self.text_start, self.text_item = np.cumsum([0, *sizes]), np.array([number[x] for x in ids], np.int64)
         self.pairs = np.zeros(1 << _PAIR_BITS, bool)
         found: dict[int, dict[bytes, set[int]]] = {}
         start = 0
@@ -98,14 +114,8 @@ class ItemWindows:
         covered = np.zeros(len(hashes) + 1, np.int64)
         rows, items = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         if len(hashes) and len(self.vocabulary):
-            at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-            numbers = np.where(self.vocabulary[at] == hashes, at + 1, 0)
-            end = np.repeat(first[1:], np.diff(first))
-            gaps = np.concatenate([[0], np.cumsum(~self.pairs[_pair(numbers)])])
-            for length, (keys, owner_at, owners) in self.windows.items():
-                starts = np.flatnonzero((numbers > 0) & (np.arange(len(numbers)) + length <= end))
-                starts = starts[gaps[starts + length - 1] == gaps[starts]]
-                suffixes = _keys(numbers, starts, length)
+            for length, starts, suffixes in self._suffixes(hashes, first):
+                keys, owner_at, owners = self.windows[length]
                 order = np.argsort(suffixes, kind="stable")
                 suffixes = suffixes[order]
                 low, high = np.searchsorted(suffixes, keys, "left"), np.searchsorted(suffixes, keys, "right")
@@ -122,6 +132,45 @@ class ItemWindows:
         both = np.unique(np.concatenate(rows) * max(len(self.items), 1) + np.concatenate(items))
         return np.cumsum(covered)[:-1] > 0, both // max(len(self.items), 1), both % max(len(self.items), 1)
 
+    def _suffixes(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each window length, the places that may match and their next words."""
+        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
+        numbers = np.where(self.vocabulary[at] == hashes, at + 1, 0)
+        end = np.repeat(first[1:], np.diff(first))
+        gaps = np.concatenate([[0], np.cumsum(~self.pairs[_pair(numbers)])])
+        for length in self.windows:
+            starts = np.flatnonzero((numbers > 0) & (np.arange(len(numbers)) + length <= end))
+            starts = starts[gaps[starts + length - 1] == gaps[starts]]
+            yield length, starts, _keys(numbers, starts, length)
+
+    def places(self) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        """All windows of the items in order, by length, and where they start."""
+        sizes, out = np.diff(self.text_start), {}
+        for length in self.windows:
+            own = np.minimum(sizes, self.window) == length
+            starts = ranges(self.text_start[:-1][own], sizes[own] - length + 1)
+            keys = _keys(self.numbers, starts, length)
+            order = np.argsort(keys, kind="stable")
+            out[length] = keys[order], starts[order]
+        return out
+
+    def longest(self, hashes: np.ndarray, first: np.ndarray, places: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """(row, place in the row, item, place in the item, words) of every longest match."""
+        found = [np.empty((0, 5), np.int64)]
+        for length, starts, suffixes in self._suffixes(hashes, first) if len(hashes) and len(self.vocabulary) else ():
+            keys, own = places[length]
+            low, high = np.searchsorted(keys, suffixes, "left"), np.searchsorted(keys, suffixes, "right")
+            place, own = np.repeat(starts, high - low), own[ranges(low, high - low)]
+            # Windows that follow each other in both texts belong to one match.
+            order = np.lexsort((place, place - own))
+            place, own = place[order], own[order]
+            row, text = np.searchsorted(first, place, "right") - 1, np.searchsorted(self.text_start, own, "right") - 1
+            new = np.append(True, (np.diff(place) != 1) | (np.diff(own) != 1) | (np.diff(row) != 0) | (np.diff(text) != 0))[:len(place)]
+            words = place[np.append(new[1:], True)[:len(place)]] - place[new] + length
+            row, text, place, own = row[new], text[new], place[new], own[new]
+            found.append(np.stack([row, place - first[row], self.text_item[text], own - self.text_start[text], words], 1))
+        return np.unique(np.concatenate(found), axis=0)
+
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of a block's words, and the number of the first word of each row."""
@@ -193,6 +242,20 @@ def _search(index, last: bool):
     return search
 
 
+def _match(index):
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = index.value
+        places = windows.places()
+        for batch in batches:
+            for start, data, bounds in text_blocks(batch.column(1)):
+                row, place, item, own, words = windows.longest(*word_hashes(data, bounds), places).T
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0).take(pa.array(start + row)), "doc_start": pa.array(place, pa.int32()),
+                                                  "item_id": pa.array(windows.items[item], pa.string()), "item_start": pa.array(own, pa.int32()),
+                                                  "n_words": pa.array(words, pa.int32())})
+
+    return match
+
+
 def _clean(index, at: int):
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = index.value

@@ -137,3 +137,14 @@ def test_empty_benchmark_and_empty_documents(spark, docs):
     assert decontaminate.drop_contaminated(docs, none).count() == docs.count()
     some = spark.createDataFrame([("a", "one")], "item_id string, text string")
     assert decontaminate.benchmark_passages(docs.limit(0), some).count() == 0
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_matches_tell_item_place_and_length(spark, block_bytes):
+    a, b = [f"a{k}" for k in range(16)], [f"b{k}" for k in range(14)]
+    items = [("a", " ".join(a)), ("a", " ".join(a)), ("b", " ".join(b)), ("c", "tiny item"), ("d", "x"), ("e", "y"), ("f", None)]
+    texts = [" ".join(["own", *a[2:15], *b[:12], "end"]), "A tiny item, x y", " ".join(a[:9]), None, " ".join(b + b)]
+    found = decontaminate.verbatim_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                           spark.createDataFrame(items, "item_id string, text string"), item_block_bytes=block_bytes)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, "a", 2, 13), (0, 14, "b", 0, 12), (1, 1, "c", 0, 2), (1, 3, "d", 0, 1), (1, 4, "e", 0, 1),
+                                                   (4, 0, "b", 0, 14), (4, 14, "b", 0, 14)]
