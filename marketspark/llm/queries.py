@@ -1,4 +1,5 @@
-"""Corpus preparation as queries over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
+"""Corpus preparation as queries over a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages``,
+``conversations`` and ``embeddings``.
 
 Each function takes (spark, folder), applies one operator of this package to every whole
 text and returns its result as a table, with digests in place of long texts.
@@ -11,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.llm import byte_bpe, chat, decontaminate, exact_dedup, language, pseudonyms, repeats, simhash, toxicity, webpages
+from marketspark.llm import (byte_bpe, chat, decontaminate, exact_dedup, fill_in_middle, language, piece_bpe, pseudonyms, repeats, simhash,
+                             toxicity, webpages, whitening)
 
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
@@ -26,9 +28,9 @@ def fold(folds: int, doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def tokenizer_file() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,3 +103,30 @@ def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, with its length in characters."""
     return webpages.main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and form of every document as a fill-in-middle text, with checksums of that text and of the one restored from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("fim.n_units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                        F.sha2("fim.output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count of every document, with checksums of its ids and of the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = piece_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), model, ids="ids").select("doc_id", "ids")
+    return piece_bpe.decode(coded, model, ids="ids").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, a row each, with what they explain and how exact they are."""
+    points = table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("point"))
+    model = whitening.fit(points, "point")
+    error = whitening.identity_error(points, model, "point")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    found = whitening.whiten(points, model, "point").select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
