@@ -87,16 +87,19 @@ class Coder(dict):
         self.normalize = sentencepiece.SentencePieceProcessor(model_proto=model).normalize
         normal = [(i, x) for i, x in enumerate(spec.pieces) if x.type == kind.NORMAL]
         self.score = {x.piece: x.score for _, x in normal}
-        self.ids = {x.piece: _pack(i) for i, x in normal}
         self.byte_ids = {int(x.piece[1:-1], 16): i for i, x in enumerate(spec.pieces) if x.type == kind.BYTE}
         self.unknown = next(i for i, x in enumerate(spec.pieces) if x.type == kind.UNKNOWN)
-        self.letters = {c for piece in self.score for c in piece}
+        ids = {x.piece: _pack(i) for i, x in normal}
+        #: Tokens by number: every piece, and the characters that occur inside pieces only; 0 stands for none of them.
+        self.tokens = ["", *sorted({c for piece in self.score for c in piece} | self.score.keys())]
+        self.packed = [ids.get(token) or self.fallback(token) for token in self.tokens]
+        self.length = [max(len(token), 1) for token in self.tokens]
         self.automaton = ahocorasick.Automaton()
-        for piece in self.letters | self.score.keys():
-            self.automaton.add_word(piece, (piece, len(piece)))
+        for number, token in enumerate(self.tokens[1:], 1):
+            self.automaton.add_word(token, (number, len(token)))
         self.automaton.make_automaton()
+        self.compatible: dict[int, bool] = {}
         self.words = next(x for x in map(regex.compile, WORDS) if all(x.fullmatch(piece) and x.match(piece).end() == len(piece) for piece in self.score))
-        self.compatible: dict[tuple[str, str], bool] = {}
         self.surface = [x.piece.replace(SPACE, " ").encode() for x in spec.pieces]
         self.surface[self.unknown] = spec.trainer_spec.unk_surface.encode()
         for byte, i in self.byte_ids.items():
@@ -110,34 +113,36 @@ class Coder(dict):
         return b"".join(map(self.__getitem__, self.words.findall(self.normalize(text))))
 
     def __missing__(self, word: str) -> bytes:
-        packed = b"".join(map(self._packed, self.tokens(word)))
+        packed = self.encode_word(word)
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED:
                 self.clear()
             self[word] = packed
         return packed
 
-    def tokens(self, word: str) -> list[str]:
-        last = ["", *(None if c in self.letters else c for c in word)]
-        known = self.compatible.get
-        for end, (piece, size) in self.automaton.iter(word):
+    def encode_word(self, word: str) -> bytes:
+        last = [0] * (len(word) + 1)
+        known, numbers = self.compatible.get, len(self.tokens)
+        for end, (token, length) in self.automaton.iter(word):
             end += 1
-            if last[end] is None:
-                pair = last[end - size], piece
+            if not last[end]:
+                pair = last[end - length] * numbers + token
                 fits = known(pair)
-                if self.fits(*pair) if fits is None else fits:
-                    last[end] = piece
+                if fits or fits is None and self.fits(pair):
+                    last[end] = token
         found, end = [], len(word)
         while end:
-            found.append(last[end])
-            end -= len(last[end])
-        return found[::-1]
-
-    def fits(self, left: str, right: str) -> bool:
-        """Whether the two tokens stay apart when their texts stand side by side."""
-        if len(self.compatible) >= CACHED:
+            token = last[end]
+            found.append(self.packed[token] if token else self.fallback(word[end - 1]))
+            end -= self.length[token]
+        return b"".join(reversed(found))
+
+    def fits(self, pair: int) -> bool:
+        """Whether two tokens stay apart when their texts stand side by side; at the start of a text the left one is empty."""
+        left, right = (self.tokens[i] for i in divmod(pair, len(self.tokens)))
+        if len(self.compatible) >= 4 * CACHED:
             self.compatible.clear()
-        fits = self.compatible[left, right] = self.merged(left + right) == [x for x in (left, right) if x]
+        fits = self.compatible[pair] = self.merged(left + right) == [x for x in (left, right) if x]
         return fits
 
     def merged(self, text: str) -> list[str]:
@@ -152,16 +157,17 @@ class Coder(dict):
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def _packed(self, token: str) -> bytes:
-        if token in self.ids:
-            return self.ids[token]
-        return b"".join(_pack(self.byte_ids.get(b, self.unknown)) for b in token.encode()) if self.byte_ids else _pack(self.unknown)
+    def fallback(self, text: str) -> bytes:
+        """Ids of a text without a piece: its bytes, or the unknown id."""
+        return b"".join(_pack(self.byte_ids.get(b, self.unknown)) for b in text.encode()) if self.byte_ids else _pack(self.unknown)
 
     def decode(self, ids: list[int]) -> str:
-        first = next((i for i in ids if i not in self.control), None)
-        parts = (b"".join(map(self.surface.__getitem__, part)).decode(errors="one-mark-a-byte")
-                 for control, part in groupby(ids, self.control.__contains__) if not control)
-        return "".join(parts)[self.strips and first in self.starts_word:]
+        first, parts = ids[:1], [ids]
+        if not self.control.isdisjoint(ids):  # control ids have no text, but end a run of bytes
+            first = [i for i in ids if i not in self.control][:1]
+            parts = [list(part) for control, part in groupby(ids, self.control.__contains__) if not control]
+        text = "".join(b"".join(map(self.surface.__getitem__, part)).decode(errors="one-mark-a-byte") for part in parts)
+        return text[self.strips and not self.starts_word.isdisjoint(first):]
 
 
 def _pack(i: int) -> bytes:

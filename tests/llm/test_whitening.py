@@ -22,7 +22,7 @@ def test_eigenvectors_of_full_and_low_rank():
         matrix = base @ base.T
         values, vectors = whitening.eigen(matrix)
         assert len(values) == rank and np.all(np.diff(values) <= 0)
-        np.testing.assert_allclose(values, np.linalg.eigvalsh(matrix)[::-1][:rank], rtol=1e-7)
+        np.testing.assert_allclose(values, np.linalg.eigvalsh(matrix)[::-1][:rank], rtol=1e-9, atol=1e-13 * values[0])
         np.testing.assert_allclose(vectors @ vectors.T, np.eye(rank), atol=1e-9)
         np.testing.assert_allclose(matrix @ vectors.T, vectors.T * values, atol=1e-9 * values[0])
     assert len(whitening.eigen(np.zeros((3, 3)))[0]) == 0
