@@ -13,11 +13,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketspark.functions.columns import sign_int
+from marketspark.functions.columns import nan_to_null, sign_int
 from marketspark.operators.macro import checked_broadcast
 
 KEY = ["model", "ticker"]
 ANNUALISE = math.sqrt(252 / 5)
+TRADE_COST = 0.001
 PRED_COLUMNS = ["model", "ticker", "date", "fold", "actual", "predicted", "run_id"]
 
 
@@ -26,7 +27,7 @@ RUN_BROADCAST_ROWS = 1_000_000
 
 
 def current_predictions(preds: DataFrame) -> DataFrame:
-    """Rows of each (model, ticker)'s newest run, exact duplicates once.
+    """Rows of each (model, ticker)'s newest run, exact duplicates once; NaN counts as missing.
 
     The newest run per (model, ticker) is a partial aggregate, so a ticker
     with many stored rows is reduced map-side; the small table of current
@@ -37,6 +38,7 @@ def current_predictions(preds: DataFrame) -> DataFrame:
             .select(*KEY, F.col("_w.run_id").alias("run_id")))
     return (preds.join(checked_broadcast(runs, RUN_BROADCAST_ROWS), [*KEY, "run_id"], "left_semi")
             .dropDuplicates(["model", "ticker", "run_id", "date"])
+            .withColumns({c: nan_to_null(c) for c in ("actual", "predicted")})
             .select(*PRED_COLUMNS))
 
 
@@ -53,12 +55,13 @@ def hit_expr() -> Column:
 
 
 def with_ranks(preds: DataFrame, keys=KEY) -> DataFrame:
-    """Average ranks (ties share their mean rank) of predicted and actual."""
+    """Average ranks (ties share their mean rank) of predicted and actual, among the rows that have both."""
+    complete = F.col("predicted").isNotNull() & F.col("actual").isNotNull()
     out = preds
     for c in ["predicted", "actual"]:
-        w = Window.partitionBy(*keys).orderBy(c)
-        ties = Window.partitionBy(*keys, c)
-        out = out.withColumn(f"_rk_{c}", F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0)
+        w = Window.partitionBy(*keys, complete).orderBy(c)
+        ties = Window.partitionBy(*keys, complete, c)
+        out = out.withColumn(f"_rk_{c}", F.when(complete, F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0))
     return out
 
 
@@ -135,6 +138,23 @@ def range_metrics(cur: DataFrame, start, end) -> DataFrame:
         hit_expr().alias("hit_rate"), F.count(F.lit(1)).alias("n"))
 
 
+def signal_backtest_costs(cur: DataFrame, cost: float = TRADE_COST) -> DataFrame:
+    """Sharpe, drawdown and turnover of the sign strategy when it trades a row later and pays for each trade.
+
+    A position follows from the previous row's prediction, so no prediction earns its own row's
+    return. Rows without a prediction or a return are dropped first.
+    """
+    w = Window.partitionBy(*KEY).orderBy("date")
+    position, before = (F.coalesce(F.lag(sign_int("predicted"), k).over(w), F.lit(0)) for k in (1, 2))
+    traded = F.abs(position - before)
+    held = cur.where(F.col("predicted").isNotNull() & F.col("actual").isNotNull()).select(
+        *KEY, "date", traded.alias("traded"), (position * F.col("actual") - cost * traded).alias("net"))
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    total = held.withColumn("_c", F.sum("net").over(so_far)).withColumn("_dd", F.col("_c") - F.max("_c").over(so_far))
+    return total.groupBy(*KEY).agg(sharpe_expr(F.col("net")).alias("sharpe"), F.min("_dd").alias("max_dd"),
+                                   F.sum("traded").cast("double").alias("turnover"), F.count(F.lit(1)).alias("n_preds"))
+
+
 def best_model(comparison: DataFrame) -> DataFrame:
     return (comparison.orderBy(F.col("sharpe").desc_nulls_last(), "ticker", "model").limit(1)
             .select("ticker", "model", "sharpe", "ic"))
@@ -264,3 +284,16 @@ PERFORMANCE_GRADES_SQL = f"""SELECT ticker, model,
   CASE WHEN sharpe > 0.3 AND coalesce(ic > 0.05, false) THEN 'strong signal'
        WHEN sharpe > 0 THEN 'weak signal' ELSE 'no signal' END AS signal
 FROM ({MODEL_COMPARISON_SQL})"""
+
+SIGNAL_BACKTEST_COSTS_SQL = f"""
+WITH p AS (SELECT model, ticker, date, actual, CAST(sign(predicted) AS INTEGER) AS s FROM ({CURRENT_PREDICTIONS_SQL})
+           WHERE NOT isnan(actual) AND NOT isnan(predicted)),
+h AS (SELECT *, coalesce(lag(s) OVER w, 0) AS position, coalesce(lag(s, 2) OVER w, 0) AS before
+      FROM p WINDOW w AS (PARTITION BY model, ticker ORDER BY date)),
+n AS (SELECT *, abs(position - before) AS traded, position * actual - {TRADE_COST} * abs(position - before) AS net FROM h),
+c AS (SELECT *, sum(net) OVER (PARTITION BY model, ticker ORDER BY date) AS total FROM n),
+d AS (SELECT *, total - max(total) OVER (PARTITION BY model, ticker ORDER BY date) AS dd FROM c)
+SELECT model, ticker, avg(net) / (stddev_pop(net) + 1e-9) * sqrt(252 / 5.0) AS sharpe, min(dd) AS max_dd,
+       CAST(sum(traded) AS DOUBLE) AS turnover, count(*) AS n_preds
+FROM d GROUP BY model, ticker
+"""

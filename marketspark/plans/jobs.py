@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketspark.operators import anomaly, cleaning, evaluation, indicators, macro
+from marketspark.operators import anomaly, cleaning, evaluation, indicators, macro, restatement, vintages
+from marketspark.operators.macro import checked_broadcast
 from marketspark.plans import panel
 from marketspark.sources import store, tables
 
@@ -97,8 +98,38 @@ def incremental_bar_ingest(spark: SparkSession, folder: str, out_dir: str | None
     return spark.read.parquet(target).select(*cols, "loaded")
 
 
+def bar_restatement_job(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        loaded_before: str = FIRST_LOAD_CUTOFF) -> DataFrame:
+    """Bring the stored bars up to date with restated history and log per ticker what changed.
+
+    A new store starts with the bars received before ``loaded_before``. Only tickers with a changed
+    bar are cleaned again and written.
+    """
+    base = store.job_dir(spark, "bar_restatement", out_dir)
+    raw = tables.price_bars(spark, folder)
+    if not restatement.next_version(spark, base):
+        first = cleaning.clean_bars(raw.where(F.col("received_at") < F.lit(loaded_before).cast("timestamp")))
+        first = store.cut_lineage(first)
+        restatement.write_version(spark, base, restatement.compare_bars(first.limit(0), first), first)
+    stored = restatement.stored_bars(spark, base)
+    changes = store.cut_lineage(restatement.compare_bars(stored, cleaning.clean_bars(raw)))
+    changed = changes.where(F.col("first_change").isNotNull()).select(F.col("ticker").alias("changed"))
+    changed = checked_broadcast(changed, cleaning.TICKER_BROADCAST_ROWS)
+    again = raw.join(changed, cleaning.normalize_ticker(raw["ticker"]) == F.col("changed"), "left_semi")
+    return restatement.write_version(spark, base, changes, cleaning.clean_bars(again))
+
+
 # --- macro --------------------------------------------------------------------
 
+def point_in_time_macro_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every clean bar with the macro figures that were public on its date, free of later revisions."""
+    base = store.job_dir(spark, "point_in_time_macro", out_dir)
+    bars = store.cut_lineage(panel.clean_bars(spark, folder).select("ticker", "date"))
+    known = vintages.known_values(tables.macro_observations(spark, folder), tables.macro_series(spark, folder))
+    store.write_stage(vintages.point_in_time_join(bars, known), _rel(base, "point_in_time_macro"))
+    return spark.read.parquet(_rel(base, "point_in_time_macro"))
+
+
 def macro_landing_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Current vintage per series and period, long and wide tables written."""
     base = store.job_dir(spark, "macro_landing", out_dir)
@@ -219,6 +250,27 @@ ANTI JOIN first_load f ON e.ticker = f.ticker AND e.date = f.date
 """
 
 
+def _bar_restatement_sql() -> str:
+    early = "(SELECT * FROM price_bars WHERE received_at < TIMESTAMPTZ '2025-01-05 00:00:00+00')"
+    same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in cleaning.BAR_VALUES)
+    return f"""
+WITH o AS ({_clean_bars_over(early)}), n AS ({cleaning.CLEAN_BARS_SQL}),
+c AS (SELECT coalesce(o.ticker, n.ticker) AS ticker, coalesce(o.date, n.date) AS date,
+             CASE WHEN o.date IS NULL THEN 'added' WHEN n.date IS NULL THEN 'removed' WHEN {same} THEN 'unchanged' ELSE 'revised' END AS what
+      FROM o FULL JOIN n ON o.ticker = n.ticker AND o.date = n.date)
+SELECT ticker, count(*) FILTER (WHERE what = 'added') AS added, count(*) FILTER (WHERE what = 'revised') AS revised,
+       count(*) FILTER (WHERE what = 'removed') AS removed, count(*) FILTER (WHERE what = 'unchanged') AS unchanged,
+       min(date) FILTER (WHERE what <> 'unchanged') AS first_change
+FROM c GROUP BY ticker
+"""
+
+
+# Reference SQL (DuckDB): the change log of the first restatement after the first load.
+BAR_RESTATEMENT_SQL = _bar_restatement_sql()
+# Reference SQL (DuckDB): clean bars with the macro figures public on their dates.
+POINT_IN_TIME_MACRO_SQL = vintages.point_in_time_sql(cleaning.CLEAN_BARS_SQL)
+
+
 # --- digest -------------------------------------------------------------------
 
 def insight_digest_job(spark: SparkSession, folder: str, out_dir: str | None = None,

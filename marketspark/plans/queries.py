@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import anomaly, cleaning, describe, evaluation, indicators, macro, signals
+from marketspark.operators import anomaly, cleaning, describe, evaluation, indicators, macro, sectors, signals, vintages
 from marketspark.plans import panel
 from marketspark.sources import store, tables
 
@@ -247,6 +247,21 @@ def sharpe(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.sharpe(panel.current_predictions(spark, folder))
 
 
+def signal_backtest_costs(spark: SparkSession, folder: str, cost: float = evaluation.TRADE_COST) -> DataFrame:
+    """What is left of each model's sign strategy after a day's delay and trading costs."""
+    return evaluation.signal_backtest_costs(panel.current_predictions(spark, folder), cost)
+
+
+def sector_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily equal-weight sector returns and their rolling correlation with the benchmark."""
+    return sectors.sector_rollup(panel.clean_bars(spark, folder), tables.listings(spark, folder))
+
+
+def macro_revision_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each published figure was revised, and by how much last."""
+    return vintages.revision_audit(tables.macro_observations(spark, folder))
+
+
 def information_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.information_coefficient(panel.current_predictions(spark, folder))
 
