@@ -124,31 +124,37 @@ def garch_fit(r: np.ndarray) -> dict:
 
 # --- STL (Cleveland et al. 1990) ------------------------------------------------------
 
+#: Neighbours held at once while smoothing.
+SMOOTH_CELLS = 1 << 18
 
-def _loess(x: np.ndarray, y: np.ndarray, w: np.ndarray, at: np.ndarray, span: int,
-           degree: int = 1) -> np.ndarray:
-    """Locally weighted fit of ``y(x)`` evaluated at ``at`` with ``span`` neighbours."""
-    n = len(x)
-    out = np.empty(len(at))
+
+def smooth(y: np.ndarray, w: np.ndarray, span: int, beyond: int = 0) -> np.ndarray:
+    """Locally linear fits of evenly spaced values (the last axis), each from its ``span`` nearest neighbours.
+
+    Also ``beyond`` places before the first value and after the last one. Only the neighbours are
+    looked at, for blocks of places at once, so long series with a narrow span stay cheap. Where
+    every neighbour has weight 0, all count alike.
+    """
+    n = y.shape[-1]
     q = min(span, n)
-    for k, x0 in enumerate(at):
-        dist = np.abs(x - x0)
-        h = np.partition(dist, q - 1)[q - 1]
-        if span > n:
-            h += (span - n) / 2.0
-        h = max(h, 1e-12)
-        u = np.clip(dist / h, 0, 1)
-        wt = w * (1 - u ** 3) ** 3
-        if wt.sum() <= 0:
-            out[k] = np.nan
-            continue
-        if degree == 0:
-            out[k] = float(wt @ y / wt.sum())
-            continue
-        xm = float(wt @ x / wt.sum())
-        var = float(wt @ (x - xm) ** 2)
-        b = float(wt @ ((x - xm) * y)) / var if var > 1e-12 else 0.0
-        out[k] = float(wt @ y / wt.sum()) + b * (x0 - xm)
+    out = np.empty((*y.shape[:-1], n + 2 * beyond))
+    places = out.shape[-1]
+    step = max(1, SMOOTH_CELLS * n // (q * y.size))
+    values, weights = (np.lib.stride_tricks.sliding_window_view(a, q, axis=-1) for a in (y, w))
+    for start in range(0, places, step):
+        at = np.arange(start, min(start + step, places)) - beyond
+        first = np.clip(at - q // 2, 0, n - q)
+        x = first[:, None] + np.arange(q) - at[:, None]
+        reach = np.maximum(np.abs(x).max(axis=1) + max(span - n, 0) / 2.0, 1e-12)
+        near = (1 - np.minimum(np.abs(x) / reach[:, None], 1) ** 3) ** 3
+        wt, yw = near * weights[..., first, :], values[..., first, :]
+        wt = np.where(wt.sum(axis=-1, keepdims=True) > 0, wt, near + 1e-12)
+        total = wt.sum(axis=-1)
+        mean_x, mean_y = (wt * x).sum(axis=-1) / total, (wt * yw).sum(axis=-1) / total
+        off = x - mean_x[..., None]
+        spread = (wt * off * off).sum(axis=-1)
+        slope = np.divide((wt * off * (yw - mean_y[..., None])).sum(axis=-1), spread, out=np.zeros(total.shape), where=spread > 1e-12)
+        out[..., start:start + len(at)] = mean_y - slope * mean_x
     return out
 
 
@@ -169,32 +175,25 @@ def stl(y: np.ndarray, period: int = 12, seasonal: int = 7, robust: bool = True,
     n = len(y)
     trend_span = _odd(1.5 * period / (1 - 1.5 / seasonal))
     low_span = _odd(period)
-    t_idx = np.arange(n, dtype="float64")
-    trend = np.zeros(n)
-    season = np.zeros(n)
-    rw = np.ones(n)
+    trend, season, rw = np.zeros(n), np.zeros(n), np.ones(n)
+    longer = n % period or period
+    index = np.arange(period)[:, None] + period * np.arange(-(-n // period))
     for it in range(outer if robust else 1):
         for _ in range(inner):
             detr = y - trend
             cycle = np.zeros(n + 2 * period)
-            for s in range(period):
-                idx = np.arange(s, n, period)
-                pos = idx.astype("float64") / period
-                at = np.r_[pos[0] - 1, pos, pos[-1] + 1]
-                sm = _loess(pos, detr[idx], rw[idx], at, seasonal)
-                cycle[s] = sm[0]
-                cycle[idx + period] = sm[1:-1]
-                last = idx[-1] + 2 * period
-                if last < n + 2 * period:
-                    cycle[last] = sm[-1]
+            for rows in (slice(0, longer), slice(longer, period)):  # the same day of every period, by number of periods
+                if rows.start < rows.stop:
+                    days = index[rows] if rows.stop == longer else index[rows, :-1]
+                    places = np.pad(days + period, ((0, 0), (1, 1)), mode="reflect", reflect_type="odd")
+                    cycle[places] = smooth(detr[days], rw[days], seasonal, beyond=1)
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-            low = _loess(t_idx, low, np.ones(n), t_idx, low_span)
-            season = cycle[period:period + n] - low
-            trend = _loess(t_idx, y - season, rw, t_idx, trend_span)
+            season = cycle[period:period + n] - smooth(low, np.ones(n), low_span)
+            trend = smooth(y - season, rw, trend_span)
         if robust:
             resid = y - season - trend
             h = 6.0 * np.median(np.abs(resid))
-            if h <= 0:
+            if h <= 1e-12 * np.ptp(y):  # an exact fit, up to rounding
                 break
             u = np.clip(np.abs(resid) / h, 0, 1)
             rw = (1 - u ** 2) ** 2

@@ -195,6 +195,29 @@ def decomposition_job(spark: SparkSession, folder: str, out_dir: str | None = No
     return fo.decomposition_status(monthly, spark.read.parquet(f"{base}/summary"))
 
 
+def daily_decomposition_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Decompose every daily indicator by trading days of the year.
+
+    Values count, not days: gaps are not filled. Written are the components, the indicators left out
+    as too short, and all trends aligned on date, daily ones in place of their monthly versions.
+    """
+    from marketspark.operators import forecasting as fo
+    base = store.job_dir(spark, "daily_decomposition", out_dir)
+    daily = tables.macro_series(spark, folder).where(F.col("frequency") == "D").select(F.col("name").alias("indicator"))
+    values = panel.macro_long(spark, folder).where(F.col("value").isNotNull())
+    values = store.cut_lineage(values.join(daily, "indicator", "left_semi").select("indicator", F.col("date").alias("ds"), F.col("value").alias("y")))
+    shortest = 2 * fo.DAILY_PERIOD
+    found = fo.stl_decompose(values, period=fo.DAILY_PERIOD, min_months=shortest)
+    store.write_stage(found.withColumnRenamed("ds", "date"), f"{base}/components")
+    components = spark.read.parquet(f"{base}/components")
+    lengths = daily.join(values.groupBy("indicator").agg(F.count(F.lit(1)).alias("values")), "indicator", "left").fillna(0, "values")
+    store.write_stage(lengths.where(F.col("values") < shortest), f"{base}/too_short")
+    trends = components.select("indicator", F.col("date").alias("ds"), "trend")
+    monthly = stl_decompose(spark, folder).join(trends.select("indicator").distinct(), "indicator", "left_anti")
+    store.write_stage(fo.trend_table(trends.unionByName(monthly.select("indicator", "ds", "trend"))), f"{base}/trends")
+    return components
+
+
 def _forecast(spark: SparkSession, folder: str) -> DataFrame:
     from marketspark.operators import forecasting as fo
     return fo.macro_forecast(_monthly(spark, folder))
