@@ -43,13 +43,18 @@ Learner = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
 def training_set(features: DataFrame, columns=FEATURES, label: str = LABEL,
                  key: str = "ticker") -> DataFrame:
     """Complete rows only: the feature array in ``columns`` order and the label."""
-    present = [c for c in columns if c in features.columns]
-    vals = [F.col(c).cast("double") for c in present]
-    complete = F.col(label).isNotNull()
-    for v in vals:
-        complete = complete & v.isNotNull()
-    return features.where(complete).select(
-        key, "date", F.array(*vals).alias("features"), F.col(label).cast("double").alias("label"))
+    return _complete(features, columns).where(F.col(label).isNotNull()).select(
+        key, "date", "features", F.col(label).cast("double").alias("label"))
+
+
+def unlabelled_rows(features: DataFrame, columns=FEATURES, label: str = LABEL, key: str = "ticker") -> DataFrame:
+    """The newest rows, whose features are complete but whose label lies in the future."""
+    return _complete(features, columns).where(F.col(label).isNull()).select(key, "date", "features")
+
+
+def _complete(features: DataFrame, columns) -> DataFrame:
+    values = F.array(*[F.col(c).cast("double") for c in columns if c in features.columns])
+    return features.withColumn("features", values).where(F.forall("features", lambda v: v.isNotNull()))
 
 
 def assign_folds(train: DataFrame, n_splits: int = N_SPLITS, min_rows: int = MIN_TRAIN_ROWS,

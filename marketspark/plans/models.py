@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,18 +98,50 @@ def tuned_model_job(spark: SparkSession, folder: str, out_dir: str | None = None
     return preds.select("model", "ticker", "fold", "date", "actual", "predicted")
 
 
-def fit_model_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> str:
-    """Refit both boosters on every labelled row per ticker and write the model table."""
+def shared_store(spark: SparkSession, train: DataFrame) -> str:
+    """The folder of models fitted on exactly these rows, below the session's checkpoint directory.
+
+    Queries that name no store meet here, so the models of one training set are fitted once.
+    """
     from marketspark.functions import trees
     from marketspark.operators import learning
     from marketspark.sources import store
-    base = store.job_dir(spark, "model_store", out_dir)
-    train = store.cut_lineage(training_set(spark, folder))
-    store.write_stage(learning.tune_booster(train), f"{base}/tuning")
-    best = spark.read.parquet(f"{base}/tuning").where("is_best").select("ticker", "params")
-    baseline = learning.final_models(train, "baseline", default_params=trees.BASELINE_PARAMS)
-    tuned = learning.final_models(train, "tuned", best, policy="leafwise")
-    store.write_stage(baseline.unionByName(tuned), f"{base}/models", ["model"])
+    rows = train.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("ticker", "date", "features", "label"))).first()
+    settings = trees.BASELINE_PARAMS, trees.MAX_BINS, learning.TUNING_TRIALS, learning.TUNING_FOLDS, learning.EARLY_STOP, learning.SEED
+    name = hashlib.sha256(repr((*rows, settings)).encode()).hexdigest()[:32]
+    return f"{store.checkpoint_root(spark)}/marketspark/models/{name}"
+
+
+def fit_absent_models(spark: SparkSession, train: DataFrame, base: str) -> None:
+    """Refit both boosters on every labelled row of each ticker, but only those that the store lacks."""
+    from marketspark.functions import trees
+    from marketspark.operators import learning
+    from marketspark.sources import store
+
+    def absent(rows: DataFrame, model: str) -> DataFrame:
+        if not store.is_written(spark, f"{base}/models"):
+            return rows
+        return store.cut_lineage(rows.join(load_models(spark, base, model).select("ticker"), "ticker", "left_anti"))
+
+    def add(models: DataFrame) -> None:
+        models.write.mode("append").partitionBy("model").parquet(f"{base}/models")
+
+    new = absent(train, "baseline")
+    if not new.isEmpty():
+        add(learning.final_models(new, "baseline", default_params=trees.BASELINE_PARAMS))
+    long = train.groupBy("ticker").count().where(F.col("count") >= validation.MIN_TRAIN_ROWS)
+    new = absent(train.join(long, "ticker", "left_semi"), "tuned")
+    if not new.isEmpty():
+        best = store.cut_lineage(learning.tune_booster(new).where("is_best").select("ticker", "params"))
+        add(learning.final_models(new, "tuned", best, policy="leafwise"))
+
+
+def fit_model_store(spark: SparkSession, folder: str, out_dir: str | None = None, train: DataFrame | None = None) -> str:
+    """A folder with both boosters of every ticker; those that it holds already are not fitted again."""
+    from marketspark.sources import store
+    train = store.cut_lineage(training_set(spark, folder)) if train is None else train
+    base = out_dir or shared_store(spark, train)
+    fit_absent_models(spark, train, base)
     return base
 
 
@@ -129,13 +163,45 @@ def model_store(spark: SparkSession, folder: str, out_dir: str | None = None) ->
         "model", "ticker", "features", "means", "scales", "n_rows", "params")
 
 
+def latest_scoring_job(spark: SparkSession, folder: str, out_dir: str | None = None, store_dir: str | None = None) -> DataFrame:
+    """Predict the coming return of every ticker's newest bars with its stored models; a rerun replaces the scores."""
+    from marketspark.operators import learning
+    from marketspark.sources import store
+    base = store.job_dir(spark, "latest_scores", out_dir)
+    features = panel.feature_matrix(spark, folder).select("ticker", "date", *validation.FEATURES, validation.LABEL)
+    features = store.cut_lineage(features)
+    train = validation.training_set(features)
+    store_dir = fit_model_store(spark, folder, store_dir, train)
+    scores = learning.latest_scores(load_models(spark, store_dir), train, validation.unlabelled_rows(features))
+    store.write_stage(scores, f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores")
+
+
+def pooled_model_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One boosted-tree model for all tickers, validated walk-forward by date.
+
+    Writes the predictions by model and ticker, their metrics per ticker, and the model of all rows.
+    """
+    from marketspark.operators import learning, pooled
+    from marketspark.plans import jobs
+    from marketspark.sources import store
+    base = store.job_dir(spark, "pooled_model", out_dir)
+    train = store.cut_lineage(training_set(spark, folder))
+    jobs.write_predictions(pooled.walk_forward(train), f"{base}/predictions")
+    preds = jobs.read_predictions(spark, f"{base}/predictions", model="pooled")
+    store.write_stage(learning.comparison_of(preds), f"{base}/comparison")
+    if not train.isEmpty():
+        pooled.fit(train).write().overwrite().save(f"{base}/model")
+    return preds.select("model", "ticker", "fold", "date", "actual", "predicted")
+
+
 def _shap(spark: SparkSession, folder: str, store_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """Contributions and training rows; models are fitted only if ``store_dir`` does not hold them yet."""
     from marketspark.operators import learning
     from marketspark.sources import store
-    if store_dir is None or not store.is_written(spark, f"{store_dir}/models"):
-        store_dir = fit_model_store(spark, folder, store_dir)
     train = store.cut_lineage(training_set(spark, folder))
+    if store_dir is None or not store.is_written(spark, f"{store_dir}/models"):
+        store_dir = fit_model_store(spark, folder, store_dir, train)
     out = store.job_dir(spark, "shap_values")
     store.write_stage(learning.shap_values(load_models(spark, store_dir), train), out)
     return spark.read.parquet(out), train
