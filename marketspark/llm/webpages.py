@@ -1,12 +1,19 @@
 """The main text of web pages, with boilerplate found by suffix arrays over each host.
 
-A page becomes a stream of text blocks. Blocks inside its article (or main) element are its
-text, and menus, headers, footers, sidebars, forms and scripts go with their elements. The
-blocks elsewhere are judged by their host: the word streams of its pages are taken apart into
-suffixes, and suffixes that begin with the same ``min_words`` words are brought together.
-Where such an interval holds at least ``MIN_PAGES`` pages of different content, the run is
-boilerplate and is cut out; the other runs stay, unless their element is named as an advert,
-notice or comment. On a host with two contents only, runs that both have are boilerplate.
+A page becomes a stream of text blocks, in its article (or main) element or outside of it.
+Menus, headers, footers, sidebars, forms and scripts go with their elements. Everything else
+is judged by its host: the word streams of its pages are taken apart into suffixes, and
+suffixes that begin with the same ``min_words`` words are brought together. Where such an
+interval holds enough pages of different content, the run is boilerplate and is cut out; the
+other runs stay.
+
+Outside the articles three contents are enough, or all of a host that has fewer. Articles quote
+each other, so a run inside them must stand in three quarters of the host's contents, and in
+three at least. Only blocks in which a sentence that common begins are searched there.
+
+Names of elements are a hint where repetition tells nothing: blocks outside the article that are
+named as an advert, notice or comment go, and inside it only those that are named exactly as
+comments, adverts, menus or sidebars.
 
 Pages are told apart by their content, not by their id: by the text of their article, or else
 by the block that marks them most, the one with most words for each time it occurs on the
@@ -19,15 +26,16 @@ Character references are decoded, white space inside a block becomes one space,
 are joined by an empty line.
 
 Defined results: null and empty pages have the empty text; unclosed elements end with their
-parent; repeated rows get one result each; a page without a valid url belongs to the host ''.
+parent, and a tag, comment or script that never ends takes the rest of the page, as in a
+browser; repeated rows get one result each; a page without a valid url belongs to the host ''.
+Reading a page takes time in proportion to its length, whatever its markup.
 """
 
 from __future__ import annotations
 
-import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,11 +48,16 @@ MIN_WORDS = 8
 MIN_PAGES = 3
 #: Sketches of up to 2 ** 4 values count exactly, which is more than MIN_PAGES.
 _SKETCH = 4
-
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|iframe|textarea|svg|title|select|button|object)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    | <[!?][^>]*>""", re.VERBOSE | re.IGNORECASE | re.DOTALL)
+#: Share of a host's contents that must have a run inside an article, counted exactly up to 2 ** 12 contents and within 2% beyond.
+ARTICLE_SHARE = 0.75
+ARTICLE_SKETCH = 12
+
+# What follows the name in a tag; quotes count only after an equals sign.
+_REST = r"""(?:[^>=]|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|))*+"""
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|noscript|template|iframe|textarea|svg|title|select|button|object)(?=[\s/>]){_REST}(?:>|\Z).*?(?:</(?P=raw)(?=[\s/>])[^>]*+(?:>|\Z)|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>{_REST})(?:>|\Z)
+    | <[!?/][^>]*+(?:>|\Z)""", re.VERBOSE | re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 # Elements that are never part of the main text.
@@ -53,6 +66,9 @@ _CHROME = set("nav header footer aside form head dialog menu".split())
 _CHROME_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
     notice notices nav navbar navigation menu breadcrumb breadcrumbs sidebar aside header masthead footer comment comments disqus respond replies
     share sharing social related recommended newsletter subscribe subscription signup login popup modal overlay search contentinfo complementary""".split())
+# Inside an article only these whole names count: comments differ on every page, so repetition can't tell them.
+_ARTICLE_NAMES = set("""ad ads advert advertisement comment comments comment-list comments-area disqus_thread respond replies
+    nav navbar navigation sidebar complementary""".split())
 _ARTICLE = {"article", "main"}
 _PAGE = {"html", "body", *_ARTICLE}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -70,6 +86,7 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, bool]]]:
     # Open elements: tag, whether its text goes, whether it is hidden, whether it is named as boilerplate, whether it is in the article,
     # whether that article is inside a named element.
     open_: list[tuple[str, bool, bool, bool, bool, bool]] = [("", False, False, False, False, False)]
+    tags: Counter[str] = Counter()
     text: list[str] = []
 
     def flush() -> None:
@@ -97,28 +114,30 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, bool]]]:
         if tag in _VOID:
             continue
         if token["end"]:
-            for k in range(len(open_) - 1, 0, -1):
-                if open_[k][0] == tag:
-                    if open_[k][1:] != open_[k - 1][1:]:
-                        flush()
-                    del open_[k:]
+            while tags[tag]:
+                closed = open_[-1]
+                if closed[0] == tag and closed[1:] != open_[-2][1:]:
+                    flush()
+                tags[open_.pop()[0]] -= 1
+                if closed[0] == tag:
                     break
             continue
         closes = _CLOSES.get(tag, set() if tag in _INLINE else {"p"})
         while open_[-1][0] in closes:
-            open_.pop()
+            tags[open_.pop()[0]] -= 1
         _, gone, hidden, named, article, wrapped = open_[-1]
         rest = token["rest"]
         if tag in _ARTICLE and not article:
             # The names around an article, such as "content-sidebar-wrap", tell of the page's layout.
             article, named, wrapped = True, False, named and tag != "main"
         elif rest and tag not in _PAGE:
-            hidden, named = hidden or _HIDDEN.search(rest) is not None, named or _named(rest)
+            hidden, named = hidden or _HIDDEN.search(rest) is not None, named or _named(rest, article)
         now = (gone or tag in _CHROME, hidden, named, article, wrapped)
         if now != open_[-1][1:]:
             flush()
         if not rest.endswith("/"):
             open_.append((tag, *now))
+            tags[tag] += 1
     if at < len(page) and not open_[-1][1]:
         text.append(page[at:])
     flush()
@@ -127,8 +146,9 @@ def page_blocks(page: str | None) -> tuple[list[str], list[tuple[str, bool]]]:
     return [block for block, wrapped in article_blocks if beside or not wrapped], others
 
 
-def _named(rest: str) -> bool:
-    return any(not _CHROME_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(x).lower())) for x in _NAMES.findall(rest))
+def _named(rest: str, article: bool) -> bool:
+    names = " ".join(map("".join, _NAMES.findall(rest))).lower()
+    return not (_ARTICLE_NAMES.isdisjoint(names.split()) if article else _CHROME_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
 
 
 def main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", page: str = "html", min_words: int = MIN_WORDS,
@@ -137,19 +157,53 @@ def main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", p
 
     The blocks outside the articles and their unique runs are written below ``out_dir`` or the checkpoint folder first.
     """
+    spark, path = pages.sparkSession, job_dir(pages.sparkSession, "page-texts", out_dir)
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(page).alias("html"))
-    source = source.withColumn("page", F.xxhash64("page_id", "url", "html"))
     host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit(""))
-    schema = "page long, host string, article long, place int, block string, named boolean"
-    path = job_dir(pages.sparkSession, "page-texts", out_dir)
-    source.select("page", host.alias("host"), "html").mapInArrow(_outside, schema).write.parquet(f"{path}/blocks")
-    blocks = pages.sparkSession.read.schema(schema).parquet(f"{path}/blocks")
+    blocks_of = F.arrow_udf(_blocks, "struct<article:array<string>, others:array<struct<block:string, named:boolean>>>")
+    source.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("page"), host.alias("host"), blocks_of("html").alias("b")).select(
+        "page_id", "url", "page", "host", F.when(F.size("b.article") > 0, F.xxhash64("b.article")).alias("article"),
+        F.col("b.article").alias("inside"), F.col("b.others").alias("outside")).write.parquet(f"{path}/blocks")
+    parsed = spark.read.parquet(f"{path}/blocks")
+
+    blocks = parsed.select("page", "host", "article", F.posexplode("outside").alias("place", "b")).select("page", "host", "article", "place", "b.*")
     (blocks.join(unique_runs(with_content(blocks), min_words), ["host", "block"]).where("not named").select("page", "place", "kept").distinct()
      .groupBy("page").agg(F.sort_array(F.collect_list(F.struct("place", "kept"))).alias("runs"))
      .select("page", F.array_join("runs.kept", "\n\n").alias("rest")).write.parquet(f"{path}/unique-runs"))
-    texts = source.mapInArrow(_inside, f"page_id {source.schema['page_id'].dataType.simpleString()}, url string, page long, text string")
-    rest = pages.sparkSession.read.schema("page long, rest string").parquet(f"{path}/unique-runs")
-    return texts.join(rest, "page", "left").select("page_id", "url", F.concat_ws("\n\n", F.nullif("text", F.lit("")), "rest").alias("text"))
+    article_cuts(parsed, min_words).write.parquet(f"{path}/article-cuts")
+    rest = spark.read.schema("page long, rest string").parquet(f"{path}/unique-runs")
+    cuts = spark.read.schema("page long, cuts map<int,string>").parquet(f"{path}/article-cuts")
+    inside = F.filter(F.transform("inside", lambda block, i: F.coalesce(F.try_element_at("cuts", i), block)), lambda block: block != "")
+    text = F.concat_ws("\n\n", F.nullif(F.array_join(inside, "\n\n"), F.lit("")), "rest")
+    return parsed.join(rest, "page", "left").join(cuts, "page", "left").select("page_id", "url", text.alias("text"))
+
+
+def _blocks(pages: pa.Array) -> pa.Array:
+    others = pa.list_(pa.struct([("block", pa.string()), ("named", pa.bool_())]))
+    return pa.array([page_blocks(page.as_py()) for page in pages], pa.struct([("article", pa.list_(pa.string())), ("others", others)]))
+
+
+def article_cuts(parsed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(page, cuts): by place, what is left of the article blocks with a run that most contents of their host have.
+
+    The first words of each sentence find the blocks, as two numbers a sentence; only those blocks are
+    taken apart into suffixes.
+    """
+    articles = parsed.where(F.col("article").isNotNull())
+    versions = articles.groupBy("host", "article").agg(F.min("page").alias("page"))
+    hosts = versions.groupBy("host").agg(F.greatest(F.lit(MIN_PAGES), F.ceil(F.count("*") * ARTICLE_SHARE)).alias("needed"))
+    sites = hosts.select(F.xxhash64("host").alias("site"), "needed")
+    head = F.lit(rf"(?:^|(?<=[.!?] ))(?=((?:\S+ ){{{min_words - 1}}}\S+))")
+    heads = lambda block: F.transform(F.regexp_extract_all(block, head, F.lit(1)), lambda words: F.xxhash64(words))
+    starts = articles.join(versions, "page", "left_semi").select(
+        F.xxhash64("host").alias("site"), F.explode(F.array_distinct(F.flatten(F.transform("inside", heads)))).alias("head"))
+    common = starts.groupBy("site", "head").count().join(sites, "site").where("count >= needed").select("site", "head")
+    blocks = articles.select("page", "host", F.col("article").alias("content"), F.posexplode("inside").alias("place", "block"))
+    places = blocks.select("page", "place", F.xxhash64("host").alias("site"), F.explode(heads(F.col("block"))).alias("head"))
+    found = blocks.join(places.join(common, ["site", "head"], "left_semi"), ["page", "place"], "left_semi")
+    left = unique_runs(found.select("host", "block", "content"), min_words, hosts, ARTICLE_SKETCH)
+    return (found.join(left, ["host", "block"], "left").select("page", "place", F.coalesce("kept", F.lit("")).alias("kept")).distinct()
+            .groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("place", "kept"))).alias("cuts")))
 
 
 def with_content(blocks: DataFrame) -> DataFrame:
@@ -161,39 +215,21 @@ def with_content(blocks: DataFrame) -> DataFrame:
     return blocks.join(contents, "page").select("host", "block", "content")
 
 
-def unique_runs(blocks: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(host, block, kept): what is left of each block (columns host, block, content) without the boilerplate of its host."""
-    needed = F.least(F.lit(MIN_PAGES), F.theta_sketch_estimate(F.theta_sketch_agg("content", _SKETCH)))
-    hosts = blocks.groupBy("host").agg(needed.alias("needed"))
-    blocks = blocks.groupBy("host", "block").agg(F.theta_sketch_agg("content", _SKETCH).alias("contents")).withColumn("words", F.split("block", " "))
+def unique_runs(blocks: DataFrame, min_words: int = MIN_WORDS, hosts: DataFrame | None = None, sketch: int = _SKETCH) -> DataFrame:
+    """(host, block, kept): what is left of each block (columns host, block, content) without the boilerplate of its host.
+
+    ``hosts`` says how many contents must share a run (columns host, needed).
+    """
+    if hosts is None:
+        needed = F.least(F.lit(MIN_PAGES), F.theta_sketch_estimate(F.theta_sketch_agg("content", sketch)))
+        hosts = blocks.groupBy("host").agg(needed.alias("needed"))
+    blocks = blocks.groupBy("host", "block").agg(F.theta_sketch_agg("content", sketch).alias("contents")).withColumn("words", F.split("block", " "))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - min_words + 1, F.lit(1)))
     heads = F.transform(starts, lambda i: F.array_join(F.slice("words", i, min_words), " "))
     suffixes = blocks.select("host", "block", "contents", F.posexplode(heads).alias("start", "head"))
-    found = suffixes.groupBy("host", "head").agg(F.theta_sketch_estimate(F.theta_union_agg("contents", _SKETCH)).alias("found")).where("found > 1")
+    found = suffixes.groupBy("host", "head").agg(F.theta_sketch_estimate(F.theta_union_agg("contents", sketch)).alias("found")).where("found > 1")
     shared = found.join(hosts, "host").where("found >= needed").select("host", "head")
     covered = suffixes.join(shared, ["host", "head"]).groupBy("host", "block").agg(F.collect_set("start").alias("covered"))
     inside = lambda i: F.exists("covered", lambda start: (start <= i) & (i < start + min_words))
     kept = F.when(F.col("covered").isNull(), F.col("block")).otherwise(F.array_join(F.filter("words", lambda _, i: ~inside(i)), " "))
     return blocks.join(covered, ["host", "block"], "left").select("host", "block", kept.alias("kept")).where("kept <> ''")
-
-
-def _outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text blocks outside the articles, one row each, with a checksum of the article of their page."""
-    for batch in batches:
-        rows = []
-        for row, page in enumerate(batch.column("html")):
-            article, others = page_blocks(page.as_py())
-            checksum = int.from_bytes(hashlib.blake2b("\n".join(article).encode(), digest_size=8).digest(), signed=True) if article else None
-            rows += [(row, checksum, place, *block) for place, block in enumerate(others)]
-        if rows:
-            row, article, place, block, named = map(list, zip(*rows))
-            yield pa.RecordBatch.from_arrays([batch.column("page").take(pa.array(row)), batch.column("host").take(pa.array(row)), pa.array(article, pa.int64()),
-                                              pa.array(place, pa.int32()), pa.array(block, pa.string()), pa.array(named)],
-                                             ["page", "host", "article", "place", "block", "named"])
-
-
-def _inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the articles."""
-    for batch in batches:
-        texts = pa.array(["\n\n".join(page_blocks(page.as_py())[0]) for page in batch.column("html")], pa.string())
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), batch.column("page"), texts], ["page_id", "url", "page", "text"])
