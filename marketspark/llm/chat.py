@@ -8,18 +8,22 @@ running sums within chunks of turns, on top of running sums over the chunks.
 
 Defined results: a null text is empty; a null role is the speaker ``unknown``; identical
 rows are one message; messages with the same turn are ordered by role and text; messages
-without a turn come first; markers inside a text are broken up, so that a text cannot end its
-own message. A dialogue with system messages only has no view.
+without a turn come first; markers inside a text or a name are broken up, and a name stands on one
+line, so that neither can end its message or forge another. A dialogue with system messages only has no view.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_TURNS = 1024
 
 
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, r"<\|(?=im_(start|end)\|>)", "< |")
+
+
 def perspectives(messages: DataFrame, *, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", system_role: str = "system") -> DataFrame:
     """One row per conversation, participant (``assistant``) and message.
@@ -29,13 +33,13 @@ def perspectives(messages: DataFrame, *, conversation: str = "conv_id", turn: st
     """
     said = messages.select(F.col(conversation).alias("conv_id"), F.col(turn).alias("turn"),
                            F.coalesce(F.col(role).cast("string"), F.lit("unknown")).alias("speaker"),
-                           F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(?=im_(start|end)\|>)", "< |").alias("text")).distinct()
+                           _unmarked(F.coalesce(F.col(text), F.lit(""))).alias("text")).distinct()
     speakers = said.where(F.col("speaker") != system_role).select(F.col("conv_id").alias("of"), F.col("speaker").alias("assistant")).distinct()
     views = said.join(speakers, F.col("conv_id").eqNullSafe(F.col("of"))).drop("of")
 
     own = F.col("speaker") == F.col("assistant")
     head = (F.when(own, "<|im_start|>assistant\n").when(F.col("speaker") == system_role, "<|im_start|>system\n")
-            .otherwise(F.concat(F.lit("<|im_start|>user name="), F.col("speaker"), F.lit("\n"))))
+            .otherwise(F.concat(F.lit("<|im_start|>user name="), _unmarked(F.regexp_replace("speaker", r"[\p{Cntrl}\u2028\u2029]+", " ")), F.lit("\n"))))
     views = views.select("conv_id", "assistant", "turn", "speaker", own.alias("own"), F.length(head).alias("head"),
                          F.concat(head, "text", F.lit("<|im_end|>\n")).alias("content"), F.floor(F.col("turn") / CHUNK_TURNS).alias("chunk"))
 

@@ -161,25 +161,39 @@ class Pseudonyms:
         number = self.permute(int.from_bytes(bytes(parts)), 1 << 32, "ip", lambda n: n >> 24 not in (0, 127) and n >> 24 < 224)
         return ".".join(map(str, number.to_bytes(4)))
 
-    def _day(self, year: int, month: int, day: int) -> datetime.date | None:
+    def _day(self, year: int, month: int, day: int, valid: Callable[[datetime.date], bool] = lambda _: True) -> datetime.date | None:
         try:
             number = (datetime.date(year, month, day) - FIRST_DAY).days
         except ValueError:
             return None
-        return FIRST_DAY + datetime.timedelta(self.permute(number, DAYS, "date")) if 0 <= number < DAYS else None
+        date_of = lambda n: FIRST_DAY + datetime.timedelta(n)
+        return date_of(self.permute(number, DAYS, "date", lambda n: valid(date_of(n)))) if 0 <= number < DAYS else None
 
     def iso(self, value: str) -> str | None:
         new = self._day(*map(int, value.split("-")))
         return new and new.isoformat()
 
     def dmy(self, value: str) -> str | None:
+        """Dates are permuted among those that are read and written the same way, so no two share a pseudonym.
+
+        A second number above 12 puts the month first; with a single digit in either place, numbers are as long as before.
+        """
         mark = "." if "." in value else "/"
-        first, second, year = map(int, value.split(mark))
-        month_first = mark == "/" and second > 12
-        new = self._day(year, first, second) if month_first else self._day(year, second, first)
-        if not new:
-            return None
-        return mark.join([*(f"{x:02d}" for x in ((new.month, new.day) if month_first else (new.day, new.month))), str(new.year)])
+        first, second, year = value.split(mark)
+        month_first = mark == "/" and int(second) > 12
+        padded = len(first) == len(second) == 2
+        shape = lambda x: (len(x), x[0] == "0")
+
+        def written(day: datetime.date) -> tuple[str, str]:
+            parts = (day.month, day.day) if month_first else (day.day, day.month)
+            return tuple(f"{x:02d}" if padded or old[0] == "0" else str(x) for x, old in zip(parts, (first, second)))
+
+        def valid(day: datetime.date) -> bool:
+            new = written(day)
+            return (not month_first or day.day > 12) and (padded or [*map(shape, new)] == [shape(first), shape(second)])
+
+        new = self._day(int(year), *(map(int, (first, second) if month_first else (second, first))), valid)
+        return new and mark.join([*written(new), str(new.year)])
 
     def ssn(self, value: str) -> str | None:
         number = int(value.replace("-", ""))

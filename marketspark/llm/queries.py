@@ -8,6 +8,7 @@ text and returns its result as a table, with digests in place of long texts.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced by linked pseudonyms under the key in PSEUDONYM_KEY."""
-    key = os.environ.get("PSEUDONYM_KEY") or spark.conf.get("spark.marketspark.pseudonymKey", "change-this-key")
+    """Every document with its personal data replaced by linked pseudonyms under the key in PSEUDONYM_KEY.
+
+    Without one, a random key is drawn for this call: its pseudonyms are linked with each other, but not with those of other calls.
+    """
+    key = os.environ.get("PSEUDONYM_KEY") or spark.conf.get("spark.marketspark.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymize(table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
