@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-CACHED = 1 << 18
+#: Known words in each of two generations, and known pairs of tokens.
+CACHED = 1 << 17
 LONGEST_CACHED = 64
 #: Ways to cut texts into words, the finest first. One may be used if it leaves every piece whole, for then no merge crosses a cut.
 WORDS = (rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
@@ -78,6 +79,7 @@ class Coder(dict):
 
     def __init__(self, model: bytes):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
         kind = sentencepiece_model_pb2.ModelProto.SentencePiece
         if spec.trainer_spec.model_type != sentencepiece_model_pb2.TrainerSpec.BPE:
@@ -113,9 +115,10 @@ class Coder(dict):
         return b"".join(map(self.__getitem__, self.words.findall(self.normalize(text))))
 
     def __missing__(self, word: str) -> bytes:
-        packed = self.encode_word(word)
+        packed = self.older.get(word) or self.encode_word(word)
         if len(word) <= LONGEST_CACHED:
-            if len(self) >= CACHED:
+            if len(self) >= CACHED:  # words that are still in use come back from the older generation
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed
@@ -140,7 +143,7 @@ class Coder(dict):
     def fits(self, pair: int) -> bool:
         """Whether two tokens stay apart when their texts stand side by side; at the start of a text the left one is empty."""
         left, right = (self.tokens[i] for i in divmod(pair, len(self.tokens)))
-        if len(self.compatible) >= 4 * CACHED:
+        if len(self.compatible) >= 4 * CACHED:  # more than a corpus in a few languages has
             self.compatible.clear()
         fits = self.compatible[pair] = self.merged(left + right) == [x for x in (left, right) if x]
         return fits
