@@ -38,7 +38,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.sources.store import job_dir
@@ -163,14 +163,16 @@ def main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", p
     blocks_of = F.arrow_udf(_blocks, "struct<article:array<string>, others:array<struct<block:string, named:boolean>>>")
     source.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("page"), host.alias("host"), blocks_of("html").alias("b")).select(
         "page_id", "url", "page", "host", F.when(F.size("b.article") > 0, F.xxhash64("b.article")).alias("article"),
-        F.col("b.article").alias("inside"), F.col("b.others").alias("outside")).write.parquet(f"{path}/blocks")
+        F.col("b.article").alias("inside"), F.col("b.others").alias("outside"),
+        F.transform("b.article", lambda block: _sentence_heads(block, min_words)).alias("heads")).write.parquet(f"{path}/blocks")
     parsed = spark.read.parquet(f"{path}/blocks")
 
     blocks = parsed.select("page", "host", "article", F.posexplode("outside").alias("place", "b")).select("page", "host", "article", "place", "b.*")
     (blocks.join(unique_runs(with_content(blocks), min_words), ["host", "block"]).where("not named").select("page", "place", "kept").distinct()
      .groupBy("page").agg(F.sort_array(F.collect_list(F.struct("place", "kept"))).alias("runs"))
      .select("page", F.array_join("runs.kept", "\n\n").alias("rest")).write.parquet(f"{path}/unique-runs"))
-    article_cuts(parsed, min_words).write.parquet(f"{path}/article-cuts")
+    common_places(parsed).write.parquet(f"{path}/common-places")
+    article_cuts(parsed, spark.read.schema("page long, place int").parquet(f"{path}/common-places"), min_words).write.parquet(f"{path}/article-cuts")
     rest = spark.read.schema("page long, rest string").parquet(f"{path}/unique-runs")
     cuts = spark.read.schema("page long, cuts map<int,string>").parquet(f"{path}/article-cuts")
     inside = F.filter(F.transform("inside", lambda block, i: F.coalesce(F.try_element_at("cuts", i), block)), lambda block: block != "")
@@ -183,25 +185,37 @@ def _blocks(pages: pa.Array) -> pa.Array:
     return pa.array([page_blocks(page.as_py()) for page in pages], pa.struct([("article", pa.list_(pa.string())), ("others", others)]))
 
 
-def article_cuts(parsed: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """(page, cuts): by place, what is left of the article blocks with a run that most contents of their host have.
+def _sentence_heads(block: Column, words: int) -> Column:
+    """A number for the first ``words`` words of each sentence that has so many before the block ends."""
+    head = F.lit(rf"(?:^|(?<=[.!?] ))(?=((?:\S+ ){{{words - 1}}}\S+))")
+    return F.transform(F.regexp_extract_all(block, head, F.lit(1)), lambda found: F.xxhash64(found))
 
-    The first words of each sentence find the blocks, as two numbers a sentence; only those blocks are
-    taken apart into suffixes.
+
+def hosts_needed(parsed: DataFrame) -> DataFrame:
+    """(host, needed): how many different articles of a host must have a run before it counts as boilerplate."""
+    articles = parsed.where(F.col("article").isNotNull()).select("host", "article").distinct()
+    return articles.groupBy("host").agg(F.greatest(F.lit(MIN_PAGES), F.ceil(F.count("*") * ARTICLE_SHARE)).alias("needed"))
+
+
+def common_places(parsed: DataFrame) -> DataFrame:
+    """(page, place) of the article blocks in which a sentence begins that most articles of the host have.
+
+    Only numbers are moved, one for each sentence; each different article counts once.
     """
-    articles = parsed.where(F.col("article").isNotNull())
-    versions = articles.groupBy("host", "article").agg(F.min("page").alias("page"))
-    hosts = versions.groupBy("host").agg(F.greatest(F.lit(MIN_PAGES), F.ceil(F.count("*") * ARTICLE_SHARE)).alias("needed"))
-    sites = hosts.select(F.xxhash64("host").alias("site"), "needed")
-    head = F.lit(rf"(?:^|(?<=[.!?] ))(?=((?:\S+ ){{{min_words - 1}}}\S+))")
-    heads = lambda block: F.transform(F.regexp_extract_all(block, head, F.lit(1)), lambda words: F.xxhash64(words))
-    starts = articles.join(versions, "page", "left_semi").select(
-        F.xxhash64("host").alias("site"), F.explode(F.array_distinct(F.flatten(F.transform("inside", heads)))).alias("head"))
-    common = starts.groupBy("site", "head").count().join(sites, "site").where("count >= needed").select("site", "head")
-    blocks = articles.select("page", "host", F.col("article").alias("content"), F.posexplode("inside").alias("place", "block"))
-    places = blocks.select("page", "place", F.xxhash64("host").alias("site"), F.explode(heads(F.col("block"))).alias("head"))
-    found = blocks.join(places.join(common, ["site", "head"], "left_semi"), ["page", "place"], "left_semi")
-    left = unique_runs(found.select("host", "block", "content"), min_words, hosts, ARTICLE_SKETCH)
+    site = F.xxhash64("host").alias("site")
+    articles = parsed.where(F.col("article").isNotNull()).select("page", site, "article", "heads")
+    versions = articles.groupBy("site", "article").agg(F.first("heads").alias("heads"))
+    counts = versions.select("site", F.explode(F.array_distinct(F.flatten("heads"))).alias("head")).groupBy("site", "head").count()
+    common = counts.where(F.col("count") >= MIN_PAGES).join(hosts_needed(parsed).select(site, "needed"), "site").where("count >= needed")
+    places = articles.select("page", "site", F.posexplode("heads").alias("place", "heads")).select("page", "place", "site", F.explode("heads").alias("head"))
+    return places.join(common, ["site", "head"], "left_semi").select("page", "place").distinct()
+
+
+def article_cuts(parsed: DataFrame, places: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(page, cuts): by place, what is left of the article blocks at ``places`` without the runs that most articles of their host have."""
+    blocks = parsed.select("page", "host", F.col("article").alias("content"), F.posexplode("inside").alias("place", "block"))
+    found = blocks.join(places, ["page", "place"], "left_semi")
+    left = unique_runs(found.select("host", "block", "content"), min_words, hosts_needed(parsed), ARTICLE_SKETCH)
     return (found.join(left, ["host", "block"], "left").select("page", "place", F.coalesce("kept", F.lit("")).alias("kept")).distinct()
             .groupBy("page").agg(F.map_from_entries(F.collect_list(F.struct("place", "kept"))).alias("cuts")))
 
