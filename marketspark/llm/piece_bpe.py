@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import codecs
 import functools
+import re
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 from pathlib import Path
@@ -26,7 +27,6 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,14 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 #: Known words in each of two generations, and known pairs of tokens.
-CACHED = 1 << 17
-LONGEST_CACHED = 64
+CACHED = 1 << 18
+PAIRS = 1 << 19
+#: Longer words hardly ever return.
+LONGEST_CACHED = 16
+#: Letters; superscript digits are none, since they share pieces with punctuation.
+LETTER = r"[^\W\d_¹²³]"
 #: Ways to cut texts into words, the finest first. One may be used if it leaves every piece whole, for then no merge crosses a cut.
-WORDS = (rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s:.+)")
+WORDS = (rf"{SPACE}*{LETTER}+|{SPACE}*(?:(?!{SPACE}|{LETTER}).)+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r".+")
 
 
 def encode(docs: DataFrame, model: str, *, text: str = "text", ids: str = "piece_ids") -> DataFrame:
@@ -101,7 +105,7 @@ class Coder(dict):
             self.automaton.add_word(token, (number, len(token)))
         self.automaton.make_automaton()
         self.compatible: dict[int, bool] = {}
-        self.words = next(x for x in map(regex.compile, WORDS) if all(x.fullmatch(piece) and x.match(piece).end() == len(piece) for piece in self.score))
+        self.words = next(x for x in (re.compile(words, re.DOTALL) for words in WORDS) if all(x.fullmatch(piece) and x.match(piece).end() == len(piece) for piece in self.score))
         self.surface = [x.piece.replace(SPACE, " ").encode() for x in spec.pieces]
         self.surface[self.unknown] = spec.trainer_spec.unk_surface.encode()
         for byte, i in self.byte_ids.items():
@@ -143,7 +147,7 @@ class Coder(dict):
     def fits(self, pair: int) -> bool:
         """Whether two tokens stay apart when their texts stand side by side; at the start of a text the left one is empty."""
         left, right = (self.tokens[i] for i in divmod(pair, len(self.tokens)))
-        if len(self.compatible) >= 4 * CACHED:  # more than a corpus in a few languages has
+        if len(self.compatible) >= PAIRS:
             self.compatible.clear()
         fits = self.compatible[pair] = self.merged(left + right) == [x for x in (left, right) if x]
         return fits
