@@ -171,7 +171,8 @@ def main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", p
     (blocks.join(unique_runs(with_content(blocks), min_words), ["host", "block"]).where("not named").select("page", "place", "kept").distinct()
      .groupBy("page").agg(F.sort_array(F.collect_list(F.struct("place", "kept"))).alias("runs"))
      .select("page", F.array_join("runs.kept", "\n\n").alias("rest")).write.parquet(f"{path}/unique-runs"))
-    common_places(parsed).write.parquet(f"{path}/common-places")
+    common_heads(parsed).write.parquet(f"{path}/common-heads")
+    common_places(parsed, spark.read.schema("site long, head long").parquet(f"{path}/common-heads")).write.parquet(f"{path}/common-places")
     article_cuts(parsed, spark.read.schema("page long, place int").parquet(f"{path}/common-places"), min_words).write.parquet(f"{path}/article-cuts")
     rest = spark.read.schema("page long, rest string").parquet(f"{path}/unique-runs")
     cuts = spark.read.schema("page long, cuts map<int,string>").parquet(f"{path}/article-cuts")
@@ -197,17 +198,22 @@ def hosts_needed(parsed: DataFrame) -> DataFrame:
     return articles.groupBy("host").agg(F.greatest(F.lit(MIN_PAGES), F.ceil(F.count("*") * ARTICLE_SHARE)).alias("needed"))
 
 
-def common_places(parsed: DataFrame) -> DataFrame:
-    """(page, place) of the article blocks in which a sentence begins that most articles of the host have.
+def common_heads(parsed: DataFrame) -> DataFrame:
+    """(site, head): the sentence beginnings that most articles of a host have.
 
     Only numbers are moved, one for each sentence; each different article counts once.
     """
     site = F.xxhash64("host").alias("site")
-    articles = parsed.where(F.col("article").isNotNull()).select("page", site, "article", "heads")
-    versions = articles.groupBy("site", "article").agg(F.first("heads").alias("heads"))
+    versions = parsed.where(F.col("article").isNotNull()).groupBy(site, "article").agg(F.first("heads").alias("heads"))
     counts = versions.select("site", F.explode(F.array_distinct(F.flatten("heads"))).alias("head")).groupBy("site", "head").count()
-    common = counts.where(F.col("count") >= MIN_PAGES).join(hosts_needed(parsed).select(site, "needed"), "site").where("count >= needed")
-    places = articles.select("page", "site", F.posexplode("heads").alias("place", "heads")).select("page", "place", "site", F.explode("heads").alias("head"))
+    return (counts.where(F.col("count") >= MIN_PAGES).join(hosts_needed(parsed).select(site, "needed"), "site")
+            .where("count >= needed").select("site", "head"))
+
+
+def common_places(parsed: DataFrame, common: DataFrame) -> DataFrame:
+    """(page, place) of the article blocks in which a common sentence begins."""
+    blocks = parsed.select("page", F.xxhash64("host").alias("site"), F.posexplode("heads").alias("place", "heads"))
+    places = blocks.select("page", "place", "site", F.explode("heads").alias("head"))
     return places.join(common, ["site", "head"], "left_semi").select("page", "place").distinct()
 
 
