@@ -34,7 +34,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 #: Known words in each of two generations, and known pairs of tokens.
-CACHED = 1 << 18
+CACHED = 3 << 16
 PAIRS = 1 << 19
 #: Longer words hardly ever return.
 LONGEST_CACHED = 16
@@ -44,19 +44,25 @@ LETTER = r"[^\W\d_¹²³]"
 WORDS = (rf"{SPACE}*{LETTER}+|{SPACE}*(?:(?!{SPACE}|{LETTER}).)+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r".+")
 
 
-def encode(docs: DataFrame, model: str, *, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``docs`` with the piece ids of each whole text in column ``ids``."""
+def encode(docs: DataFrame, model: str, *, text: str = "text", ids: str = "piece_ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of each whole text in column ``ids``.
+
+    With ``decoded``, a column of that name gets the text that the ids decode to, in the same pass.
+    """
     spec = docs.sparkSession.sparkContext.broadcast(Path(model).read_bytes())
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>, text:string>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = coder_of(spec.value)
         for batch in batches:
             packed = [coder.encode(x.as_py() or "") for x in batch]
+            texts = pa.array([coder.decode(np.frombuffer(x, "<i4").tolist()) if decoded else None for x in packed], pa.string())
             bounds = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"), pa.int32()))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4"), pa.int32()))
+            yield pa.StructArray.from_arrays([lists, texts], ["ids", "text"])
 
-    return docs.withColumn(ids, run(F.col(text)))
+    coded = docs.withColumn(ids, run(F.col(text)))
+    return coded.withColumns({ids: F.col(f"`{ids}`.ids")} | ({decoded: F.col(f"`{ids}`.text")} if decoded else {}))
 
 
 def decode(docs: DataFrame, model: str, *, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:

@@ -119,8 +119,8 @@ def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Piece count of every document, with checksums of its ids and of the text they decode to."""
     model = tokenizer_file("piece_bpe_32k.model")
-    coded = piece_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), model, ids="ids").select("doc_id", "ids")
-    return piece_bpe.decode(coded, model, ids="ids").select(
+    coded = piece_bpe.encode(table(spark, folder, "documents").select("doc_id", "text"), model, ids="ids", decoded="decoded")
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

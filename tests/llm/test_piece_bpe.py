@@ -55,6 +55,8 @@ def test_tables_keep_their_columns(spark):
     assert coded.columns == ["doc_id", "text", "ids", "piece_ids", "decoded"]
     assert [(r.doc_id, len(r.piece_ids), r.decoded) for r in coded.orderBy("doc_id").collect()] == [(1, 0, ""), (2, 0, ""), (3, 2, "Hello world"), (3, 2, "Hello world")]
     assert piece_bpe.encode(docs.limit(0), FILE).count() == 0
+    both = piece_bpe.encode(docs, FILE, decoded="ids")
+    assert both.columns == ["doc_id", "text", "ids", "piece_ids"] and both.where("ids <=> coalesce(text, '')").count() == 4
 
 
 def test_query_covers_every_document(spark, coders, odd_dir):
