@@ -164,7 +164,7 @@ def main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", p
     source.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("page"), host.alias("host"), blocks_of("html").alias("b")).select(
         "page_id", "url", "page", "host", F.when(F.size("b.article") > 0, F.xxhash64("b.article")).alias("article"),
         F.col("b.article").alias("inside"), F.col("b.others").alias("outside"),
-        F.transform("b.article", lambda block: _sentence_heads(block, min_words)).alias("heads")).write.parquet(f"{path}/blocks")
+        F.transform("b.article", lambda block: _sentence_heads(block, min_words)).alias("heads")).write.option("compression", "zstd").parquet(f"{path}/blocks")
     parsed = spark.read.parquet(f"{path}/blocks")
 
     blocks = parsed.select("page", "host", "article", F.posexplode("outside").alias("place", "b")).select("page", "host", "article", "place", "b.*")
