@@ -2,9 +2,10 @@
 
 Fingerprints within ``max_bits`` differing bits are linked, and documents are grouped
 by the connected components of the links. The distinct fingerprints are spread by
-their Hamming distance on ``max_bits + 1`` disjoint bit fields: two fingerprints within
-``max_bits`` bits have distance 0 on one field at least, so each shard is the ball of
-radius 0 around one field value and no pair is lost between shards. Inside a shard a
+their Hamming distance on disjoint bit fields: of ``max_bits + k`` fields, two fingerprints
+within ``max_bits`` bits have distance 0 on ``k`` at least. Each shard is the ball of radius 0
+around the values of ``k`` fields, for every choice of ``k``, so no pair is lost between shards.
+``k`` grows with the number of fingerprints, which keeps shards as small. Inside a shard a
 vantage-point tree splits the fingerprints by their distance to a vantage point. A
 query goes down each branch that the triangle inequality cannot exclude, so those
 near a boundary visit both sides, and the pairs found are exact. A shard reports one
@@ -17,6 +18,7 @@ get one result each; a null id never names a component that has another id.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,8 @@ from marketspark.llm.textblocks import ASCII_LOWER, text_blocks
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 LEAF = 256
+#: Fingerprints that a shard holds on average, at most.
+SHARD_POINTS = 4096
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -69,16 +73,26 @@ def drop_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     return docs.join(dropped, docs[doc_id].eqNullSafe(dropped["_dropped"]), "left_anti")
 
 
-def links(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def shard_masks(n_points: int, max_bits: int = MAX_BITS, shard_points: float = SHARD_POINTS) -> list[int]:
+    """Bit masks such that any two fingerprints within ``max_bits`` bits agree on all bits of one mask.
+
+    They have enough bits to spread ``n_points`` over shards of ``shard_points`` on average.
+    """
+    same = next((k for k in range(1, 64 - max_bits) if n_points <= shard_points * 2 ** (k * (64 // (max_bits + k)))), 64 - max_bits)
+    edges = np.linspace(0, 64, max_bits + same + 1).round().astype(int).tolist()
+    fields = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
+    return [sum(some) for some in itertools.combinations(fields, same)]
+
+
+def links(points: DataFrame, max_bits: int = MAX_BITS, shard_points: float = SHARD_POINTS) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` differing bits, directly or over others."""
-    edges = np.linspace(0, 64, max_bits + 2).round().astype(int)
-    fields = [F.struct(F.lit(k).alias("field"), F.shiftrightunsigned(F.shiftleft("fingerprint", int(64 - hi)), int(64 - hi + lo)).alias("value"))
-              for k, (lo, hi) in enumerate(zip(edges, edges[1:]))]
-    shards = points.select("fingerprint", F.explode(F.array(*fields)).alias("shard")).select("shard.field", "shard.value", "fingerprint")
+    masks = np.array(shard_masks(points.count(), max_bits, shard_points), np.uint64).view(np.int64).tolist()
+    keys = [F.struct(F.lit(k).alias("field"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value")) for k, mask in enumerate(masks)]
+    shards = points.select("fingerprint", F.explode(F.array(*keys)).alias("shard")).select("shard.field", "shard.value", "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _groups(batches):
-            a, b = spanning_links(shard, max_bits)
+            a, b = spanning_links(shard, max_bits) if len(shard) > 1 else (shard[:0], shard[:0])
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 

@@ -98,6 +98,37 @@ def test_vantage_point_search_finds_every_pair():
     assert found == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
+@pytest.mark.parametrize("n_points,n_masks", [(0, 5), (1 << 25, 15), (1 << 33, 35)])
+def test_near_fingerprints_share_a_shard_at_every_size(n_points, n_masks):
+    rng, masks = random.Random(9), simhash.shard_masks(n_points)
+    assert len(masks) == n_masks
+    for _ in range(3000):
+        flips = sum(1 << b for b in rng.sample(range(64), 4))
+        assert any(not flips & mask for mask in masks)
+
+
+@pytest.mark.parametrize("shard_points", [4096, 0.001])
+def test_links_connect_all_near_fingerprints(spark, shard_points):
+    """Very small shards need several fields at once."""
+    rng = random.Random(10)
+    centres = [rng.getrandbits(64) for _ in range(40)]
+    points = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5))) for c in centres for _ in range(20)})
+    table = spark.createDataFrame([(p - (p >> 63 << 64),) for p in points], "fingerprint long")
+    assert len(simhash.shard_masks(len(points), 4, shard_points)) == (5 if shard_points > 1 else 15)
+    root = {p: p for p in points}
+    for r in components(simhash.links(table, 4, shard_points)).collect():
+        root[r.node % 2**64] = r.root % 2**64
+    groups, left = set(), set(points)
+    while left:
+        group, edge = set(), {left.pop()}
+        while edge:
+            group |= edge
+            edge = {p for p in left if any((p ^ q).bit_count() <= 4 for q in edge)}
+            left -= edge
+        groups.add(frozenset(group))
+    assert {frozenset(p for p in points if root[p] == r) for r in set(root.values())} == groups
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 160)] + [(i, 7) for i in range(10, 40)] + [(5, 5)]
     found = {r.node: r.root for r in components(spark.createDataFrame(path, "a long, b long")).collect()}
