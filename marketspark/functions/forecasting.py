@@ -213,16 +213,49 @@ def _fourier(t_days: np.ndarray, order: int, period: float = 365.25) -> np.ndarr
     return np.column_stack(cols)
 
 
+def sparse_fit(gram: np.ndarray, target: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """The exact minimum of b'Gb/2 - b't + sum(penalty |b|).
+
+    Coefficients with a penalty enter one by one, where the slope exceeds it, with a fixed sign. Each
+    solve over those that entered stops where one of them reaches zero, and drops it. The objective
+    falls with every step, so no set of signs comes twice and the search ends.
+    """
+    gram = gram + np.diag(np.full(len(gram), 1e-12 * np.trace(gram)))
+    b, sign = np.zeros(len(gram)), np.zeros(len(gram))
+    inside = penalty == 0
+    while True:
+        while True:
+            aim = np.zeros(len(gram))
+            aim[inside] = np.linalg.solve(gram[np.ix_(inside, inside)], (target - penalty * sign)[inside])
+            crossed = inside & (penalty > 0) & (aim * sign <= 0)
+            if not crossed.any():
+                break
+            share = np.where(crossed, b / np.where(crossed, b - aim, 1), np.inf)
+            first = int(np.argmin(share))
+            b = b + share[first] * (aim - b)
+            b[first], sign[first], inside[first] = 0, 0, False
+            if share[first] <= 0:  # only rounding let it enter
+                return b
+        b = aim
+        slope = target - gram @ b
+        excess = np.where(inside, 0, np.abs(slope) - penalty)
+        new = int(np.argmax(excess))
+        if excess[new] <= 1e-9 * max(np.abs(target).max(), 1e-300):
+            return b
+        inside[new], sign[new] = True, np.sign(slope[new])
+
+
 def trend_forecast(t_days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
                    n_changepoints: int = 25, changepoint_range: float = 0.8,
                    changepoint_scale: float = 0.05, seasonality_scale: float = 10.0,
-                   fourier_order: int = 10, iters: int = 3000) -> dict:
+                   fourier_order: int = 10) -> dict:
     """Piecewise-linear trend plus yearly Fourier terms, fitted as a MAP estimate.
 
     Rate changes at the candidate changepoints carry a Laplace prior (an L1
-    penalty), the seasonal coefficients a Gaussian one (a ridge penalty); the
-    fit is a proximal-gradient solve on scaled data. Intervals are analytic:
-    +-1.96 residual standard deviations.
+    penalty), the seasonal coefficients a Gaussian one (a ridge penalty).
+    Changepoints are spread evenly over the first part of the history, between
+    observations where it is short. Intervals are analytic: +-1.96 residual
+    standard deviations.
     """
     t_days = np.asarray(t_days, dtype="float64")
     y = np.asarray(y, dtype="float64")
@@ -230,9 +263,9 @@ def trend_forecast(t_days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
     hist_n = len(y)
-    cp_hist = int(math.floor(hist_n * changepoint_range))
-    cp_idx = np.unique(np.linspace(0, max(cp_hist - 1, 0), n_changepoints + 1).round().astype(int)[1:])
-    cps = (t_days[cp_idx] - t0) / span
+    last = max(math.floor(hist_n * changepoint_range) - 1, 0)
+    places = np.linspace(0, last, n_changepoints + 1)[1:]
+    cps = (np.interp(places if last < n_changepoints else places.round(), np.arange(hist_n), t_days) - t0) / span
 
     def design(td):
         s = (td - t0) / span
@@ -245,19 +278,9 @@ def trend_forecast(t_days: np.ndarray, y: np.ndarray, future_days: np.ndarray,
     sigma2 = max(float(np.var(ys - X[:, :2] @ beta)), 1e-6)
     lam1 = sigma2 / changepoint_scale
     lam2 = sigma2 / seasonality_scale ** 2
-    b = np.zeros(X.shape[1])
-    b[:2] = beta
-    L = float(np.linalg.norm(X, 2) ** 2) + lam2
-    ridge = np.zeros(X.shape[1])
-    ridge[n_trend:] = lam2
-    for _ in range(iters):
-        grad = X.T @ (X @ b - ys) + ridge * b
-        z = b - grad / L
-        z[2:n_trend] = np.sign(z[2:n_trend]) * np.maximum(np.abs(z[2:n_trend]) - lam1 / L, 0)
-        if np.max(np.abs(z - b)) < 1e-10:
-            b = z
-            break
-        b = z
+    ridge, sparse = np.zeros(X.shape[1]), np.zeros(X.shape[1])
+    ridge[n_trend:], sparse[2:n_trend] = lam2, lam1
+    b = sparse_fit(X.T @ X + np.diag(ridge), X.T @ ys, sparse)
     resid = ys - X @ b
     sd = float(np.std(resid)) * scale
     td_all = np.r_[t_days, np.asarray(future_days, dtype="float64")]

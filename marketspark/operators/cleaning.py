@@ -121,7 +121,7 @@ def tag_rejections(raw: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         normalize_ticker(F.col("ticker")).alias("ticker"),
         local_date("ts", "tz").alias("date"),
         *[nan_to_null(c).alias(c) for c in ["open", "high", "low", "close"]],
-        "volume", "dividend", "split_ratio", "delivery_id", "received_at", "source_file")
+        "volume", *[nan_to_null(c).alias(c) for c in ["dividend", "split_ratio"]], "delivery_id", "received_at", "source_file")
     by_day = Window.partitionBy("ticker", "date").orderBy(
         F.col("received_at").desc(), F.col("delivery_id").desc())
     ranked = base.withColumn("_rk", F.row_number().over(by_day)) \

@@ -7,7 +7,7 @@ import numpy as np
 
 from marketspark.functions import forecasting as fits
 from marketspark.functions import trees
-from marketspark.operators import evaluation, forecasting, learning, signals
+from marketspark.operators import cleaning, evaluation, forecasting, learning, signals
 from marketspark.plans import jobs, models, panel, timeseries
 from marketspark.sources import tables
 from marketspark.streaming import bars
@@ -115,3 +115,21 @@ def test_daily_trends_replace_monthly_ones(spark, small_dir, scratch_dir):
     trends = spark.read.parquet(f"{scratch_dir}/trends").where("trend is not null")
     assert trends.where("indicator = 'VIX'").count() == found.count() and trends.where("indicator = 'CPI'").count() > 24
     assert spark.read.parquet(f"{scratch_dir}/too_short").count() == 0
+
+
+def test_digest_numbers_are_shortest_decimal_texts(spark):
+    numbers = [0.0005123456789012345, -1e-05, 5e-324, 0.25, -3.0, 12345678.5, 1e-20, None]
+    texts = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i int, x double").select("i", signals._text("x").alias("text"))
+    found = [r.text for r in texts.orderBy("i").collect()]
+    assert found[:2] == ["0.0005123456789012345", "-0.00001"] and found[3:] == ["0.25", "-3.0", "12345678.5", "0." + "0" * 19 + "1", None]
+    assert float(found[2]) == 5e-324 and "E" not in found[2]
+
+
+def test_landed_bars_have_no_nan(spark):
+    nan = float("nan")
+    when = dt.datetime(2024, 1, 2, 5)
+    raw = spark.createDataFrame([("ABC", when, "UTC", 1.0, 1.0, nan, 2.0, 5, nan, nan, 1, when, "f")],
+                                "ticker string, ts timestamp, tz string, open double, high double, low double, close double, volume long, "
+                                "dividend double, split_ratio double, delivery_id long, received_at timestamp, source_file string")
+    row = cleaning.tag_rejections(raw, min_rows=1).first()
+    assert row.reason is None and (row.low, row.dividend, row.split_ratio) == (None, None, None)

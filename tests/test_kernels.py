@@ -85,6 +85,25 @@ def test_stl_parts_sum_to_series_and_find_the_season():
     assert np.corrcoef(d["seasonal"], season)[0, 1] > 0.95
 
 
+def test_sparse_fit_is_the_minimum():
+    rng = np.random.default_rng(12)
+    for _ in range(40):
+        x, y = rng.normal(size=(30, 12)).cumsum(axis=0), rng.normal(size=30)
+        penalty = np.r_[0, 0, rng.uniform(0.1, 20, 10)]
+        b = fc.sparse_fit(x.T @ x, x.T @ y, penalty)
+        slope = x.T @ (y - x @ b)
+        assert np.allclose(slope[b != 0], (penalty * np.sign(b))[b != 0], atol=1e-5)
+        assert np.all(np.abs(slope) <= penalty + 1e-5)
+
+
+def test_short_histories_have_all_changepoints():
+    for n in (24, 30, 31, 32, 33, 60):
+        days = np.arange(n) * 30.4
+        out = fc.trend_forecast(days, 5 + days / 100, days[-1] + np.array([30.4]))
+        assert out["changepoints"] == 25
+        assert np.allclose(out["yhat"], 5 + np.append(days, days[-1] + 30.4) / 100, atol=1e-3)
+
+
 def test_trend_forecast_interval_contains_forecast():
     days = np.arange(60) * 30.4
     y = 0.01 * days + np.sin(2 * np.pi * days / 365.25)
