@@ -30,67 +30,64 @@ def average_path(n) -> np.ndarray:
     return out
 
 
-def _grow_isolation_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int):
-    """Random axis-aligned splits until a node is isolated or max depth.
-
-    Returns parallel arrays (feature, threshold, left, right, size, depth).
-    """
-    feat, thr, left, right, size, depth = [], [], [], [], [], []
-    stack = [(np.arange(X.shape[0]), 0, -1, False)]
-    while stack:
-        idx, d, parent, is_right = stack.pop()
-        node = len(feat)
-        feat.append(-1)
-        thr.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(len(idx))
-        depth.append(d)
-        if parent >= 0:
-            (right if is_right else left)[parent] = node
-        if len(idx) <= 1 or d >= max_depth:
-            continue
-        sub = X[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
-            continue
-        j = int(rng.choice(usable))
-        t = float(rng.uniform(lo[j], hi[j]))
-        feat[node] = j
-        thr[node] = t
-        go_left = sub[:, j] < t
-        stack.append((idx[~go_left], d + 1, node, True))
-        stack.append((idx[go_left], d + 1, node, False))
-    return (np.array(feat), np.array(thr), np.array(left), np.array(right),
-            np.array(size), np.array(depth))
-
-
-def _path_lengths(tree, X: np.ndarray) -> np.ndarray:
-    feat, thr, left, right, size, depth = tree
-    node = np.zeros(X.shape[0], dtype=np.int64)
-    active = feat[node] >= 0
-    while active.any():
-        n = node[active]
-        go_left = X[active, feat[n]] < thr[n]
-        node[active] = np.where(go_left, left[n], right[n])
-        active = feat[node] >= 0
-    return depth[node] + average_path(size[node])
+def _random_splits(X: np.ndarray, node: np.ndarray, count: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A random feature (-1: none differs) and threshold for each of ``count`` nodes, from the rows that they hold."""
+    order = np.argsort(node.astype(np.int16) if count < 2**15 else node, kind="stable")
+    size = np.bincount(node, minlength=count)
+    held = np.flatnonzero(size)
+    starts = (np.cumsum(size) - size)[held]
+    low, high = np.zeros((count, X.shape[1])), np.zeros((count, X.shape[1]))
+    for j in range(X.shape[1]):
+        values = X[:, j].take(order)
+        low[held, j], high[held, j] = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+    usable = np.cumsum(high > low, axis=1)
+    feature = np.argmax(usable > (rng.random(count) * usable[:, -1])[:, None], axis=1)
+    each = np.arange(count)
+    threshold = rng.uniform(low[each, feature], high[each, feature])
+    return np.where(usable[:, -1] > 0, feature, -1), threshold
 
 
 def isolation_forest_scores(X: np.ndarray, n_trees: int, sample: int,
                             rng: np.random.Generator) -> np.ndarray:
-    """Score -2^(-E[h(x)] / c(psi)) of every row of X (Liu et al. 2008)."""
+    """Score -2^(-E[h(x)] / c(psi)) of every row of X (Liu et al. 2008).
+
+    All trees grow together, one depth at a time, and every row moves down with them.
+    """
     n = X.shape[0]
     if n == 0:
         return np.zeros(0)
     psi = min(sample, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    total = np.zeros(n)
-    for _ in range(n_trees):
-        idx = rng.choice(n, size=psi, replace=False)
-        tree = _grow_isolation_tree(X[idx], rng, max_depth)
-        total += _path_lengths(tree, X)
+    columns = np.ascontiguousarray(X.T).ravel()
+    # The rows that each tree is grown from, and all rows, each with its node.
+    grown = np.concatenate([rng.choice(n, size=psi, replace=False) for _ in range(n_trees)])
+    grown_node = np.repeat(np.arange(n_trees), psi)
+    row, node = np.tile(np.arange(n), n_trees), np.repeat(np.arange(n_trees), n)
+    count, total = n_trees, np.zeros(n)
+
+    def descend(row, node, child, place, threshold):
+        """The child that each row moves on to."""
+        return child.take(node) + (columns.take(place.take(node) + row) >= threshold.take(node))
+
+    for depth in range(max_depth + 1):
+        size = np.bincount(grown_node, minlength=count)
+        feature, threshold = np.full(count, -1), np.zeros(count)
+        if depth < max_depth and len(grown):
+            feature, threshold = _random_splits(X.take(grown, axis=0), grown_node, count, rng)
+        split = feature >= 0
+        open_ = split.take(node)
+        done = np.flatnonzero(~open_)
+        total += np.bincount(row.take(done), weights=(depth + average_path(size)).take(node.take(done)), minlength=n)
+        count = 2 * int(split.sum())
+        if not count:
+            break
+        if len(done):
+            going = np.flatnonzero(open_)
+            row, node = row.take(going), node.take(going)
+            going = np.flatnonzero(split.take(grown_node))
+            grown, grown_node = grown.take(going), grown_node.take(going)
+        splits = 2 * (np.cumsum(split) - 1), feature * n, threshold
+        node, grown_node = descend(row, node, *splits), descend(grown, grown_node, *splits)
     c = float(average_path(np.array([psi]))[0]) or 1.0
     return -np.power(2.0, -(total / n_trees) / c)
 

@@ -1,8 +1,10 @@
 """Known-answer and property checks of the NumPy kernels run inside grouped tasks."""
 from __future__ import annotations
 
+import cProfile
 import itertools
 import math
+import pstats
 
 import numpy as np
 
@@ -167,3 +169,15 @@ def test_isolation_forest_scores_planted_outlier_lowest():
     s = isolation_forest_scores(X, 100, 256, np.random.default_rng(42))
     assert np.all((s >= -1) & (s < 0))
     assert np.argmin(s) == 300
+
+
+def calls_of(work) -> int:
+    """How many functions ``work`` calls, a measure of its time that no machine changes."""
+    profile = cProfile.Profile()
+    profile.runcall(work)
+    return pstats.Stats(profile).total_calls
+
+
+def test_isolation_trees_grow_together():
+    X = np.random.default_rng(3).normal(size=(1200, 4))
+    assert calls_of(lambda: isolation_forest_scores(X, 100, 256, np.random.default_rng(42))) < 5000
