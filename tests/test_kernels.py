@@ -181,3 +181,13 @@ def calls_of(work) -> int:
 def test_isolation_trees_grow_together():
     X = np.random.default_rng(3).normal(size=(1200, 4))
     assert calls_of(lambda: isolation_forest_scores(X, 100, 256, np.random.default_rng(42))) < 5000
+
+
+def test_boosters_grow_side_by_side_as_if_alone():
+    rng = np.random.default_rng(9)
+    X, y = rng.normal(size=(300, 6)), rng.normal(size=300)
+    fits = [(X[:n], y[:n], tr.BASELINE_PARAMS | {"n_estimators": 30.0 + n % 7}, n) for n in range(100, 300, 25)]
+    alone = [tr.fit_booster(*fit) for fit in fits]
+    together = dict(tr.fit_boosters(fits, together=3))
+    assert all(np.array_equal(tr.predict(a, X), tr.predict(together[i], X)) for i, a in enumerate(alone))
+    assert calls_of(lambda: list(tr.fit_boosters(fits))) < calls_of(lambda: [tr.fit_booster(*fit) for fit in fits]) / 2
