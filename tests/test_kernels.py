@@ -191,3 +191,16 @@ def test_boosters_grow_side_by_side_as_if_alone():
     together = dict(tr.fit_boosters(fits, together=3))
     assert all(np.array_equal(tr.predict(a, X), tr.predict(together[i], X)) for i, a in enumerate(alone))
     assert calls_of(lambda: list(tr.fit_boosters(fits))) < calls_of(lambda: [tr.fit_booster(*fit) for fit in fits]) / 2
+
+
+def test_each_pattern_of_a_leaf_is_solved_by_all_subsets():
+    z = np.array([0.3, 0.9, 0.5])
+    found = tr._pattern_values(z)
+    for pattern in range(8):
+        met = [pattern >> k & 1 for k in range(3)]
+        for i in range(3):
+            others = [k for k in range(3) if k != i]
+            expected = sum(math.factorial(len(s)) * math.factorial(2 - len(s)) / 6 * (met[i] - z[i])
+                           * math.prod(met[k] if k in s else z[k] for k in others)
+                           for size in range(3) for s in itertools.combinations(others, size))
+            assert abs(found[i, pattern] - expected) < 1e-12
