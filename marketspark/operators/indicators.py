@@ -13,6 +13,7 @@ by its trading days, so a group always fits one task.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -223,9 +224,84 @@ def window_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
     )
 
 
+def rolling_moments(x: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample deviation of each value and the ``n`` - 1 before it; NaN unless all are present.
+
+    Each frame is summed on its own and measured from its first value, so equal values deviate by exactly 0.
+    """
+    mean, deviation = np.full(len(x), np.nan), np.full(len(x), np.nan)
+    if len(x) >= n:
+        frames = np.lib.stride_tricks.sliding_window_view(x, n)
+        apart = frames - frames[:, :1]
+        middle = apart.mean(axis=1)
+        mean[n - 1:] = frames[:, 0] + middle
+        apart -= middle[:, None]
+        deviation[n - 1:] = np.sqrt(np.einsum("ij,ij->i", apart, apart) / (n - 1))
+    return mean, deviation
+
+
+def _technical_values(high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray) -> dict[str, np.ndarray]:
+    """The 21 technical columns of one series in date order; NaN where a value is missing."""
+    def ratio(a, b):
+        return np.divide(a, b, out=np.full(len(a), np.nan), where=b != 0)
+
+    def before(n):
+        return np.concatenate([np.full(min(n, len(close)), np.nan), close[:-n]])
+
+    prev = before(1)
+    change = close - prev
+    with np.errstate(invalid="ignore", divide="ignore"):
+        moved = ratio(close, prev)
+        out = {"log_return": np.log(np.where(moved > 0, moved, np.nan))}
+    out |= {f"mom_{n}d": ratio(close, before(n)) - 1 for n in MOMENTUM_PERIODS}
+    gain, loss = (rolling_sum(np.where(np.isnan(change), np.nan, np.maximum(part, 0.0)), 14) / 14 for part in (change, -change))
+    out["rsi_14"] = 100 - 100 / (1 + ratio(gain, loss))
+    ranges = np.fmax(high - low, np.fmax(np.abs(high - prev), np.abs(low - prev)))
+    out["atr_14"] = rolling_sum(ranges, 14) / 14
+    mean, deviation = rolling_moments(close, 63)
+    out["zscore_63"] = ratio(close - mean, deviation)
+    out |= {f"vol_{n}d": rolling_moments(out["log_return"], n)[1] for n in VOL_WINDOWS}
+    mid, deviation = rolling_moments(close, 20)
+    upper, lower = mid + 2.0 * deviation, mid - 2.0 * deviation
+    out |= {"bb_upper": upper, "bb_mid": mid, "bb_lower": lower, "bb_pct": ratio(close - lower, np.where(deviation != 0, upper - lower, 0.0))}
+    out["dollar_vol"] = close * volume
+    out["vol_ratio"] = ratio(volume, rolling_sum(volume, 20) / 20)
+    out["fwd_5d_return"] = ratio(np.concatenate([close[5:], np.full(min(5, len(close)), np.nan)]), close) - 1
+    return out
+
+
+def rolling_sum(x: np.ndarray, n: int) -> np.ndarray:
+    """Sum of each value and the ``n`` - 1 before it; NaN unless all are present."""
+    out = np.full(len(x), np.nan)
+    if len(x) >= n:
+        out[n - 1:] = np.lib.stride_tricks.sliding_window_view(x, n).sum(axis=1)
+    return out
+
+
+def with_technical(df: DataFrame, key: str = "ticker") -> DataFrame:
+    """Append all 21 technical columns, keeping every other column.
+
+    A window function adds up each sliding frame row by row; a grouped pass adds up all frames of a
+    series at once, and MACD needs that pass anyway.
+    """
+    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in TECHNICAL_COLUMNS])
+    cols = df.columns
+
+    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        found = _technical_values(*(pdf[c].to_numpy("float64", na_value=np.nan) for c in ("high", "low", "close", "volume")))
+        close = pdf["close"].astype("float64")
+        line = _ema(close, 12) - _ema(close, 26)
+        signal = _ema(line, 9)
+        found |= {"macd": line, "macd_signal": signal, "macd_hist": line - signal}
+        return pd.concat([pdf[cols], pd.DataFrame(found)[TECHNICAL_COLUMNS]], axis=1)
+
+    return df.groupBy(key).applyInPandas(kernel, out_schema)
+
+
 def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:
-    """All 21 technical columns for every bar; the grouped MACD pass reuses the windows' partitioning."""
-    return with_macd(window_features(bars, key), key=key)
+    """All 21 technical columns for every bar, in one grouped pass."""
+    return with_technical(bars, key)
 
 
 def technical_table(bars: DataFrame, key: str = "ticker") -> DataFrame:

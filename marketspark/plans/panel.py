@@ -52,7 +52,11 @@ def window_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> Data
     """The feature matrix without MACD: no Python pass, and only the columns a caller selects are computed."""
     tech = indicators.window_features(
         clean.select("ticker", "date", "open", "high", "low", "close", "volume"))
-    joined = macro.macro_asof_join(tech, macro_rows, lag)
+    return _with_macro(tech, macro_rows, lag)
+
+
+def _with_macro(bars: DataFrame, macro_rows: DataFrame, lag: int) -> DataFrame:
+    joined = macro.macro_asof_join(bars, macro_rows, lag)
     full = joined.select(*joined.columns, *macro.macro_changes_cols())
     return full.withColumn("vix_high_regime", macro.vix_regime_col())
 
@@ -60,9 +64,10 @@ def window_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> Data
 def build_feature_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> DataFrame:
     """Technical features, lagged macro columns, macro changes and the VIX regime.
 
-    MACD comes last, on the partitioning that the windows before it left.
+    The technical features come last, on the partitioning that the windows before them left.
     """
-    return indicators.with_macd(window_matrix(clean, macro_rows, lag)).select(*FEATURE_MATRIX_COLUMNS)
+    bars = clean.select("ticker", "date", "open", "high", "low", "close", "volume")
+    return indicators.with_technical(_with_macro(bars, macro_rows, lag)).select(*FEATURE_MATRIX_COLUMNS)
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions import trees as tr
 from marketspark.operators import anomaly, cleaning, econometrics, learning, validation
-from marketspark.plans import jobs, models, queries, streams, timeseries
+from marketspark.plans import jobs, models, panel, queries, streams, timeseries
 from marketspark.sources import tables
 
 
@@ -44,6 +44,15 @@ def test_linear_walk_forward_matches_numpy(spark, small_dir):
     assert np.allclose(got["actual"].to_numpy(), te["label"].to_numpy())
 
 
+def test_grouped_features_equal_the_windows(spark, odd_dir):
+    clean, macro = panel.clean_bars(spark, odd_dir), panel.macro_long(spark, odd_dir)
+    full = panel.build_feature_matrix(clean, macro)
+    assert "_s63" not in full._jdf.queryExecution().optimizedPlan().toString()
+    windows = panel.window_matrix(clean, macro)
+    got, want = (x.select(windows.columns).toPandas().sort_values(["ticker", "date"], ignore_index=True) for x in (full, windows))
+    assert np.allclose(got.iloc[:, 2:].astype("float64"), want.iloc[:, 2:].astype("float64"), rtol=1e-9, equal_nan=True)
+
+
 def test_fold_scaling_uses_training_statistics(spark, small_dir):
     s = models.fold_scaling(spark, small_dir).toPandas()
     train = s[s["role"] == "train"]
