@@ -219,7 +219,7 @@ def recent_anomalies(spark: SparkSession, folder: str, as_of: str = "2024-12-31"
 
 
 def isolation_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return anomaly.isolation_scores(indicators.window_features(panel.clean_bars(spark, folder)))
+    return anomaly.isolation_scores(indicators.technical_features(panel.clean_bars(spark, folder)))
 
 
 def contamination_flags(spark: SparkSession, folder: str) -> DataFrame:
