@@ -159,7 +159,7 @@ def feature_matrix_job(spark: SparkSession, folder: str, out_dir: str | None = N
 def anomaly_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Flagged days of both detectors in one log; rates and top ten written too."""
     base = store.job_dir(spark, "anomalies", out_dir)
-    feats = indicators.window_features(panel.clean_bars(spark, folder)).select("ticker", "date", *anomaly.FOREST_FEATURES)
+    feats = indicators.technical_features(panel.clean_bars(spark, folder)).select("ticker", "date", *anomaly.FOREST_FEATURES)
     feats = store.cut_lineage(feats)
     z = anomaly.zscore_anomalies(feats.select("ticker", "date", "log_return"))
     forest = anomaly.contamination_flags(anomaly.isolation_scores(feats), keep=("log_return",))
