@@ -18,8 +18,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketspark.functions.columns import spread_groups
 from marketspark.functions.kernels import stable_seed
@@ -81,22 +83,39 @@ def assign_folds(train: DataFrame, n_splits: int = N_SPLITS, min_rows: int = MIN
             .drop("_i", "_n"))
 
 
-def scale_folds(folded: DataFrame, n_features: int = len(FEATURES), key: str = "ticker") -> DataFrame:
-    """Standardise each fold with its training rows' mean and population std.
+def standardised(X: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """Every row of ``X`` scaled by the mean and population deviation of its ``train`` rows; a zero deviation divides by 1.
 
-    One window over (key, fold) carries every per-feature statistic, so the
-    scaling costs one exchange and no join. A zero std divides by 1.
+    Values are measured from the first training row, so equal values deviate by exactly 0.
     """
-    w = Window.partitionBy(key, "fold")
-    is_train = F.col("role") == "train"
-    scaled = []
-    for j in range(n_features):
-        x = F.col("features")[j]
-        m = F.avg(F.when(is_train, x)).over(w)
-        sd = F.stddev_pop(F.when(is_train, x)).over(w)
-        scaled.append((x - m) / F.when(sd == 0, F.lit(1.0)).otherwise(sd))
-    return folded.select(*[c for c in folded.columns if c != "features"],
-                         F.col("features"), F.array(*scaled).alias("scaled"))
+    if not len(X[train]):
+        return np.full(X.shape, np.nan)
+    apart = X - X[train][0]
+    deviation = apart[train].std(axis=0)
+    return (apart - apart[train].mean(axis=0)) / np.where(deviation == 0, 1.0, deviation)
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Rows of an Arrow column of equally long arrays."""
+    values = column.combine_chunks()
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
+
+
+def scale_folds(folded: DataFrame, key: str = "ticker") -> DataFrame:
+    """Standardise each fold with its training rows' mean and population std, in one pass per key."""
+    kept = [c for c in folded.columns if c != "features"]
+
+    def kernel(table: pa.Table) -> pa.Table:
+        X, folds = _matrix(table["features"]), table["fold"].to_numpy()
+        train, scaled = table["role"].to_numpy() == "train", np.empty(X.shape)
+        for fold in np.unique(folds):
+            rows = folds == fold
+            scaled[rows] = standardised(X[rows], train[rows])
+        ends = np.arange(0, X.size + 1, X.shape[1], dtype=np.int32)
+        return table.select([*kept, "features"]).append_column("scaled", pa.ListArray.from_arrays(ends, scaled.ravel()))
+
+    out = T.StructType([*folded.select(*kept, "features").schema.fields, T.StructField("scaled", T.ArrayType(T.DoubleType()))])
+    return folded.groupBy(key).applyInArrow(kernel, out)
 
 
 def linear_learner(X_train: np.ndarray, y_train: np.ndarray, X_test: np.ndarray,
@@ -133,6 +152,34 @@ def walk_forward_predict(scaled: DataFrame, learner: Learner = linear_learner,
     return rows.groupBy(key, "fold").applyInPandas(kernel, PREDICTION_SCHEMA.replace("ticker", key))
 
 
+def walk_forward(train: DataFrame, learner: Learner = linear_learner, model: str = "linear", seed: int = 42,
+                 n_splits: int = N_SPLITS, min_rows: int = MIN_TRAIN_ROWS, key: str = "ticker") -> DataFrame:
+    """Cut, scale, fit and predict every fold of a key from one copy of its rows.
+
+    Gives what :func:`assign_folds`, :func:`scale_folds` and :func:`walk_forward_predict` give in turn,
+    without moving each row once per fold.
+    """
+
+    def kernel(table: pa.Table) -> pa.Table:
+        table = table.take(np.argsort(table["date"].to_numpy(), kind="stable"))
+        n, k, found = len(table), table[key][0].as_py(), []
+        size = n // (n_splits + 1)
+        X, y = _matrix(table["features"]), table["label"].to_numpy()
+        for fold in range(n_splits if n >= min_rows and size else 0):
+            start = n - (n_splits - fold) * size
+            scaled = standardised(X[:start + size], np.arange(start + size) < start)
+            predicted = learner(scaled[:start], y[:start], scaled[start:], stable_seed(seed, k, fold))
+            found.append(pa.table({"model": [model] * size, key: [k] * size, "fold": np.full(size, fold, dtype=np.int32),
+                                   "date": table["date"].slice(start, size), "actual": y[start:start + size],
+                                   "predicted": np.asarray(predicted, dtype="float64")}))
+        return pa.concat_tables(found) if found else empty
+
+    empty = pa.schema([("model", pa.string()), (key, pa.string()), ("fold", pa.int32()), ("date", pa.date32()),
+                       ("actual", pa.float64()), ("predicted", pa.float64())]).empty_table()
+    rows = spread_groups(train.select(key, "date", "features", "label"), key)
+    return rows.groupBy(key).applyInArrow(kernel, PREDICTION_SCHEMA.replace("ticker", key))
+
+
 def rolling_origin_folds(series: DataFrame, train: int = ARIMA_TRAIN, test: int = ARIMA_TEST,
                          key: str = "ticker") -> DataFrame:
     """Sliding folds: starts 0, test, 2 test, ... strictly below n - (train + test).

@@ -33,8 +33,7 @@ def fold_scaling(spark: SparkSession, folder: str) -> DataFrame:
 
 def walk_forward_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Out-of-sample least-squares predictions, one fresh fit per (ticker, fold)."""
-    scaled = validation.scale_folds(folded(spark, folder))
-    return validation.walk_forward_predict(scaled)
+    return validation.walk_forward(training_set(spark, folder))
 
 
 def rolling_origin_folds(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,15 @@ def test_linear_walk_forward_matches_numpy(spark, small_dir):
     assert np.allclose(got["actual"].to_numpy(), te["label"].to_numpy())
 
 
+def test_walk_forward_equals_its_steps(spark, small_dir):
+    keys = ["ticker", "fold", "date"]
+    found = models.walk_forward_predict(spark, small_dir)
+    steps = validation.walk_forward_predict(validation.scale_folds(models.folded(spark, small_dir)))
+    got, want = (x.toPandas().sort_values(keys, ignore_index=True) for x in (found, steps))
+    assert got[keys + ["actual"]].equals(want[keys + ["actual"]]) and len(got)
+    assert np.allclose(got["predicted"], want["predicted"])
+
+
 def test_grouped_features_equal_the_windows(spark, odd_dir):
     clean, macro = panel.clean_bars(spark, odd_dir), panel.macro_long(spark, odd_dir)
     full = panel.build_feature_matrix(clean, macro)
