@@ -229,15 +229,13 @@ def rolling_moments(x: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
 
     Each frame is summed on its own and measured from its first value, so equal values deviate by exactly 0.
     """
-    mean, deviation = np.full(len(x), np.nan), np.full(len(x), np.nan)
+    deviation = np.full(len(x), np.nan)
     if len(x) >= n:
         frames = np.lib.stride_tricks.sliding_window_view(x, n)
         apart = frames - frames[:, :1]
-        middle = apart.mean(axis=1)
-        mean[n - 1:] = frames[:, 0] + middle
-        apart -= middle[:, None]
+        apart -= apart.mean(axis=1, keepdims=True)
         deviation[n - 1:] = np.sqrt(np.einsum("ij,ij->i", apart, apart) / (n - 1))
-    return mean, deviation
+    return rolling_sum(x, n) / n, deviation
 
 
 def _technical_values(high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray) -> dict[str, np.ndarray]:
@@ -271,10 +269,12 @@ def _technical_values(high: np.ndarray, low: np.ndarray, close: np.ndarray, volu
 
 
 def rolling_sum(x: np.ndarray, n: int) -> np.ndarray:
-    """Sum of each value and the ``n`` - 1 before it; NaN unless all are present."""
+    """Sum of each value and the ``n`` - 1 before it, oldest first as in a window function; NaN unless all are present."""
     out = np.full(len(x), np.nan)
     if len(x) >= n:
-        out[n - 1:] = np.lib.stride_tricks.sliding_window_view(x, n).sum(axis=1)
+        out[n - 1:] = 0
+        for start in range(n):
+            out[n - 1:] += x[start:len(x) - n + 1 + start]
     return out
 
 
