@@ -204,3 +204,11 @@ def test_each_pattern_of_a_leaf_is_solved_by_all_subsets():
                            * math.prod(met[k] if k in s else z[k] for k in others)
                            for size in range(3) for s in itertools.combinations(others, size))
             assert abs(found[i, pattern] - expected) < 1e-12
+
+
+def test_scaling_leaves_an_equal_feature_at_zero():
+    from marketspark.operators import validation
+    X = np.column_stack([np.full(50, 0.1), np.arange(50.0)])
+    scaled = validation.standardised(X, np.arange(50) < 30)
+    assert not scaled[:, 0].any()
+    assert np.allclose(scaled[:, 1], (np.arange(50) - 14.5) / np.arange(30).std())
