@@ -7,11 +7,13 @@ import math
 import pstats
 
 import numpy as np
+import pandas as pd
 
 from marketspark.functions import econometrics as ec
 from marketspark.functions import forecasting as fc
 from marketspark.functions import trees as tr
 from marketspark.functions.kernels import isolation_forest_scores
+from marketspark.operators import learning
 
 
 def test_adf_and_kpss_separate_noise_from_random_walk():
@@ -212,3 +214,21 @@ def test_scaling_leaves_an_equal_feature_at_zero():
     scaled = validation.standardised(X, np.arange(50) < 30)
     assert not scaled[:, 0].any()
     assert np.allclose(scaled[:, 1], (np.arange(50) - 14.5) / np.arange(30).std())
+
+
+def test_siblings_follow_from_their_parents_histogram():
+    rng = np.random.default_rng(5)
+    binned, grad, node = rng.integers(0, 8, (60, 3)), rng.normal(size=60), rng.integers(0, 2, 60)
+    places = binned * 3 + np.arange(3)
+    parent = tr._histograms(places, np.zeros(60, dtype=int), grad, 1, 8)
+    one = node == 0
+    both = tr._histograms(places[one], node[one], grad[one], 1, 8, parent)
+    for found, values in zip(both, (grad, np.ones(60))):
+        upto = [[[values[(node == k) & (binned[:, j] <= b)].sum() for j in range(3)] for k in (0, 1)] for b in range(8)]
+        np.testing.assert_allclose(found, upto, atol=1e-5)
+
+
+def test_rows_of_a_ticker_are_joined_across_batches():
+    rows = pd.DataFrame({"ticker": list("aaabbc"), "n": range(6)})
+    parts = list(learning._ticker_rows(iter([rows[:2], rows[2:4], rows[4:]])))
+    assert [p["n"].tolist() for p in parts] == [[0, 1, 2], [3, 4], [5]]
