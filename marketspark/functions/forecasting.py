@@ -11,6 +11,8 @@ import math
 
 import numpy as np
 
+from marketspark.functions.arima import minimise
+
 # --- a small derivative-free optimiser ------------------------------------------
 
 
@@ -61,61 +63,71 @@ def _backcast(e: np.ndarray) -> float:
     return float(np.sum(w * e[:tau] ** 2) / w.sum())
 
 
+def _decayed_sums(x: np.ndarray, decay: np.ndarray) -> np.ndarray:
+    """y[t] = x[t] + decay y[t-1] along the last axis, by doubling the reach of the sums."""
+    y, reach = np.array(x, dtype="float64"), 1
+    while reach < y.shape[-1] and decay.max() > 1e-20:
+        y[..., reach:] += decay * y[..., :-reach]
+        decay, reach = decay * decay, 2 * reach
+    return y
+
+
 def garch_variance(e: np.ndarray, omega: float, alpha: float, beta: float,
                    start: float) -> np.ndarray:
-    """s2[0] = start; s2[t] = omega + alpha e[t-1]^2 + beta s2[t-1].
+    """s2[0] = start; s2[t] = omega + alpha e[t-1]^2 + beta s2[t-1]; parameters may be columns, one row per fit."""
+    fresh = omega + alpha * e * e
+    fresh[..., 1:] = fresh[..., :-1].copy()
+    fresh[..., 0] = start
+    return _decayed_sums(fresh, np.asarray(beta))
 
-    Unrolled, s2[t] = omega (1 - beta^t) / (1 - beta) + beta^t start
-    + alpha sum_j beta^(t-1-j) e[j]^2; the sum is one FFT convolution, so a
-    likelihood evaluation costs O(n log n) vectorised work.
-    """
-    n = len(e)
-    powers = beta ** np.arange(n)
-    size = 1 << (2 * n - 1).bit_length()
-    conv = np.fft.irfft(np.fft.rfft(e * e, size) * np.fft.rfft(powers, size), size)[:n]
-    s2 = np.empty(n)
-    s2[0] = start
-    if n > 1:
-        bt = powers[1:]
-        base = omega * (1 - bt) / (1 - beta) if beta < 1 else omega * np.arange(1, n)
-        s2[1:] = base + bt * start + alpha * conv[:-1]
-    return s2
-
-
-def _garch_params(u: np.ndarray, scale: float):
-    mu = u[0]
-    omega = math.exp(u[1]) * scale
-    a, b = math.exp(min(u[2], 50.0)), math.exp(min(u[3], 50.0))
-    denom = 1.0 + a + b
-    return mu, omega, a / denom, b / denom
+
+#: Likelihood a step that a descent must gain to go on while it is compared with others.
+ROUGH = 1e-3
+#: Starts (alpha, beta) of a fit; omega then gives the series' variance.
+GARCH_STARTS = (0.1, 0.85), (0.03, 0.96), (0.15, 0.5)
+
+
+def _garch_params(u: np.ndarray, mean: float, var: float):
+    """Columns mu, omega, alpha, beta of free places ``u``: omega > 0, alpha, beta >= 0 and alpha + beta < 1."""
+    u = u.T[:, :, None]
+    a, b = np.exp(np.minimum(u[2:], 50.0))
+    return mean + u[0] * math.sqrt(var), np.exp(np.clip(u[1], -50.0, 50.0)) * var, a / (1 + a + b), b / (1 + a + b)
 
 
 def garch_fit(r: np.ndarray) -> dict:
     """Normal GARCH(1,1) with constant mean by maximum likelihood.
 
-    Parameters are mapped so that omega > 0, alpha, beta >= 0 and
-    alpha + beta < 1 hold for every trial point.
+    A quasi-Newton descent from a few starts, of which the likeliest goes on to the end. The slope of the
+    likelihood needs one more recursion, backwards in time.
     """
     r = np.asarray(r, dtype="float64")
     n = len(r)
-    var = float(np.var(r)) or 1.0
-    start = _backcast(r - r.mean())
+    mean, var = float(r.mean()), float(np.var(r)) or 1.0
+    start = _backcast(r - mean)
 
-    def nll(u):
-        mu, omega, alpha, beta = _garch_params(u, var)
+    def look(u, rows):
+        mu, omega, alpha, beta = _garch_params(u, mean, var)
         e = r - mu
         s2 = garch_variance(e, omega, alpha, beta, start)
-        if np.any(s2 <= 0) or not np.all(np.isfinite(s2)):
-            return 1e300
-        return 0.5 * float(np.sum(np.log(2 * math.pi) + np.log(s2) + e * e / s2))
-
-    # start near alpha 0.1, beta 0.85, omega = 5% of the variance
-    u0 = np.array([r.mean(), math.log(0.05), math.log(0.1 / 0.05), math.log(0.85 / 0.05)])
-    u, f = nelder_mead(nll, u0, step=0.5, max_iter=600)
-    u, f = nelder_mead(nll, u, step=0.1, max_iter=400)
-    mu, omega, alpha, beta = _garch_params(u, var)
+        part = e * e / s2
+        cost = 0.5 * np.sum(np.log(2 * math.pi) + np.log(s2) + part, axis=1)
+        onward = _decayed_sums(((1 - part) / s2)[:, ::-1] / 2, beta)[:, -2::-1]
+        before = e[:, :-1]
+        by_omega, by_alpha, by_beta = (np.sum(onward * x, axis=1) for x in (1.0, before * before, s2[:, :-1]))
+        by_mu = -np.sum(e / s2, axis=1) - 2 * alpha[:, 0] * np.sum(onward * before, axis=1)
+        alpha, beta = alpha[:, 0], beta[:, 0]
+        shared = alpha * by_alpha + beta * by_beta
+        slope = np.column_stack([by_mu * math.sqrt(var), by_omega * omega[:, 0], alpha * (by_alpha - shared), beta * (by_beta - shared)])
+        return np.where(np.isfinite(cost), cost, 1e300) / n, slope / n
+
+    places = np.array([[0.0, math.log(1 - a - b), math.log(a / (1 - a - b)), math.log(b / (1 - a - b))] for a, b in GARCH_STARTS])
+    with np.errstate(all="ignore"):
+        places, costs, turn = minimise(look, places, None, ROUGH / n)
+        likeliest = [int(np.argmin(costs))]
+        place, cost, _ = minimise(look, places[likeliest], turn[likeliest], 1e-6 / n)
+    mu, omega, alpha, beta = (float(x[0, 0]) for x in _garch_params(place, mean, var))
     s2 = garch_variance(r - mu, omega, alpha, beta, start)
-    loglik = -f
+    loglik = -float(cost[0]) * n
     k = 4
     return {"mu": mu, "omega": omega, "alpha": alpha, "beta": beta, "loglik": loglik,
             "aic": 2 * k - 2 * loglik, "bic": k * math.log(n) - 2 * loglik,

@@ -102,23 +102,15 @@ def var_fevd(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- volatility and ARIMA -------------------------------------------------------
 
-def _garch_fits(spark: SparkSession, folder: str) -> DataFrame:
-    from marketspark.operators import forecasting as fo
-    return fo.garch_fits(panel.returns(spark, folder))
-
-
-def _realized(spark: SparkSession, folder: str) -> DataFrame:
-    from marketspark.operators import indicators
-    return indicators.volatility_clustering(panel.returns(spark, folder))
-
-
 def garch_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """GARCH(1,1) per ticker: per-date volatility table, summary and failed fits written."""
     from marketspark.operators import forecasting as fo
+    from marketspark.operators import indicators
     base = store.job_dir(spark, "garch", out_dir)
-    store.write_stage(_garch_fits(spark, folder), f"{base}/fits")
+    returns = store.cut_lineage(panel.returns(spark, folder).select("ticker", "date", "log_return"))
+    store.write_stage(fo.garch_fits(returns), f"{base}/fits")
     fits = spark.read.parquet(f"{base}/fits")
-    store.write_stage(fo.garch_volatility(fits, _realized(spark, folder)), f"{base}/volatility")
+    store.write_stage(fo.garch_volatility(fits, indicators.volatility_clustering(returns)), f"{base}/volatility")
     store.write_stage(fo.garch_summary(fits), f"{base}/summary")
     store.write_stage(fits.where(F.col("status") != "ok").select("ticker").distinct(),
                       f"{base}/failed")
@@ -129,7 +121,7 @@ def garch_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> D
 def garch_summary(spark: SparkSession, folder: str) -> DataFrame:
     """GARCH(1,1) parameters, criteria, persistence and mean conditional volatility."""
     from marketspark.operators import forecasting as fo
-    return fo.garch_summary(_garch_fits(spark, folder))
+    return fo.garch_summary(fo.garch_fits(panel.returns(spark, folder)))
 
 
 def arima_order(spark: SparkSession, folder: str) -> DataFrame:

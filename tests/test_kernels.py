@@ -71,6 +71,23 @@ def test_garch_recovers_planted_parameters():
     assert fit["alpha"] + fit["beta"] < 1 and fit["omega"] > 0
 
 
+def test_garch_fit_takes_few_passes_and_ends_at_a_peak(monkeypatch):
+    r = np.random.default_rng(4).standard_t(5, 1500)
+    looked, variance = [], fc.garch_variance
+    monkeypatch.setattr(fc, "garch_variance", lambda *a: looked.append(1) or variance(*a))
+    fit = fc.garch_fit(r)
+    assert len(looked) < 150
+
+    def loglik(mu, omega, alpha, beta):
+        s2 = variance(r - mu, omega, alpha, beta, fit["cond_vol"][0] ** 2)
+        return -0.5 * np.sum(np.log(2 * math.pi * s2) + (r - mu) ** 2 / s2)
+
+    best = [fit[k] for k in ("mu", "omega", "alpha", "beta")]
+    assert math.isclose(loglik(*best), fit["loglik"], rel_tol=1e-9)
+    for i, factor in itertools.product(range(4), (0.98, 1.02)):
+        assert loglik(*(v * factor if i == j else v for j, v in enumerate(best))) < fit["loglik"] + 1e-3
+
+
 def test_garch_variance_matches_recursion():
     e = np.random.default_rng(2).standard_normal(300)
     s2 = fc.garch_variance(e, 0.1, 0.2, 0.7, 1.5)
