@@ -53,6 +53,15 @@ def test_walk_forward_equals_its_steps(spark, small_dir):
     assert np.allclose(got["predicted"], want["predicted"])
 
 
+def test_folds_scaled_from_one_copy_equal_their_steps(spark, small_dir):
+    keys = ["ticker", "fold", "date"]
+    train = models.training_set(spark, small_dir)
+    found, want = (x.select(*keys, "role", "label", "scaled").toPandas().sort_values(keys, ignore_index=True)
+                   for x in (validation.scaled_folds(train), validation.scale_folds(validation.assign_folds(train))))
+    assert found[[*keys, "role", "label"]].equals(want[[*keys, "role", "label"]]) and len(found)
+    assert np.allclose(np.vstack(found["scaled"]), np.vstack(want["scaled"]))
+
+
 def test_grouped_features_equal_the_windows(spark, odd_dir):
     clean, macro = panel.clean_bars(spark, odd_dir), panel.macro_long(spark, odd_dir)
     full = panel.build_feature_matrix(clean, macro)
