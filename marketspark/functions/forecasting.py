@@ -13,46 +13,6 @@ import numpy as np
 
 from marketspark.functions.arima import minimise
 
-# --- a small derivative-free optimiser ------------------------------------------
-
-
-def nelder_mead(f, x0, step: float = 0.5, max_iter: int = 400, tol: float = 1e-8):
-    """Minimise ``f`` from ``x0``; returns (x, f(x))."""
-    n = len(x0)
-    pts = [np.asarray(x0, dtype="float64")]
-    for i in range(n):
-        p = pts[0].copy()
-        p[i] += step
-        pts.append(p)
-    vals = [f(p) for p in pts]
-    for _ in range(max_iter):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                for i in range(1, len(pts)):
-                    pts[i] = pts[0] + 0.5 * (pts[i] - pts[0])
-                    vals[i] = f(pts[i])
-    best = int(np.argmin(vals))
-    return pts[best], vals[best]
-
-
 # --- GARCH(1,1) -------------------------------------------------------------------
 
 
