@@ -88,3 +88,11 @@ def test_pooled_folds_never_see_their_test_days(spark):
 def test_pool_without_enough_days(spark):
     assert pooled.walk_forward(pool(spark).where("date < '2020-01-04'")).count() == 0
     assert pooled.walk_forward(pool(spark).limit(0)).count() == 0
+
+
+def test_pooled_models_fitted_side_by_side_equal_single_fits(spark):
+    few, train = pooled.SETTINGS | {"maxIter": 2}, pool(spark)
+    parts = [train.where(train["date"] < first) for first, _ in pooled.date_folds(train)]
+    side_by_side = pooled.fit_each(parts, settings=few)
+    assert [m.toDebugString.split("\n")[1:] for m in side_by_side] == [pooled.fit(p, settings=few).toDebugString.split("\n")[1:] for p in parts]
+    assert pooled.fit_each([]) == []
