@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions import econometrics as ec
@@ -29,12 +29,15 @@ UNIT_ROOT_COLUMNS = ("adf_stat double, adf_p double, used_lag int, "
 
 def unit_root_tests(series: DataFrame, keys: list[str], value: str,
                     min_n: int = MIN_SERIES) -> DataFrame:
-    """ADF and KPSS per group of ``keys`` on ``value`` in date order (n >= min_n)."""
+    """ADF and KPSS per group of ``keys`` on ``value`` in date order; groups under ``min_n`` values are absent.
+
+    A group counts its own rows, so they cross one exchange and no window holds them.
+    """
     rows = series.where(F.col(value).isNotNull()).select(*keys, "date", value)
-    sizes = Window.partitionBy(*keys)
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(sizes)).where(F.col("_n") >= min_n)
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_n:
+            return pd.DataFrame()
         y = pdf.sort_values("date")[value].to_numpy("float64")
         a_stat, a_p, a_lag = ec.adf_test(y)
         k_stat, k_p, k_lags = ec.kpss_test(y)
@@ -44,7 +47,7 @@ def unit_root_tests(series: DataFrame, keys: list[str], value: str,
         return pd.DataFrame(out)
 
     schema = ", ".join(f"{k} string" for k in keys) + ", " + UNIT_ROOT_COLUMNS
-    return spread_groups(rows.drop("_n"), *keys).groupBy(*keys).applyInPandas(kernel, schema)
+    return spread_groups(rows, *keys).groupBy(*keys).applyInPandas(kernel, schema)
 
 
 def verdict_col() -> F.Column:

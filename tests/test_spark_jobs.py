@@ -175,3 +175,11 @@ def test_bar_landing_accounts_for_every_landed_row(spark, odd_dir, scratch_dir):
     assert audit["rows_kept"] + quarantine.count() == landed
     assert clean.count() == audit["rows_kept"]
     assert quarantine.where("reason is null").count() == 0
+
+
+def test_unit_root_tests_need_no_window_to_leave_out_short_series(spark):
+    rows = [(name, day, float(np.sin(day * day))) for name, n in (("long", 60), ("short", 49)) for day in range(n)]
+    series = spark.createDataFrame(rows, "name string, day int, v double").withColumn("date", F.date_add(F.lit("2024-01-01"), F.col("day")))
+    found = econometrics.unit_root_tests(series, ["name"], "v")
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.name, r.n) for r in found.select("name", "n").collect()] == [("long", 60)]
