@@ -183,3 +183,12 @@ def test_unit_root_tests_need_no_window_to_leave_out_short_series(spark):
     found = econometrics.unit_root_tests(series, ["name"], "v")
     assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.name, r.n) for r in found.select("name", "n").collect()] == [("long", 60)]
+
+
+def test_digest_computes_features_of_listed_tickers_only(spark, small_dir, monkeypatch):
+    seen, matrix = [], panel.window_matrix
+    monkeypatch.setattr(panel, "window_matrix", lambda clean, macro: seen.append(clean) or matrix(clean, macro))
+    jobs.insight_digest_job(spark, small_dir)
+    listed = {r.ticker.strip().upper() for r in tables.watchlists(spark, small_dir).where("kind = 'report'").collect()}
+    known = {r.ticker for r in panel.clean_bars(spark, small_dir).select("ticker").distinct().collect()}
+    assert {r.ticker for r in seen[0].select("ticker").distinct().collect()} == listed & known < known
