@@ -13,6 +13,8 @@ by its trading days, so a group always fits one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -280,14 +282,21 @@ def rolling_sum(x: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def with_technical(df: DataFrame, key: str = "ticker") -> DataFrame:
-    """Append all 21 technical columns, keeping every other column.
+def with_technical(df: DataFrame, key: str = "ticker", columns: Sequence[str] | None = None) -> DataFrame:
+    """Append all 21 technical columns, keeping every other column, or give just ``columns`` of these.
+
+    ``columns`` may also name ``date_before_N``, the date of the series' row N places earlier.
 
     A window function adds up each sliding frame row by row; a grouped pass adds up all frames of a
     series at once, and MACD needs that pass anyway.
     """
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in TECHNICAL_COLUMNS])
-    cols = df.columns
+    fields = {f.name: f for f in [*df.schema.fields, *(T.StructField(c, T.DoubleType()) for c in TECHNICAL_COLUMNS)]}
+    wanted = list(fields) if columns is None else list(columns)
+    places = {c: int(c.removeprefix("date_before_")) for c in wanted if c.startswith("date_before_")}
+    fields |= {c: T.StructField(c, T.DateType()) for c in places}
+    used = {*wanted, key, "date", "high", "low", "close", "volume"}
+    df = df.select(*[c for c in df.columns if c in used])
+    cols = [c for c in df.columns if c in wanted]
 
     def kernel(table: pa.Table) -> pa.Table:
         table = table.take(pc.sort_indices(table["date"]))
@@ -298,9 +307,11 @@ def with_technical(df: DataFrame, key: str = "ticker") -> DataFrame:
         signal = _ema(line, 9)
         found |= {"macd": line, "macd_signal": signal, "macd_hist": line - signal}
         kept = [pc.if_else(pc.is_nan(c), None, c) if pa.types.is_floating(c.type) else c for c in table.select(cols).columns]
-        return pa.table([*kept, *(pa.array(found[c], from_pandas=True) for c in TECHNICAL_COLUMNS)], names=[*cols, *TECHNICAL_COLUMNS])
+        given, dates = dict(zip(cols, kept)), table["date"].combine_chunks()
+        given |= {c: pa.concat_arrays([pa.nulls(min(n, len(dates)), dates.type), dates[:max(0, len(dates) - n)]]) for c, n in places.items()}
+        return pa.table([given[c] if c in given else pa.array(found[c], from_pandas=True) for c in wanted], names=wanted)
 
-    return df.groupBy(key).applyInArrow(kernel, out_schema)
+    return df.groupBy(key).applyInArrow(kernel, T.StructType([fields[c] for c in wanted]))
 
 
 def technical_features(bars: DataFrame, key: str = "ticker") -> DataFrame:

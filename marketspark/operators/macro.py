@@ -116,6 +116,21 @@ def macro_changes_cols(key: str = "ticker", cpi: str = "CPI_lag1",
     ]
 
 
+def macro_by_dates(rows: DataFrame, long: DataFrame, lag: int = 1, yield_rows: int = 21, indicators=CORE_INDICATORS) -> DataFrame:
+    """What :func:`macro_asof_join` and :func:`macro_changes_cols` add, for rows that name their own earlier dates.
+
+    ``date_before_1`` and ``date_before_{yield_rows}`` are looked up in the calendar like the date itself, so no
+    window passes over the rows.
+    """
+    calendar = checked_broadcast(lagged_calendar(long, lag, indicators).persist(), CALENDAR_BROADCAST_ROWS)
+    cpi, rate = f"CPI_lag{lag}", f"Yield10yr_lag{lag}"
+    for column, earlier, name in ((cpi, "date_before_1", "_cpi"), (rate, f"date_before_{yield_rows}", "_rate")):
+        rows = rows.join(calendar.select(F.col("date").alias(earlier), F.col(column).alias(name)), earlier, "left").drop(earlier)
+    return rows.join(calendar, "date", "left").select(
+        "*", (F.try_divide(F.col(cpi), F.when(F.col("_cpi") != 0, F.col("_cpi"))) - 1).alias("CPI_mom_change"),
+        (F.col(rate) - F.col("_rate")).alias("yield_21d_change")).drop("_cpi", "_rate")
+
+
 def vix_regime_col(vix: str = "VIX_lag1", threshold: float = 25.0):
     return F.when(F.coalesce(F.col(vix) > threshold, F.lit(False)), 1).otherwise(0).cast("int")
 

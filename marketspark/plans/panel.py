@@ -7,10 +7,12 @@ filters down to the Parquet scans.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketspark.operators import cleaning, evaluation, indicators, macro
+from marketspark.operators import cleaning, evaluation, indicators, macro, validation
 from marketspark.sources import tables
 
 FEATURE_MATRIX_COLUMNS = (
@@ -61,17 +63,24 @@ def _with_macro(bars: DataFrame, macro_rows: DataFrame, lag: int) -> DataFrame:
     return full.withColumn("vix_high_regime", macro.vix_regime_col())
 
 
-def build_feature_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1) -> DataFrame:
-    """Technical features, lagged macro columns, macro changes and the VIX regime.
+def build_feature_matrix(clean: DataFrame, macro_rows: DataFrame, lag: int = 1, columns: Sequence[str] = FEATURE_MATRIX_COLUMNS) -> DataFrame:
+    """Technical features, lagged macro columns, macro changes and the VIX regime, or those of them in ``columns``.
 
-    The technical features come last, on the partitioning that the windows before them left.
+    The technical pass runs on the partitioning of the clean bars; macro values join its rows by date, so they
+    do not pass through it.
     """
-    bars = clean.select("ticker", "date", "open", "high", "low", "close", "volume")
-    return indicators.with_technical(_with_macro(bars, macro_rows, lag)).select(*FEATURE_MATRIX_COLUMNS)
+    own = [c for c in ["ticker", "date", "open", "high", "low", "close", "volume", *indicators.TECHNICAL_COLUMNS] if c in {"date", *columns}]
+    tech = indicators.with_technical(clean, columns=[*own, "date_before_1", "date_before_21"])
+    return macro.macro_by_dates(tech, macro_rows, lag).withColumn("vix_high_regime", macro.vix_regime_col()).select(*columns)
+
+
+def feature_matrix(spark: SparkSession, folder: str, columns: Sequence[str] = FEATURE_MATRIX_COLUMNS) -> DataFrame:
+    return build_feature_matrix(clean_bars(spark, folder), macro_long(spark, folder), columns=columns)
 
 
-def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return build_feature_matrix(clean_bars(spark, folder), macro_long(spark, folder))
+def model_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of the feature matrix that models read; no others pass between Spark and the grouped pass."""
+    return feature_matrix(spark, folder, ["ticker", "date", *validation.FEATURES, validation.LABEL])
 
 
 def current_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,3 +192,11 @@ def test_digest_computes_features_of_listed_tickers_only(spark, small_dir, monke
     listed = {r.ticker.strip().upper() for r in tables.watchlists(spark, small_dir).where("kind = 'report'").collect()}
     known = {r.ticker for r in panel.clean_bars(spark, small_dir).select("ticker").distinct().collect()}
     assert {r.ticker for r in seen[0].select("ticker").distinct().collect()} == listed & known < known
+
+
+def test_macro_values_do_not_pass_through_the_technical_pass(spark, small_dir):
+    full = panel.build_feature_matrix(panel.clean_bars(spark, small_dir), panel.macro_long(spark, small_dir))
+    plan = full._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    passes = [line for line in plan if "FlatMapGroupsInArrow" in line]
+    assert len(passes) == 1 and "_lag1" not in passes[0] and "date_before_21" in passes[0]
+    assert full.columns == panel.FEATURE_MATRIX_COLUMNS
