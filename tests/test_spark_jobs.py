@@ -200,3 +200,9 @@ def test_macro_values_do_not_pass_through_the_technical_pass(spark, small_dir):
     passes = [line for line in plan if "FlatMapGroupsInArrow" in line]
     assert len(passes) == 1 and "_lag1" not in passes[0] and "date_before_21" in passes[0]
     assert full.columns == panel.FEATURE_MATRIX_COLUMNS
+
+
+def test_training_rows_take_only_model_columns_from_the_technical_pass(spark, small_dir):
+    plan = models.training_set(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    passes = [line for line in plan if "FlatMapGroupsInArrow" in line]
+    assert len(passes) == 1 and "rsi_14" in passes[0] and "bb_upper" not in passes[0]
