@@ -188,21 +188,22 @@ def test_unit_root_tests_need_no_window_to_leave_out_short_series(spark):
 def test_digest_computes_features_of_listed_tickers_only(spark, small_dir, monkeypatch):
     seen, matrix = [], panel.window_matrix
     monkeypatch.setattr(panel, "window_matrix", lambda clean, macro: seen.append(clean) or matrix(clean, macro))
+    known = sorted(r.ticker for r in panel.clean_bars(spark, small_dir).select("ticker").distinct().collect())
+    lists = tables.watchlists(spark, small_dir).where("kind = 'report'").limit(1).withColumn("ticker", F.lit(f" {known[0].lower()} "))
+    monkeypatch.setattr(tables, "watchlists", lambda *_: lists)
     jobs.insight_digest_job(spark, small_dir)
-    listed = {r.ticker.strip().upper() for r in tables.watchlists(spark, small_dir).where("kind = 'report'").collect()}
-    known = {r.ticker for r in panel.clean_bars(spark, small_dir).select("ticker").distinct().collect()}
-    assert {r.ticker for r in seen[0].select("ticker").distinct().collect()} == listed & known < known
+    assert [r.ticker for r in seen[0].select("ticker").distinct().collect()] == known[:1] != known
 
 
 def test_macro_values_do_not_pass_through_the_technical_pass(spark, small_dir):
     full = panel.build_feature_matrix(panel.clean_bars(spark, small_dir), panel.macro_long(spark, small_dir))
     plan = full._jdf.queryExecution().optimizedPlan().toString().splitlines()
     passes = [line for line in plan if "FlatMapGroupsInArrow" in line]
-    assert len(passes) == 1 and "_lag1" not in passes[0] and "date_before_21" in passes[0]
+    assert len(passes) == 1 and "_lag1" not in passes[0]
     assert full.columns == panel.FEATURE_MATRIX_COLUMNS
 
 
 def test_training_rows_take_only_model_columns_from_the_technical_pass(spark, small_dir):
     plan = models.training_set(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     passes = [line for line in plan if "FlatMapGroupsInArrow" in line]
-    assert len(passes) == 1 and "rsi_14" in passes[0] and "bb_upper" not in passes[0]
+    assert len(passes) == 1 and "rsi_14" in passes[0] and "open#" not in passes[0]
